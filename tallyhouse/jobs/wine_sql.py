@@ -1,10 +1,12 @@
 """The wine statistics in DuckDB SQL."""
 
-# One row per sample and column, with null in place of values that aren't finite.
+# One row per sample and column, with null in place of values that aren't finite. A row of nulls
+# makes every column appear even if the table is empty.
 _CELLS = """
 cells AS (
     SELECT sample_id, name, if(isfinite(value), value, NULL) AS value
-    FROM (SELECT * REPLACE (target::DOUBLE AS target) FROM wine_samples)
+    FROM (SELECT * REPLACE (target::DOUBLE AS target) FROM wine_samples
+          UNION ALL BY NAME SELECT NULL AS sample_id)
     UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (sample_id))))
 )"""
 
@@ -22,7 +24,7 @@ WITH {_CELLS},
 pairs AS (
     SELECT a.name AS column_a, b.name AS column_b,
            if(b.value IS NULL, NULL, a.value) AS x, if(a.value IS NULL, NULL, b.value) AS y
-    FROM cells a JOIN cells b USING (sample_id)
+    FROM cells a JOIN cells b ON a.sample_id IS NOT DISTINCT FROM b.sample_id
 )
 SELECT column_a, column_b, count(x) AS pair_count,
        if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
