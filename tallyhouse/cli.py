@@ -44,12 +44,8 @@ _SUBJECTS = (
     wine,
 )
 
-_OPTION_TYPES = {
-    int: {"type": int},
-    int | None: {"type": int},
-    float: {"type": float},
-    Collection[str]: {"nargs": "+"},
-}
+_QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+_OPTION_TYPES = {int: {"type": int}, float: {"type": float}, Collection[str]: {"nargs": "+"}}
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -58,8 +54,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for subject in _SUBJECTS
         for name, function in inspect.getmembers(subject, inspect.isfunction)
-        if not name.startswith("_")
-        and function.__annotations__ == {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+        if not name.startswith("_") and function.__annotations__ == _QUERY_SIGNATURE
     }
 
 

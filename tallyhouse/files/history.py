@@ -23,9 +23,9 @@ def replay_downloads(accepted: DataFrame, downloads: DataFrame) -> DataFrame:
         ),
         downloads.select(sanitize_filename("file_name").alias("clean_name"), *REQUEST_ORDER),
     )
-    by_name = slice_groups(materialize(requests.distinct(), "requests"), "clean_name", REQUEST_ORDER)
     served = (
-        by_name.running(served=Running("last", F.col("version")))
+        slice_groups(materialize(requests.distinct(), "requests"), "clean_name", REQUEST_ORDER)
+        .running(served=Running("last", F.col("version")))
         .result()
         .where(F.col("version").isNull())
         .select("request_id", "clean_name", "served.*")
@@ -42,8 +42,8 @@ def replay_listings(accepted: DataFrame, listings: DataFrame) -> DataFrame:
         F.col("previous").isNull().cast("int").alias("new_files"),
         (F.col("size") - F.coalesce("previous", F.lit(0))).alias("new_bytes"),
     )
-    timeline = materialize(union_rows(growth, listings.select(REQUEST_ORDER).distinct()), "timeline")
-    totals = slice_groups(timeline, [], REQUEST_ORDER).running(
+    timeline = union_rows(growth, listings.select(REQUEST_ORDER).distinct())
+    totals = slice_groups(materialize(timeline, "timeline"), [], REQUEST_ORDER).running(
         file_count=Running("sum", F.col("new_files")),
         total_bytes=Running("sum", F.col("new_bytes")),
     )

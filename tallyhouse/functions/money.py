@@ -8,7 +8,7 @@ from tallyhouse.columns import ColumnOrName, column
 PRICE_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(38,2)"
 
-_PLAIN_DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+_PRICE = r"\A[$ ]*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))[$ ]*+\z"
 
 
 def parse_currency(text: ColumnOrName, strict: bool = True) -> Column:
@@ -19,8 +19,7 @@ def parse_currency(text: ColumnOrName, strict: bool = True) -> Column:
     otherwise.
     """
     text = column(text)
-    digits = F.btrim(text, F.lit("$ "))
-    price = F.when(digits.rlike(_PLAIN_DECIMAL), digits.try_cast(PRICE_TYPE))
+    price = F.regexp_extract(text, _PRICE, 1).try_cast(PRICE_TYPE)
     if not strict:
         return price
     failure = F.raise_error(F.concat(F.lit("malformed price: "), text))

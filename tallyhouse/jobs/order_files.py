@@ -18,8 +18,8 @@ from tallyhouse.operators.inspection import table_shape
 from tallyhouse.operators.ordering import argmax_row, top_group, top_k_groups
 from tallyhouse.operators.sets import dedup_keep_first, union_rows
 from tallyhouse.plans.scalars import combine_results
-from tallyhouse.plans.scratch import cached, materialize, scratch_path
-from tallyhouse.sources.tables import write_table
+from tallyhouse.plans.scratch import materialize, scratch_path
+from tallyhouse.sources.tables import write_split, write_table
 
 CHART_BARS = 5
 
@@ -38,10 +38,9 @@ def run_load(spark: SparkSession, input_path: str, output_path: str) -> DataFram
     lines = _read_priced(spark, input_path).withColumns(
         {"revenue": amounts["revenue"], "unit_price": amounts["unit_price"], "status": status}
     )
-    is_bad = F.col("status") == "bad_price"
-    with cached(lines):
-        typed = write_table(lines.where(~is_bad).drop("item_price"), f"{output_path}/lines")
-        quarantined = write_table(lines.where(is_bad), f"{output_path}/quarantine")
+    destination = F.when(F.col("status") == "bad_price", "quarantine").otherwise("lines")
+    tables = {"lines": lines.drop("item_price").columns, "quarantine": lines.columns}
+    typed, quarantined = write_split(lines, output_path, destination, tables)
     return union_rows(typed, quarantined.drop("item_price"))
 
 
@@ -113,23 +112,23 @@ def run_chart_data(spark: SparkSession, input_path: str, output_path: str) -> Da
     `order_scatter` each order's summed quantity and price.
     """
     lines = _read_priced(spark, input_path).select("order_id", "item_name", "quantity", "price")
+    lines = materialize(lines, "order-lines")
     item = F.col("item_name").alias("label")
-    with cached(lines):
-        most_bought = top_k_groups(lines, "item_name", "quantity", CHART_BARS)
-        dearest = top_k_groups(lines, "item_name", "price", CHART_BARS, agg="mean")
-        charts = {
-            "top_quantity": most_bought.select(item, "place", F.col("total").alias("quantity")),
-            "top_mean_price": dearest.select(item, "place", F.col("mean").alias("amount")),
-            "order_scatter": group_sum_all(lines, "order_id").select(
-                F.col("order_id").cast("string").alias("label"),
-                "quantity",
-                F.col("price").cast("double").alias("amount"),
-            ),
-        }
-        written = [
-            write_table(data, f"{output_path}/{chart}").select(F.lit(chart).alias("chart"), "*")
-            for chart, data in charts.items()
-        ]
+    most_bought = top_k_groups(lines, "item_name", "quantity", CHART_BARS)
+    dearest = top_k_groups(lines, "item_name", "price", CHART_BARS, agg="mean")
+    charts = {
+        "top_quantity": most_bought.select(item, "place", F.col("total").alias("quantity")),
+        "top_mean_price": dearest.select(item, "place", F.col("mean").alias("amount")),
+        "order_scatter": group_sum_all(lines, "order_id").select(
+            F.col("order_id").cast("string").alias("label"),
+            "quantity",
+            F.col("price").cast("double").alias("amount"),
+        ),
+    }
+    written = [
+        write_table(data, f"{output_path}/{chart}").select(F.lit(chart).alias("chart"), "*")
+        for chart, data in charts.items()
+    ]
     return union_rows(*written)
 
 

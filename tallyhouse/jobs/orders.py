@@ -48,8 +48,11 @@ def order_lines_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     head = number_few_rows(lines, "line_no", PREVIEW_HEAD)
     tail = number_few_rows(tail_rows(lines, "line_no", PREVIEW_TAIL), "line_no", PREVIEW_TAIL)
-    sides = union_rows(head.withColumn("side", F.lit("head")), tail.withColumn("side", F.lit("tail")))
-    return sides.select("side", "place", *lines.columns)
+    sides = [
+        rows.select(F.lit(side).alias("side"), "place", *lines.columns)
+        for side, rows in (("head", head), ("tail", tail))
+    ]
+    return union_rows(*sides)
 
 
 def first_line_per_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from tallyhouse.ml.evaluation import feature_ranges
 from tallyhouse.ml.forest import load_model, save_model
 from tallyhouse.ml.scoring import REJECTED, parse_requests, score_requests
 from tallyhouse.operators.sets import union_rows
-from tallyhouse.plans.scratch import cached, scratch_path
+from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.sources.catalog import load_input, read_input, table_path
-from tallyhouse.sources.tables import write_table
+from tallyhouse.sources.tables import write_split
 
 
 def run_scoring(
@@ -22,11 +22,12 @@ def run_scoring(
     Writes the tables `predictions` and `quarantine`, which keeps the rejected requests' bodies.
     """
     requests = _each_request_once(read_input(spark, input_path, "web_requests"))
+    replies = score_requests(load_model(spark, model_path), requests)
     rejected = F.col("status") == REJECTED
-    with cached(score_requests(load_model(spark, model_path), requests)) as replies:
-        scored = replies.where(~rejected).drop("json_body")
-        scored = write_table(scored, f"{output_path}/predictions")
-        quarantined = write_table(replies.where(rejected), f"{output_path}/quarantine")
+    replies = replies.withColumn("json_body", F.when(rejected, F.col("json_body")))
+    destination = F.when(rejected, "quarantine").otherwise("predictions")
+    tables = {"predictions": replies.drop("json_body").columns, "quarantine": replies.columns}
+    scored, quarantined = write_split(replies, output_path, destination, tables)
     return union_rows(scored, quarantined.drop("json_body"))
 
 

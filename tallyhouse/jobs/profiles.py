@@ -7,7 +7,7 @@ from tallyhouse.jobs.exports import SEPARATORS, export_input
 from tallyhouse.operators.inspection import schema_profile
 from tallyhouse.operators.sets import union_rows
 from tallyhouse.sources.catalog import table_path
-from tallyhouse.sources.delimited import read_delimited
+from tallyhouse.sources.delimited import infer_columns, read_as_text
 
 PROFILED_TABLES = ("order_lines", "students", "wine_samples")
 
@@ -15,24 +15,17 @@ PROFILED_TABLES = ("order_lines", "students", "wine_samples")
 def table_schema_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the main tables, and each column's position, type and present values."""
     tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in PROFILED_TABLES}
-    return _profile_all(tables)
+    return union_rows(*[_of_table(name, schema_profile(table)) for name, table in tables.items()])
 
 
 def delimited_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names, types and counts found by reading each text export without a schema."""
-    tables = {
-        name: read_delimited(spark, export_input(spark, data_dir, name), separator)
+    texts = {
+        name: read_as_text(spark, export_input(spark, data_dir, name), separator)
         for name, separator in SEPARATORS.items()
     }
-    filled_count = F.col("non_null_count").alias("filled_count")
-    return _profile_all(tables).select(
-        "table_name", "column_no", "column_name", "data_type", filled_count, "row_count"
-    )
-
-
-def _profile_all(tables: dict[str, DataFrame]) -> DataFrame:
-    profiles = [
-        schema_profile(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
-    ]
-    return union_rows(*profiles)
+    return union_rows(*[_of_table(name, infer_columns(text)) for name, text in texts.items()])
+
+
+def _of_table(name: str, profile: DataFrame) -> DataFrame:
+    return profile.select(F.lit(name).alias("table_name"), "*")

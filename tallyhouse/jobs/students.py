@@ -57,4 +57,5 @@ def long_commute_day_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
 def seat_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seating after each two neighbours swap, in seat order; an odd last seat stays."""
     seats = load_input(spark, data_dir, "students").select("seat_id", "student")
-    return swap_adjacent(seats, "seat_id", "new_seat_id").select("seat_id", "new_seat_id", "student")
+    swapped = swap_adjacent(seats, "seat_id", "new_seat_id")
+    return swapped.select("seat_id", "new_seat_id", "student")

@@ -73,7 +73,8 @@ def run_folder_export(spark: SparkSession, input_path: str, folder: str) -> Data
     """Save the latest accepted upload of each name as a real file, then list the folder."""
     accepted = _accepted(read_input(spark, input_path, "web_requests"))
     files = accepted.select("stored_name", *REQUEST_ORDER, "file_bytes")
-    write_files(dedup_keep_last(files, "stored_name", REQUEST_ORDER), folder, "stored_name", "file_bytes")
+    latest = dedup_keep_last(files, "stored_name", REQUEST_ORDER)
+    write_files(latest, folder, "stored_name", "file_bytes")
     listing = list_files(spark, folder).withColumnRenamed("name", "stored_name")
     listing, found = materialize_measured(listing, "listing", files=F.count("*"))
     return listing.withColumn("file_count", F.lit(found["files"]).cast("bigint"))

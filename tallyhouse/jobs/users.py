@@ -16,7 +16,7 @@ from tallyhouse.operators.aggregates import (
 )
 from tallyhouse.operators.joins import anti_join, left_join
 from tallyhouse.operators.ranking import with_place
-from tallyhouse.plans.scratch import cached, scratch_path
+from tallyhouse.plans.scratch import materialize, scratch_path
 from tallyhouse.plans.skew import lookup_join
 from tallyhouse.sources.catalog import load_input
 from tallyhouse.sources.literal import from_columns
@@ -33,17 +33,17 @@ def run_occupation_report(spark: SparkSession, input_path: str, output_path: str
     The table `report` places occupations by that ratio; `by_gender` splits them by gender.
     """
     users = read_export(spark, input_path, "site_users").select("occupation", "gender", "age")
-    with cached(users):
-        write_table(_by_gender(users), f"{output_path}/by_gender")
-        occupations = group_rows(users, "occupation").agg(
-            F.count("*").alias("user_count"),
-            F.avg("age").alias("mean_age"),
-            F.min("age").alias("min_age"),
-            F.max("age").alias("max_age"),
-            F.avg(map_values("gender", IS_MALE)).alias("male_ratio"),
-        )
-        report = with_place(occupations, "male_ratio", ties="occupation")
-        return write_table(report, f"{output_path}/report")
+    users = materialize(users, "users")
+    write_table(_by_gender(users), f"{output_path}/by_gender")
+    occupations = group_rows(users, "occupation").agg(
+        F.count("*").alias("user_count"),
+        F.avg("age").alias("mean_age"),
+        F.min("age").alias("min_age"),
+        F.max("age").alias("max_age"),
+        F.avg(map_values("gender", IS_MALE)).alias("male_ratio"),
+    )
+    report = with_place(occupations, "male_ratio", ties="occupation")
+    return write_table(report, f"{output_path}/report")
 
 
 def occupation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,22 +74,27 @@ def occupation_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     users = drop_missing(_users(spark, data_dir), "occupation").select("user_id", "occupation")
     revenue = line_amounts(parse_currency("item_price", strict=False), "quantity")["revenue"]
     lines = drop_missing(load_input(spark, data_dir, "order_lines"), ["order_id", "customer_id"])
-    lines = lines.select(F.col("customer_id").alias("user_id"), "order_id", revenue.alias("revenue"))
-    sales = (
-        lookup_join(lines, users, "user_id")
+    lines = lines.withColumnRenamed("customer_id", "user_id")
+    spending = lines.groupBy("user_id").agg(money_total(revenue).alias("spent"))
+    people = (
+        users.join(spending, "user_id", "left")
         .groupBy("occupation")
         .agg(
-            F.count_distinct("user_id").alias("buyer_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            money_total("revenue").alias("revenue"),
+            F.count("*").alias("user_count"),
+            F.count("spent").alias("buyer_count"),
+            money_total("spent").alias("revenue"),
         )
     )
+    orders = (
+        lookup_join(lines.select("user_id", "order_id"), users, "user_id")
+        .groupBy("occupation")
+        .agg(F.count_distinct("order_id").alias("order_count"))
+    )
     mean_order_value = F.try_divide(F.col("revenue").cast("double"), F.col("order_count"))
     return (
-        users.groupBy("occupation")
-        .agg(F.count("*").alias("user_count"))
-        .join(sales, "occupation", "left")
-        .fillna(0)
+        people.join(orders, "occupation", "left")
+        .fillna(0, "order_count")
+        .select("occupation", "user_count", "buyer_count", "order_count", "revenue")
         .withColumn("mean_order_value", mean_order_value)
     )
 
@@ -101,7 +106,7 @@ def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who have never ordered."""
-    buyers = load_input(spark, data_dir, "order_lines").select(F.col("customer_id").alias("user_id"))
+    buyers = load_input(spark, data_dir, "order_lines").withColumnRenamed("customer_id", "user_id")
     return anti_join(_users(spark, data_dir).select("user_id", "user_name"), buyers, "user_id")
 
 

@@ -22,7 +22,7 @@ from tallyhouse.operators.statistics import correlation_matrix, describe_numeric
 from tallyhouse.plans.scalars import combine_results
 from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.sources.catalog import load_input, read_input, table_path
-from tallyhouse.sources.tables import write_table
+from tallyhouse.sources.tables import write_split, write_table
 
 # The model's features, in the order in which prediction requests list them.
 FEATURES = (
@@ -59,10 +59,11 @@ def run_split(
 ) -> DataFrame:
     """Write the samples as the disjoint tables `train` and `test`; return both with `held_out`."""
     samples = read_input(spark, input_path, "wine_samples")
-    training, testing = train_test_split(samples, SAMPLE_ID, seed, test_fraction)
+    side = F.when(is_held_out(SAMPLE_ID, seed, test_fraction), "test").otherwise("train")
+    tables = dict.fromkeys(["train", "test"], samples.columns)
+    training, testing = write_split(samples, output_path, side, tables)
     return union_rows(
-        write_table(training, f"{output_path}/train").withColumn("held_out", F.lit(False)),
-        write_table(testing, f"{output_path}/test").withColumn("held_out", F.lit(True)),
+        training.withColumn("held_out", F.lit(False)), testing.withColumn("held_out", F.lit(True))
     )
 
 

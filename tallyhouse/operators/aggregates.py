@@ -69,11 +69,11 @@ def group_sum(df: DataFrame, keys: Names, value: str, dropna: bool = True) -> Da
 
 def group_mean(df: DataFrame, keys: Names, value: str, dropna: bool = True) -> DataFrame:
     """The value's `mean` per group, as a double; null for a group without values."""
-    amount = value_of(df, value)
-    mean = F.avg(amount)
-    if isinstance(df.schema[value].dataType, DecimalType):
+    amount, kind = value_of(df, value), df.schema[value].dataType
+    if isinstance(kind, DecimalType) and kind.precision <= 18:
         # Spark's decimal average keeps only four more digits, too few to order close means.
-        mean = F.avg(amount.cast("decimal(34,18)")).cast("double")
+        amount = amount.cast(DecimalType(kind.precision + 12, kind.scale + 12))
+    mean = F.avg(amount).cast("double")
     return group_rows(df, keys, dropna).agg(mean.alias("mean"))
 
 
@@ -113,11 +113,13 @@ def most_frequent(df: DataFrame, name: str) -> DataFrame:
 
 
 def token_counts(df: DataFrame, name: str, keys: Names = ()) -> DataFrame:
-    """The `count` of each `token` in a column of bracketed lists, optionally per group."""
-    tokens = drop_missing(df, keys).select(
-        *columns(keys), F.explode(split_tokens(name)).alias("token")
-    )
-    return tokens.groupBy(*columns(keys), "token").count()
+    """The `count` of each `token` in a column of bracketed lists, optionally per group.
+
+    Equal lists are counted first, so each distinct list is split only once.
+    """
+    lists = group_rows(df, [*as_list(keys), name]).count()
+    tokens = lists.select(*columns(keys), F.explode(split_tokens(name)).alias("token"), "count")
+    return tokens.groupBy(*columns(keys), "token").agg(F.sum("count").alias("count"))
 
 
 def indicator_ratio(df: DataFrame, keys: Names, name: str, mapping: Mapping) -> DataFrame:

@@ -13,9 +13,8 @@ from tallyhouse.plans.slices import Running, slice_groups
 
 def signature_join(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
     """Pairs of a left and a right row whose texts are anagrams. Case matters; null matches none."""
-    left = drop_missing(left, left_text).withColumn("_signature", character_signature(left_text))
-    right = drop_missing(right, right_text).withColumn("_signature", character_signature(right_text))
-    return inner_merge(left, right, "_signature").drop("_signature")
+    sides = _with_signature(left, left_text), _with_signature(right, right_text)
+    return inner_merge(*sides, "_signature").drop("_signature")
 
 
 def signature_groups(df: DataFrame, text: str, order_by: str) -> DataFrame:
@@ -28,9 +27,9 @@ def signature_groups(df: DataFrame, text: str, order_by: str) -> DataFrame:
     # One marker row per spelling lets a single sorted pass count spellings along with members.
     spellings = members.groupBy(column(text)).agg(F.min(column(order_by)).alias(order_by))
     rows = union_rows(
-        members.withColumn("_member", F.lit(1)),
-        materialize(spellings, "spellings").withColumn("_member", F.lit(0)),
-    ).withColumn("_signature", character_signature(text))
+        members.withColumn("_member", F.lit(1)), spellings.withColumn("_member", F.lit(0))
+    )
+    rows = materialize(_with_signature(rows, text), "signatures")
     member = F.col("_member")
     labelled = slice_groups(rows, "_signature", order_by).running(
         group_id=Running("min", column(order_by), "whole"),
@@ -39,3 +38,7 @@ def signature_groups(df: DataFrame, text: str, order_by: str) -> DataFrame:
         spelling_count=Running("sum", 1 - member, "whole"),
     )
     return labelled.result().where(member == 1).drop("_member", "_signature")
+
+
+def _with_signature(df: DataFrame, text: str) -> DataFrame:
+    return drop_missing(df, text).withColumn("_signature", character_signature(text))

@@ -1,20 +1,29 @@
 """Connected components of an undirected graph."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import column
-from tallyhouse.operators.hierarchy import resolve_roots
+from tallyhouse.operators.hierarchy import find_roots
 from tallyhouse.plans.scratch import materialize, materialize_measured
+from tallyhouse.plans.sizing import encode_record, rows_per_task
 from tallyhouse.plans.skew import lookup_join
 
+# A link handled in Python costs about as much as this many ordinary rows.
+_ROWS_PER_LINK = 10
+
 
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """Each `node` that is linked to another, with its `component`: the smallest node it reaches.
 
     In each pass every node hooks onto its smallest neighbour, and the trees that this makes are
-    contracted to their roots. A component at least halves every two passes.
+    contracted to their roots. A component at least halves every two passes. Once the links that
+    remain are counted to be few, one small task finishes them.
     """
+    few_links = rows_per_task(edges.sparkSession) // _ROWS_PER_LINK
     links = edges.select(column(first).alias("a"), column(second).alias("b"))
     contractions = []
     while True:
@@ -22,15 +31,13 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
         links, size = materialize_measured(
             ordered.where(F.col("a") != F.col("b")).distinct(), "links", rows=F.count("*")
         )
-        if size["rows"] == 0:
+        if size["rows"] <= few_links:
             break
         roots = materialize(_hook_to_roots(links), "roots")
         contractions.append(roots)
         links = _relabel(_relabel(links, "a", roots), "b", roots)
 
-    if not contractions:
-        return links.toDF("node", "component").limit(0)
-    labels = contractions.pop()
+    labels = _finish(links) if size["rows"] else links.toDF("node", "component").limit(0)
     for roots in reversed(contractions):
         labels = _relabel(roots, "component", labels)
     return labels
@@ -39,11 +46,36 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
 def _hook_to_roots(links: DataFrame) -> DataFrame:
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a")
     hooks = ends.groupBy("node").agg(F.nullif(F.min("a"), F.col("node")).alias("hook"))
-    resolved = resolve_roots(materialize(hooks, "hooks"), "node", "hook")
-    return resolved.select("node", F.col("root_id").alias("component"))
+    return find_roots(materialize(hooks, "hooks"), "node", "hook").toDF("node", "component")
 
 
 def _relabel(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components, where `labels` has them."""
     joined = lookup_join(df, labels.toDF(name, "_label"), name, "left")
     return joined.withColumn(name, F.coalesce("_label", name)).drop("_label")
+
+
+def _finish(links: DataFrame) -> DataFrame:
+    """The components of a few links, by union-find over the nodes' text forms."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches))
+        pairs, leader = table["ends"].to_pylist(), {}
+
+        def find(node: str) -> str:
+            while (above := leader.setdefault(node, node)) != node:
+                leader[node] = leader[above]
+                node = above
+            return node
+
+        for a, b in pairs:
+            leader[find(a)] = find(b)
+        groups = pa.array([find(a) for a, _ in pairs])
+        yield from table.drop_columns("ends").append_column("group", groups).to_batches()
+
+    ends = F.array(*[encode_record(F.struct(F.col(end).alias("node"))) for end in ("a", "b")])
+    schema = links.withColumn("group", F.lit("")).schema
+    grouped = links.withColumn("ends", ends).coalesce(1).mapInArrow(unite, schema)
+    labelled = grouped.withColumn("component", F.min("a").over(Window.partitionBy("group")))
+    labels = labelled.select(F.explode(F.array("a", "b")).alias("node"), "component").distinct()
+    return materialize(labels, "components")

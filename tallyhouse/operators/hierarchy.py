@@ -24,25 +24,15 @@ _JUMPS_WHEN_FEW = 7
 _PATH = ["node", "top", "next", "depth", "total"]
 
 
-def resolve_roots(df: DataFrame, node: str, parent: str, value: str | None = None) -> DataFrame:
+def resolve_roots(df: DataFrame, node: str, parent: str, value: str) -> DataFrame:
     """For each row: its `root_id`, its `depth`, its `path_total` and whether it `is_leaf`.
 
     `path_total` sums `value` from the row to its root, both included, with null as 0. Root, depth
     and total are null for rows in or below a loop.
     """
-    amount = F.lit(0) if value is None else F.coalesce(value_of(df, value), F.lit(0))
-    paths = df.select(
-        column(node).alias("node"),
-        column(node).alias("top"),
-        column(parent).alias("next"),
-        F.lit(0).cast("bigint").alias("depth"),
-        (amount + F.lit(0).cast("bigint")).alias("total"),
-    )
-    # Leaves are most of a hierarchy and nothing leads through them, so they join only at the end.
-    parents = paths.select(F.col("next").alias("node")).distinct()
-    inner = _follow(paths.join(parents, "node", "left_semi"))
+    paths = _single_row_paths(df, node, parent, value)
+    inner = _inner_paths(paths)
     resolved = _jump(paths, inner, lookup_join)
-
     rooted = F.col("next").isNull()
     has_children = inner.select("node", F.lit(True).alias("has_children"))
     return resolved.join(has_children, "node", "left").select(
@@ -54,10 +44,18 @@ def resolve_roots(df: DataFrame, node: str, parent: str, value: str | None = Non
     )
 
 
+def find_roots(df: DataFrame, node: str, parent: str) -> DataFrame:
+    """For each row just its `root_id`, which is null in or below a loop."""
+    paths = _single_row_paths(df, node, parent)
+    resolved = _jump(paths, _inner_paths(paths), lookup_join)
+    root = F.when(F.col("next").isNull(), F.col("top"))
+    return resolved.select(F.col("node").alias(node), root.alias("root_id"))
+
+
 def detect_cycles(df: DataFrame, node: str, parent: str) -> DataFrame:
     """For each row: `reaches_cycle`, true if following its parents never ends."""
-    resolved = resolve_roots(df, node, parent)
-    return resolved.select(column(node), F.col("root_id").isNull().alias("reaches_cycle"))
+    roots = find_roots(df, node, parent)
+    return roots.select(column(node), F.col("root_id").isNull().alias("reaches_cycle"))
 
 
 def path_sums(df: DataFrame, node: str, parent: str, value: str, target: float) -> DataFrame:
@@ -76,6 +74,23 @@ def path_sums(df: DataFrame, node: str, parent: str, value: str, target: float)
     )
 
 
+def _single_row_paths(df: DataFrame, node: str, parent: str, value: str | None = None) -> DataFrame:
+    zero = F.lit(0).cast("bigint")
+    return df.select(
+        column(node).alias("node"),
+        column(node).alias("top"),
+        column(parent).alias("next"),
+        zero.alias("depth"),
+        (zero if value is None else F.coalesce(value_of(df, value), zero)).alias("total"),
+    )
+
+
+def _inner_paths(paths: DataFrame) -> DataFrame:
+    """The full paths of rows that have children; leaves, the majority, need only one last jump."""
+    parents = paths.select(F.col("next").alias("node")).distinct()
+    return _follow(paths.join(parents, "node", "left_semi"))
+
+
 def _follow(paths: DataFrame) -> DataFrame:
     """Extend every path to its root. Paths that still have a `next` afterwards are in a loop."""
     task_rows = rows_per_task(paths.sparkSession)
@@ -86,6 +101,7 @@ def _follow(paths: DataFrame) -> DataFrame:
         paths, state = materialize_measured(
             paths,
             "paths",
+            rows=F.count("*"),
             under_way=F.count_if(under_way),
             deepest=F.max(F.when(~under_way, F.col("depth"))),
         )
@@ -97,7 +113,7 @@ def _follow(paths: DataFrame) -> DataFrame:
         if state["under_way"] == 0 or deepest < covered - 2:
             return union_rows(unfinished, *finished)
 
-        few = state["under_way"] <= task_rows
+        few = state["rows"] <= task_rows
         jumps, join = (_JUMPS_WHEN_FEW, keyed_join) if few else (1, lookup_join)
         extended = unfinished
         for _ in range(jumps):

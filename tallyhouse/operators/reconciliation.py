@@ -45,7 +45,7 @@ def match_pair_sum(df: DataFrame, keys: Names, position: str, value: str, target
 
 
 def match_zero_sum_triples(
-    df: DataFrame, keys: Names, value: str, block_size: int = 1024
+    df: DataFrame, keys: Names, value: str, block_size: int = 512
 ) -> DataFrame:
     """Per series, every distinct `low <= mid <= high` that three entries give with a sum of 0.
 
@@ -69,9 +69,9 @@ def match_zero_sum_triples(
         .join(role("_highs", "_of_high"), [*keys, "_modulus", "_of_high"])
         .withColumn("_of_mid", F.pmod(-F.col("_of_low") - F.col("_of_high"), modulus))
         .join(role("_mids", "_of_mid", "_twice", "_thrice"), [*keys, "_modulus", "_of_mid"])
-        .repartition(_task_count(df), *columns(keys), "_of_low", "_of_high")
     )
     meetings = long_series.unionByName(blocks.where(modulus == 1), allowMissingColumns=True)
+    meetings = meetings.repartition(_task_count(df), *columns(keys), "_of_low", "_of_high")
     triples = _triples_in(meetings)
     amount_type = df.schema[value].dataType
     return triples.select(
@@ -89,11 +89,12 @@ def _amount_blocks(df: DataFrame, keys: list[str], value: str, block_size: int)
         "amount-counts",
     )
     # A modulus with no factor 2, 3 or 5 also spreads amounts that come in tens or dozens.
+    modulus = F.ceil(F.col("_size") / block_size / 30) * 30 + 1
     moduli = (
         counts.groupBy(*columns(keys))
         .agg(F.count("*").alias("_size"))
         .where(F.col("_size") > block_size)
-        .select(*columns(keys), (F.ceil(F.col("_size") / block_size / 30) * 30 + 1).alias("_modulus"))
+        .select(*columns(keys), modulus.alias("_modulus"))
     )
     alike = [*columns(keys), "_modulus", "_remainder"]
     number = F.row_number().over(Window.partitionBy(*alike).orderBy(amount))
@@ -119,18 +120,24 @@ def _amount_blocks(df: DataFrame, keys: list[str], value: str, block_size: int)
 
 def _triples_in(meetings: DataFrame) -> DataFrame:
     """The triples drawn from each row's arrays. As low <= 0 <= high, their sum cannot overflow."""
-    low, mid, high = F.col("low"), F.col("mid"), F.col("high")
-    needed = F.transform("_highs", lambda each: F.try_subtract(F.lit(0), low + each))
-    enough_entries = (
-        F.when(low == high, F.array_contains("_thrice", mid))
-        .when((mid == low) | (mid == high), F.array_contains("_twice", mid))
-        .otherwise(mid.between(low, high))
-    )
+    low = F.col("low")
+
+    def third(other: Column) -> Column:
+        return F.try_subtract(F.lit(0), low + other)
+
+    def can_be_drawn(mid: Column) -> Column:
+        high = third(mid)
+        return (
+            F.when(low == high, F.array_contains("_thrice", mid))
+            .when((mid == low) | (mid == high), F.array_contains("_twice", mid))
+            .otherwise(mid.between(low, high))
+        )
+
+    mids = F.filter(F.array_intersect(F.transform("_highs", third), "_mids"), can_be_drawn)
     return (
         meetings.withColumn("low", F.explode("_lows"))
-        .withColumn("mid", F.explode(F.array_intersect(needed, "_mids")))
-        .withColumn("high", -(low + mid))
-        .where(enough_entries)
+        .withColumn("mid", F.explode(mids))
+        .withColumn("high", third(F.col("mid")))
     )
 
 

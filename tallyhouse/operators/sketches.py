@@ -19,11 +19,12 @@ def approx_distinct_counts(
 ) -> DataFrame:
     """Per group: the exact `row_count`, and one distinct-count estimate per entry of `counted`.
 
-    `counted` maps result names to integer, text or binary columns. The relative standard error
-    is 1.04 / sqrt(2 ** precision_bits), which is 0.8% by default.
+    `counted` maps result names to columns. Counts below 2 ** precision_bits are exact; above, the
+    relative standard error is 1 / sqrt(2 ** precision_bits), which is 0.8% by default. The sketch
+    keeps the smallest hashes, so row order, partitioning and repeats don't affect an estimate.
     """
     estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(column(source), precision_bits)).alias(name)
+        F.theta_sketch_estimate(F.theta_sketch_agg(column(source), precision_bits)).alias(name)
         for name, source in counted.items()
     ]
     return group_rows(df, keys).agg(F.count("*").alias("row_count"), *estimates)
@@ -61,7 +62,5 @@ def approx_frequent_values(
     tracked = max(most_reported, ceil(_FREQUENT_ITEMS_ERROR / error))
     top = F.call_function("approx_top_k", column(name), F.lit(most_reported), F.lit(tracked))
     sketch = drop_missing(df, name).agg(top.alias("top"), F.count("*").alias("total_count"))
-    return (
-        sketch.select(F.inline("top").alias(name, "approx_count"), "total_count")
-        .where(F.col("approx_count") >= F.col("total_count") * (min_share - error))
-    )
+    found = sketch.select(F.inline("top").alias(name, "approx_count"), "total_count")
+    return found.where(F.col("approx_count") >= F.col("total_count") * (min_share - error))

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +12,9 @@ from tallyhouse.sources.storage import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
+_RUN_FOLDER_LOCK = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach.
@@ -29,17 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _run_folder(spark: SparkSession) -> str:
-    """A new folder for this run, which goes away when the application ends."""
-    folder = StoragePath(spark, shared_folder(spark)).child(f"tallyhouse-{uuid.uuid4().hex}")
-    folder.create_temporary_folder()
-    return folder.uri
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts as long as the application."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused location inside this run's own folder, which goes when the application ends."""
+    folder = StoragePath(spark, shared_folder(spark)).child(_RUN_FOLDER)
+    with _RUN_FOLDER_LOCK:
+        if not folder.exists():
+            folder.create_temporary_folder()
+    return folder.child(f"{label}-{uuid.uuid4().hex[:12]}").uri
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

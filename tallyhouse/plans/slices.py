@@ -24,10 +24,12 @@ from tallyhouse.plans.sizing import encode_record, record_literals, rows_per_tas
 SLICE = "_slice"
 _SPLIT = "_split"
 _POINT = "_point"
+_GROUP = "_group"
 
 MAX_SLICES = 20_000
 MIN_SLICE_ROWS = 20_000
-SAMPLES_PER_SLICE = 40
+SAMPLES_PER_SLICE = 200
+MAX_SAMPLES = 500_000
 
 Frame = Literal["before", "through", "after", "whole"]
 
@@ -92,11 +94,13 @@ class Sliced:
 
     def within_piece(self, frame: Frame, by: Sequence[str] = ()) -> WindowSpec:
         """A window over the rows of one piece."""
-        return _window([SLICE, _SPLIT, *self.keys, *by], self.order_by, frame)
+        # Spark sorts fastest by the first column, so the one that varies within a task leads.
+        return _window(columns([*self.keys, *by, SLICE, _SPLIT]), self.order_by, frame)
 
     def across_pieces(self, frame: Frame, by: Sequence[str] = ()) -> WindowSpec:
         """A window over one group's `per_piece` rows: at most one row for each slice."""
-        return _window([*self.keys, *by] or [_SPLIT], [SLICE], frame)
+        every_slice = [F.col(SLICE) >= 0]
+        return _window(columns([*self.keys, *by]) or every_slice, [SLICE], frame)
 
     def per_piece(self, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
         """One row of aggregates for each piece; the rows need no further shuffle."""
@@ -160,63 +164,68 @@ def slice_groups(df: DataFrame, keys: Names, order_by: Names) -> Sliced:
     costly to compute or not deterministic.
     """
     keys, order_by = as_list(keys), as_list(order_by)
-    group = [value.alias(f"key_{n}") for n, value in enumerate(columns(keys) or [F.lit(0)])]
-    pointed = df.withColumn(
-        _POINT, F.struct(F.struct(*group).alias("group"), sort_key(order_by).alias("order"))
-    )
-    cuts = _choose_cuts(pointed.select(_POINT))
-    labelled = _label_slices(pointed, cuts).drop(_POINT)
+    if any("collate" in df.schema[key].dataType.simpleString() for key in keys):
+        raise ValueError("collated keys can't be sliced; group by their collation key instead")
+    named_keys = [key.alias(f"key_{number}") for number, key in enumerate(columns(keys))]
+    point = F.struct(*named_keys, sort_key(order_by).alias("order"))
+    point_type = df.select(point).schema[0].dataType.toNullable()
+    group = F.xxhash64(F.lit(0), *columns(keys))
+    pointed = df.withColumns({_POINT: point.cast(point_type), _GROUP: group})
+
+    cuts = _choose_cuts(pointed.select(_POINT, _GROUP))
+    labelled = _label_slices(pointed, cuts).drop(_POINT, _GROUP)
     slice_count = len(cuts) + 1
-    return Sliced(
-        labelled.repartitionById(slice_count, SLICE), labelled, keys, order_by, slice_count
-    )
+    rows = labelled.repartitionById(slice_count, SLICE)
+    return Sliced(rows, labelled, keys, order_by, slice_count)
 
 
-def _choose_cuts(points: DataFrame) -> list[str]:
-    """Evenly spaced points of a sorted sample, whose size depends only on the slice count."""
+def _choose_cuts(points: DataFrame) -> dict[str, int]:
+    """Evenly spaced points of a sorted sample, encoded, each with the hash of its group.
+
+    The sample is bounded by MAX_SAMPLES, however large the table is.
+    """
     spark = points.sparkSession
     row_count = points.count()
     busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_SLICE_ROWS)
     wanted = min(max(ceil(row_count / rows_per_task(spark)), busy_cores), MAX_SLICES)
     if wanted <= 1:
-        return []
-    sample_size = wanted * SAMPLES_PER_SLICE
+        return {}
+    sample_size = min(wanted * SAMPLES_PER_SLICE, MAX_SAMPLES)
     sample = (
         points.sample(fraction=min(1.0, sample_size / row_count), seed=0)
         .orderBy(_POINT)
-        .select(encode_record(F.col(_POINT)))
+        .select(encode_record(F.col(_POINT)), _GROUP)
         .take(2 * sample_size)
     )
-    return list(dict.fromkeys(sample[len(sample) * n // wanted][0] for n in range(1, wanted)))
-
-
-def _label_slices(pointed: DataFrame, encoded_cuts: Sequence[str]) -> DataFrame:
-    """Find each row's slice by binary search, and mark groups that touch one of its two cuts."""
-    cuts = record_literals(encoded_cuts, pointed.schema[_POINT].dataType)
-    point, number = F.col(_POINT), F.col(SLICE)
-    strides = [1 << bit for bit in reversed(range(max(1, len(encoded_cuts).bit_length())))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
+    return dict(sample[len(sample) * number // wanted] for number in range(1, wanted))
 
-    def touches(cut: Column) -> Column:
-        return F.get(cuts["group"], cut).eqNullSafe(point["group"])
 
-    numbered = pointed.withColumn(SLICE, F.aggregate(F.lit(strides), F.lit(0), advance))
-    return numbered.withColumn(_SPLIT, touches(number - 1) | touches(number))
+def _label_slices(pointed: DataFrame, cuts: Mapping[str, int]) -> DataFrame:
+    """Mark the groups that a cut falls in, and find each row's slice by binary search."""
+    if not cuts:
+        return pointed.withColumns({_SPLIT: F.lit(False), SLICE: F.lit(0)})
+    is_split = F.expr(f"{_GROUP} IN ({', '.join(map(str, sorted(set(cuts.values()))))})")
+    labelled = pointed.withColumns({_SPLIT: is_split, SLICE: F.lit(0)})
+    points, passed = record_literals(list(cuts), pointed.schema[_POINT].dataType), F.col(SLICE)
+    # One projection per step stays in generated code, which a higher-order function would not.
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << bit)
+        reached = F.get(points, further - 1) <= F.col(_POINT)
+        labelled = labelled.withColumn(SLICE, F.when(reached, further).otherwise(passed))
+    return labelled
 
 
 def _summarize(rows: DataFrame, group: Names, aggregates: Mapping[str, Column]) -> DataFrame:
     named = [value.alias(name) for name, value in aggregates.items()]
-    return rows.groupBy(SLICE, _SPLIT, *columns(group)).agg(*named)
+    return rows.groupBy(*columns(group), SLICE, _SPLIT).agg(*named)
 
 
-def _window(group: Names, order_by: Names, frame: Frame) -> WindowSpec:
+def _window(group: Sequence[Column], order_by: Names, frame: Frame) -> WindowSpec:
     # Spark recomputes a frame that ends at the last row for every row, so "after" runs backwards.
     order = [
         value.desc_nulls_first() if frame == "after" else value.asc_nulls_last()
         for value in columns(order_by)
     ]
     end = {"through": Window.currentRow, "whole": Window.unboundedFollowing}.get(frame, -1)
-    window = Window.partitionBy(*columns(group)).orderBy(*order)
+    window = Window.partitionBy(*group).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, end)

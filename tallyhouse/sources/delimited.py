@@ -3,15 +3,18 @@
 An empty field is null. Any other text, `NA` included, is kept as it stands.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.columns import column, value_of
+from tallyhouse.functions.values import map_values
 
 # A file whose values may hold line breaks is read by one task, so exports come in many files.
 ROWS_PER_FILE = 1_000_000
 
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"(?i)\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]+)?|inf|infinity)\z"
 _BOOLEAN = r"(?i)\A(true|false)\z"
@@ -44,7 +47,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
         path,
         sep=sep,
         header=True,
-        escape='"',
+        **_QUOTING,
         lineSep="\n",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
@@ -66,35 +69,57 @@ def read_delimited(
     one, a pass over all rows types each column as bigint, double, boolean or string. Pass
     `multiline=False` if no value holds a line break, so that Spark can split large files.
     """
-    reader = spark.read.options(
-        sep=sep, header=True, escape='"', multiLine=multiline, lineSep=line_sep, mode="FAILFAST"
-    )
     if schema is None:
-        text = reader.csv(path)
-        names = [unnamed(n) if name == f"_c{n}" else name for n, name in enumerate(text.columns)]
-        return infer_types(text.toDF(*names))
+        text = read_as_text(spark, path, sep, multiline, line_sep)
+        types = infer_columns(text).select("column_name", "data_type").take(len(text.columns))
+        return text.select(*[column(name).cast(data_type) for name, data_type in types])
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     headers = [StructField(_header(f.name, n), f.dataType) for n, f in enumerate(declared)]
+    reader = _reader(spark, sep, multiline, line_sep)
     return reader.csv(path, StructType(headers), enforceSchema=False).toDF(*declared.names)
 
 
-def infer_types(text: DataFrame) -> DataFrame:
-    """Cast each column of text to the narrowest type that fits all its non-null values."""
-    kinds = text.agg(*[F.bit_or(_kind(column(name))) for name in text.columns]).first()
-    typed = [
-        column(name).cast(_TYPE_OF_BITS.get(bits, "string"))
-        for name, bits in zip(text.columns, kinds, strict=True)
+def read_as_text(
+    spark: SparkSession, path: str, sep: str = ",", multiline: bool = True, line_sep: str = "\n"
+) -> DataFrame:
+    """Read every field as text, under the names in the header."""
+    text = _reader(spark, sep, multiline, line_sep).csv(path)
+    names = [unnamed(n) if name == f"_c{n}" else name for n, name in enumerate(text.columns)]
+    return text.toDF(*names)
+
+
+def infer_columns(text: DataFrame) -> DataFrame:
+    """Per column of text, the narrowest `data_type` that fits all its fields, from one scan.
+
+    Also gives `column_no`, `column_name`, `filled_count` and the table's `row_count`.
+    """
+    found = [
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(name).alias("column_name"),
+            _narrowest_type(column(name)).alias("data_type"),
+            F.count(column(name)).alias("filled_count"),
+            F.count("*").alias("row_count"),
+        )
+        for number, name in enumerate(text.columns)
     ]
-    return text.select(*typed)
+    return text.agg(F.array(*found).alias("found")).select(F.inline("found"))
+
+
+def _reader(spark: SparkSession, sep: str, multiline: bool, line_sep: str) -> DataFrameReader:
+    return spark.read.options(
+        sep=sep, header=True, multiLine=multiline, lineSep=line_sep, mode="FAILFAST", **_QUOTING
+    )
 
 
-def _kind(field: Column) -> Column:
-    return (
+def _narrowest_type(field: Column) -> Column:
+    kind = (
         F.when(field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull(), _IS_INTEGER)
         .when(field.rlike(_NUMBER), _IS_NUMBER)
         .when(field.rlike(_BOOLEAN), _IS_BOOLEAN)
         .when(field.isNotNull(), _IS_TEXT)
     )
+    return F.coalesce(map_values(F.bit_or(kind), _TYPE_OF_BITS), F.lit("string"))
 
 
 def _header(name: str, position: int) -> str:

@@ -1,7 +1,10 @@
 """Bookkeeping on any file system that the Spark session can reach."""
 
+import uuid
+from copy import copy
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,16 +12,17 @@ class StoragePath:
     """A location resolved with the session's own Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        path = self._hadoop.fs.Path(str(location))
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)
-        self.uri: str = self._path.toString()
+
+    @property
+    def uri(self) -> str:
+        return self._path.toString()
 
     def child(self, name: str) -> Self:
         """The entry of that name inside this folder."""
-        return type(self)(self._spark, f"{self.uri}/{name}")
+        return self._at(self._path.suffix(f"/{name}"))
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -36,6 +40,12 @@ class StoragePath:
         self.create_folder()
         self._fs.deleteOnExit(self._path)
 
+    def move_to(self, target: Self) -> None:
+        """Give this file or folder a new path on the same file system."""
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
     def entry_names(self) -> list[str]:
         """Sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
@@ -51,11 +61,15 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._fs.create(draft, False)
+        draft = self._at(self._path.suffix(f".{uuid.uuid4().hex}.draft"))
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self.uri}")
+        draft.move_to(self)
+
+    def _at(self, path: JavaObject) -> Self:
+        other = copy(self)
+        other._path = path
+        return other

@@ -4,11 +4,15 @@ A table is its newest full version plus the changed rows merged since. A merge w
 rows, so its cost follows the batch and not the table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.columns import Names, as_list, columns
+from tallyhouse.sources.storage import StoragePath
 from tallyhouse.sources.versions import Version, commit_version, newest_first, newest_version
 
 
@@ -22,6 +26,33 @@ def write_table(df: DataFrame, location: str) -> DataFrame:
     return _scan(df.sparkSession, [_commit(df, location, merge_keys=None)])
 
 
+def write_split(
+    df: DataFrame, folder: str, destination: Column, tables: Mapping[str, Names]
+) -> list[DataFrame]:
+    """Deal the rows out to several tables in a folder in one pass, and return those tables.
+
+    `destination` gives each row's table name, and `tables` the columns that each table keeps.
+    """
+    spark, parent = df.sparkSession, StoragePath(df.sparkSession, folder)
+    staging = parent.child(f"_staging-{uuid.uuid4().hex}")
+    staging.create_temporary_folder()
+    df.withColumn("table", destination).write.parquet(staging.uri, "append", partitionBy="table")
+
+    def commit(name: str) -> DataFrame:
+        part = staging.child(f"table={name}")
+        part.create_folder()
+        version = commit_version(
+            spark,
+            parent.child(name).uri,
+            lambda path: part.move_to(StoragePath(spark, path)),
+            schema=df.select(columns(tables[name])).schema.jsonValue(),
+            merge_keys=None,
+        )
+        return _scan(spark, [version])
+
+    return [commit(name) for name in tables]
+
+
 def merge_into(changes: DataFrame, location: str, keys: Names) -> None:
     """Insert or replace rows by key, creating the table if need be.
 

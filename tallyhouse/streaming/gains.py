@@ -14,7 +14,7 @@ from tallyhouse.plans.scratch import cached
 from tallyhouse.plans.skew import lookup_join
 from tallyhouse.plans.slices import Running, slice_groups
 from tallyhouse.sources.tables import merge_into, read_table, table_exists
-from tallyhouse.streaming.runtime import start
+from tallyhouse.streaming.runtime import process_batches
 
 _QUOTE = ["series_id", "log_id", "price"]
 
@@ -24,35 +24,46 @@ def track_gains(
 ) -> StreamingQuery:
     """Maintain `last_price`, `min_price` and `max_gain` per `series_id`, in `log_id` order."""
 
-    def absorb_batch(batch: DataFrame, _batch_id: int) -> None:
+    def absorb_batch(batch: DataFrame) -> None:
         absorb_quotes(batch, table_path, f"{progress_path}/turning-points")
 
-    writer = quotes.select(_QUOTE).dropna().writeStream.foreachBatch(absorb_batch)
-    return start(writer, progress_path, interval)
+    return process_batches(quotes.select(_QUOTE).dropna(), absorb_batch, progress_path, interval)
 
 
 def absorb_quotes(quotes: DataFrame, table_path: str, turning_points_path: str) -> None:
     """Bring both tables up to date with a batch of quotes. Absorbing it again changes nothing."""
-    spark = quotes.sparkSession
-    relevant = quotes.withColumn("is_new", F.lit(True))
-    if table_exists(spark, turning_points_path):
-        touched = quotes.select("series_id").distinct()
-        known = lookup_join(read_table(spark, turning_points_path), touched, "series_id")
-        relevant = relevant.unionByName(known.withColumn("is_new", F.lit(False)))
-
     price = F.col("price")
-    with cached(relevant):
-        series = slice_groups(relevant, "series_id", ["log_id", "is_new"]).running(
-            earlier_low=Running("min", price, "before"), later_high=Running("max", price, "after")
+    with (
+        cached(_with_known_points(quotes, turning_points_path)) as relevant,
+        cached(_with_extremes(relevant)) as placed,
+    ):
+        figures = placed.groupBy("series_id").agg(
+            F.max_by(price, "log_id").alias("last_price"),
+            F.min(price).alias("min_price"),
+            F.max(price - F.least("earlier_low", price)).alias("max_gain"),
         )
-        with cached(series.result()) as placed:
-            figures = placed.groupBy("series_id").agg(
-                F.max_by(price, "log_id").alias("last_price"),
-                F.min(price).alias("min_price"),
-                F.max(price - F.least("earlier_low", price)).alias("max_gain"),
-            )
-            merge_into(figures, table_path, "series_id")
-
-            enclosed = price.between(F.col("earlier_low"), F.col("later_high"))
-            turning_points = placed.where(F.col("is_new") & ~enclosed.eqNullSafe(True))
-            merge_into(turning_points.select(_QUOTE), turning_points_path, ["series_id", "log_id"])
+        merge_into(figures, table_path, "series_id")
+
+        enclosed = price.between(F.col("earlier_low"), F.col("later_high")).eqNullSafe(True)
+        turning_points = placed.where(F.col("is_new") & ~enclosed).select(_QUOTE)
+        merge_into(turning_points, turning_points_path, ["series_id", "log_id"])
+
+
+def _with_known_points(quotes: DataFrame, turning_points_path: str) -> DataFrame:
+    """The quotes, marked `is_new`, and the stored turning points of their series."""
+    spark = quotes.sparkSession
+    new = quotes.withColumn("is_new", F.lit(True))
+    if not table_exists(spark, turning_points_path):
+        return new
+    touched = quotes.select("series_id").distinct()
+    known = lookup_join(read_table(spark, turning_points_path), touched, "series_id")
+    return new.unionByName(known.withColumn("is_new", F.lit(False)))
+
+
+def _with_extremes(quotes: DataFrame) -> DataFrame:
+    """Each quote with the lowest price before it and the highest after it."""
+    series = slice_groups(quotes, "series_id", ["log_id", "is_new"]).running(
+        earlier_low=Running("min", F.col("price"), "before"),
+        later_high=Running("max", F.col("price"), "after"),
+    )
+    return series.result()

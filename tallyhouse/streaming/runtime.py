@@ -1,29 +1,34 @@
 """Reading landing folders as streams, and starting queries that survive restarts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.columns import Names
 from tallyhouse.sources.catalog import SCHEMAS
 from tallyhouse.sources.storage import StoragePath
 from tallyhouse.sources.tables import merge_into
 
+# A backlog is worked off in batches of this many files, so a failure repeats only one of them.
+FILES_PER_BATCH = 2_000
+
 # State that is never expired outgrows the heap, so it goes to disk unless the session says else.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def read_landing(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that land at `path`, with the declared schema of table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     landing = StoragePath(spark, path)
     if landing.is_file():
         # The file source refuses a plain file, but takes a pattern that matches only that file.
@@ -32,22 +37,33 @@ def read_landing(
     return reader.parquet(landing.uri)
 
 
-def start(writer: DataStreamWriter, progress_path: str, interval: str | None) -> StreamingQuery:
-    """Start a query that resumes from `progress_path`.
+def process_batches(
+    stream: DataFrame,
+    process: Callable[[DataFrame], None],
+    progress_path: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Start passing each batch's new or changed rows to `process`, resuming from `progress_path`.
 
-    With an interval such as `"1 minute"` it runs until stopped; without one it handles all that
-    has landed and ends.
+    After a crash the last batch comes again, so `process` must be idempotent. With an interval
+    such as `"1 minute"` the query runs until stopped; without one it ends once it has caught up.
     """
-    spark = SparkSession.active()
+    conf = stream.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [setting for setting in STATE_DEFAULTS if spark.conf.get(setting, None) is None]
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _batch_id: process(batch))
+        .option("checkpointLocation", progress_path)
+        .trigger(**trigger)
+    )
+    unset = [setting for setting in STATE_DEFAULTS if conf.get(setting, None) is None]
     try:
         for setting in unset:
-            spark.conf.set(setting, STATE_DEFAULTS[setting])
-        return writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
+            conf.set(setting, STATE_DEFAULTS[setting])
+        return writer.start()
     finally:
         for setting in unset:
-            spark.conf.unset(setting)
+            conf.unset(setting)
 
 
 def maintain_table(
@@ -57,9 +73,5 @@ def maintain_table(
 
     A batch carries the groups' new totals and not increments, so replaying it doubles nothing.
     """
-
-    def merge_batch(changed: DataFrame, _batch_id: int) -> None:
-        merge_into(changed, table_path, keys)
-
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return start(writer, progress_path, interval)
+    merge = partial(merge_into, location=table_path, keys=keys)
+    return process_batches(aggregated, merge, progress_path, interval)

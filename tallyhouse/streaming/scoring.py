@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.ml.forest import model_path
 from tallyhouse.ml.scoring import score_requests
 from tallyhouse.sources.storage import StoragePath
-from tallyhouse.streaming.runtime import start
-
-REPLY_SCHEMA = "request_id bigint, status string, prediction bigint"
+from tallyhouse.sources.tables import merge_into
+from tallyhouse.streaming.runtime import process_batches
 
 
 def pinned_model(spark: SparkSession, model_location: str, progress_path: str) -> PipelineModel:
@@ -30,16 +29,14 @@ def score_stream(
     progress_path: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append exactly one reply per `request_id` to a Parquet folder.
+    """Keep a table with one reply per `request_id`.
 
-    The state keeps one id per request, so that a redelivery is recognised however late it comes.
+    The query needs no state: a redelivered request gets the same reply, under the same key.
     """
-    fresh = requests.select("request_id", "json_body").dropDuplicates(["request_id"])
-    replies = score_requests(model, fresh).drop("json_body")
-    writer = replies.writeStream.format("parquet").option("path", replies_path)
-    return start(writer, progress_path, interval)
 
+    def score_batch(batch: DataFrame) -> None:
+        replies = score_requests(model, batch.distinct()).drop("json_body")
+        merge_into(replies, replies_path, "request_id")
 
-def read_replies(spark: SparkSession, replies_path: str) -> DataFrame:
-    """The replies that `score_stream` has committed."""
-    return spark.read.schema(REPLY_SCHEMA).parquet(replies_path)
+    bodies = requests.select("request_id", "json_body")
+    return process_batches(bodies, score_batch, progress_path, interval)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.files.store import content_size, ingest_files
 from tallyhouse.files.validation import ALLOWED_EXTENSIONS, MAX_UPLOAD_BYTES, validate_files
 from tallyhouse.functions.values import sum_or_zero
-from tallyhouse.streaming.runtime import maintain_table, start
+from tallyhouse.streaming.runtime import maintain_table, process_batches
 
 
 def ingest_stream(
@@ -26,10 +26,10 @@ def ingest_stream(
     The query needs no state: the store itself turns away late, redelivered and replayed uploads.
     """
 
-    def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
+    def ingest_batch(batch: DataFrame) -> None:
         ingest_files(batch, store_path, rejects_path, allowed, max_bytes)
 
-    return start(uploads.writeStream.foreachBatch(ingest_batch), progress_path, interval)
+    return process_batches(uploads, ingest_batch, progress_path, interval)
 
 
 def track_upload_outcomes(

@@ -41,7 +41,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "subject_tests": _subject_tests(random),
         "baby_names": _baby_names(random),
         "employees": _employees(random),
-        "departments": [(1, "Ops", "Arl", "AA"), (2, "Ops", None, "AB"), (3, None, "", None), (8,) + ("x",) * 3],
+        "departments": [
+            (1, "Ops", "Arl", "AA"),
+            (2, "Ops", None, "AB"),
+            (3, None, "", None),
+            (8, "Unstaffed", "Arl", "AA"),
+        ],
         "wine_samples": _wine_samples(random),
         "web_requests": _web_requests(random),
         "log_entries": _log_entries(random),
@@ -172,7 +177,8 @@ def _wine_samples(random: Random) -> list[tuple]:
     for sample_id in _ids(random, 200):
         kind = random.randrange(3)
         measured = [random.gauss(3 * kind, 1) for _ in range(9)] + [float(random.randrange(3))]
-        measured = [random.choice([None, NAN, INF]) if random.random() < 0.02 else x for x in measured]
+        spoilt = random.choice([None, NAN, INF])
+        measured = [spoilt if random.random() < 0.02 else value for value in measured]
         lone_value = 1.5 if not rows else None
         target = None if random.random() < 0.05 else (-4, 10, 25)[kind]
         rows.append((sample_id, *measured, lone_value, None, 0.1, target))

@@ -82,4 +82,5 @@ def test_the_roster_upsert_can_be_repeated(spark, odd_folder, tmp_path):
     rosters.run_upsert(*arguments)
     assert_rows(read_table(spark, f"{tmp_path}/subjects"), [row[:3] for row in first])
     without_id = [r for r in read_records(odd_folder, "subjects") if r["subject_id"] is None]
-    assert_rows(read_table(spark, f"{tmp_path}/quarantine"), [tuple(r.values()) for r in without_id])
+    quarantine = read_table(spark, f"{tmp_path}/quarantine")
+    assert_rows(quarantine, [tuple(record.values()) for record in without_id])

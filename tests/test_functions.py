@@ -80,8 +80,10 @@ def test_unlisted_values_map_to_null(spark):
 
 
 def test_a_routine_receives_nulls_and_exact_integers(spark):
-    expected = {None: "None", 2**63 - 1: str(2**63 - 1)}
-    assert_maps(spark, lambda value: apply_scalar(value, lambda x: repr(x), "string"), expected, "bigint")
+    def described(value):
+        return apply_scalar(value, lambda each: f"{each!r}", "string")
+
+    assert_maps(spark, described, {None: "None", 2**63 - 1: str(2**63 - 1)}, "bigint")
 
 
 def test_only_the_last_extension_counts(spark):
@@ -91,7 +93,8 @@ def test_only_the_last_extension_counts(spark):
 
 
 def test_cleaning_a_name_twice_changes_nothing(spark):
-    expected = {name: clean_name(name) for name in FILE_NAMES} | {"../my résumé.pdf": "my_resume.pdf"}
+    expected = {name: clean_name(name) for name in FILE_NAMES}
+    expected["../my résumé.pdf"] = "my_resume.pdf"
     assert_maps(spark, sanitize_filename, expected)
     assert_maps(spark, sanitize_filename, {name: name for name in expected.values()})
 

@@ -53,7 +53,8 @@ def test_a_chain_is_never_mistaken_for_the_loop_beside_it(spark, length, top):
     loop = [(-1, -2, 1), (-2, -1, 1)]
     expected = [(node, 0, node, 2 * node + 2, node == length - 1) for node in range(length)]
     expected += [(node, None, None, None, False) for node, *_ in loop]
-    assert_rows(resolve_roots(frame(spark, chain + loop, FOREST), "id", "parent", "value"), expected)
+    forest = frame(spark, chain + loop, FOREST)
+    assert_rows(resolve_roots(forest, "id", "parent", "value"), expected)
 
 
 def test_components_of_a_graph_with_a_hub(spark, tiny_tasks):

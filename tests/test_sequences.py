@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.operators import sequences
 from tallyhouse.operators.intervals import merge_intervals
 from tallyhouse.operators.reconciliation import match_pair_sum, match_zero_sum_triples
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.sizing import ROWS_PER_TASK_SETTING
 from tests.support import assert_rows, frame, settings
 
@@ -100,8 +101,9 @@ def expected_nesting(all_series: list) -> list[tuple]:
 
 def test_nesting_of_every_short_sequence(spark):
     all_series = [list(each) for length in range(1, 7) for each in product("()[]", repeat=length)]
+    table = materialize(as_table(spark, all_series, "string"), "brackets")
     with settings(spark, {ROWS_PER_TASK_SETTING: 1_000}):
-        found = sequences.validate_nesting(as_table(spark, all_series, "string"), "key", "at", "value")
+        found = sequences.validate_nesting(table, "key", "at", "value")
     assert_rows(found, expected_nesting(all_series))
 
 

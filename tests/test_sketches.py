@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyhouse.jobs import orders, sittings
+from tallyhouse.operators.sketches import approx_distinct_counts
 from tests.support import data_folder, read_records, rows_of
 
 
@@ -27,6 +28,17 @@ def test_distinct_counts(spark, folder):
             assert abs(estimate - exact) <= 0.05 * exact
 
 
+def test_repeats_and_row_order_change_no_distinct_count(spark):
+    once = spark.range(300_000, numPartitions=1).selectExpr("id % 20 = 0 AS rare", "id")
+    repeated = once.union(once).repartition(5)
+    estimates = [
+        dict(rows_of(approx_distinct_counts(rows, "rare", {"ids": "id"}).drop("row_count")))
+        for rows in (once, repeated)
+    ]
+    assert estimates[0] == estimates[1]
+    assert estimates[0] == {True: 15_000, False: pytest.approx(285_000, rel=0.03)}
+
+
 def test_frequent_choices(spark, folder):
     counts = Counter(line["choice_description"] for line in read_records(folder, "order_lines"))
     del counts[None]

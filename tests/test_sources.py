@@ -24,7 +24,7 @@ KEYED = "key int, value string"
 @pytest.mark.parametrize("sep", ["\t", "|", ","])
 def test_any_text_survives_export_and_import(spark, tmp_path, sep):
     random = Random(5)
-    pieces = [*"\"'\\\t\n\r ,|#aé😀\ufeff\u2028\x85\x1a", "\r\n", "NA", "null"]
+    pieces = [*"\"'\\\t\n\r ,|#aé😀\ufeff\u2028\x85\x1a\x00", "\r\n", "NA", "null"]
     rows = [
         (number, *["".join(random.choices(pieces, k=random.randrange(5))) for _ in range(3)])
         for number in range(3_000)
@@ -44,7 +44,8 @@ def test_types_are_inferred_from_all_fields(spark, tmp_path):
     )
     table = read_delimited(spark, str(path))
     assert table.columns[0] == "Unnamed: 0"
-    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "double", "boolean"] + ["string"] * 4
+    kinds = [kind for _, kind in table.dtypes]
+    assert kinds == ["bigint", "double", "double", "boolean", *["string"] * 4]
     assert_rows(table.select("mixed", "flag", "na"), [(1.0, True, "NA"), (25.0, False, "3")])
 
 

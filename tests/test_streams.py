@@ -58,7 +58,8 @@ def test_late_uploads_never_replace_newer_files(spark, odd_folder, tmp_path):
         return streams.run_file_ingest(spark, store_path=store, rejects_path=rejects, **arguments)
 
     records = read_records(odd_folder, "web_requests")
-    assert_rows(deliver_with_restarts(odd_folder, "web_requests", tmp_path, run), catalogue(records))
+    stored = deliver_with_restarts(odd_folder, "web_requests", tmp_path, run)
+    assert_rows(stored, catalogue(records))
     assert_rows(read_table(spark, rejects), rejections(records))
 
 

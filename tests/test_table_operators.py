@@ -5,7 +5,6 @@ from random import Random
 from statistics import quantiles
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.jobs import orders, students
 from tallyhouse.operators import aggregates, joins, ordering, projection, ranking, sets, statistics
@@ -84,7 +83,7 @@ def test_nth_highest_always_gives_one_row(spark, n, expected):
 
 
 def test_deep_ranks_take_the_sliced_path(spark):
-    table = spark.range(3_000).select(F.lit("all").alias("key"), (F.col("id") % 2_000).alias("value"))
+    table = spark.range(3_000).selectExpr("'all' AS key", "id % 2000 AS value")
     assert_rows(ordering.nth_highest(table, "value", 1_500), [(500,)])
     expected = [("all", 2_000 - rank, rank) for rank in range(1, 1_501)]
     assert_rows(ranking.top_values(table, "key", "value", 1_500), expected)
@@ -113,7 +112,8 @@ def test_null_keys_match_in_merges_but_not_in_sql_joins(spark):
     merged = joins.inner_merge(left, right, "key")
     assert merged.columns == ["key", "name_x", "name_y"]
     assert_rows(merged, [*matched, (None, "l0", "r0")])
-    assert_rows(joins.left_join(left, right, "key"), [*matched, (None, "l0", None), (2, "l2", None)])
+    unmatched = [(None, "l0", None), (2, "l2", None)]
+    assert_rows(joins.left_join(left, right, "key"), matched + unmatched)
     assert_rows(joins.anti_join(left, right, "key"), [(None, "l0"), (2, "l2")])
 
 
@@ -132,12 +132,13 @@ def test_quartiles_are_interpolated(spark):
 
 def test_exact_quantiles_of_split_groups(spark, tiny_tasks):
     random = Random(2)
-    groups = {size: [random.choice([0.5, random.random()]) for _ in range(size)] for size in (2, 5, 400)}
+    groups = {n: [random.choice([0.5, random.random()]) for _ in range(n)] for n in (2, 5, 400)}
     rows = [(key, value) for key, values in groups.items() for value in [*values, NAN]]
     found = statistics.exact_quantiles(
         frame(spark, rows, "key int, value double"), "value", statistics.QUARTILES, "key"
     )
-    assert_rows(found, [(key, *quantiles(each, method="inclusive")) for key, each in groups.items()])
+    expected = [(key, *quantiles(values, method="inclusive")) for key, values in groups.items()]
+    assert_rows(found, expected)
 
 
 def others_product(factors: list[int], position: int) -> int | None:
