@@ -19,7 +19,7 @@ def parse_currency(text: ColumnOrName, strict: bool = True) -> Column:
     otherwise.
     """
     text = column(text)
-    price = F.regexp_extract(text, _PRICE, 1).try_cast(PRICE_TYPE)
+    price = F.nullif(F.regexp_extract(text, _PRICE, 1), F.lit("")).try_cast(PRICE_TYPE)
     if not strict:
         return price
     failure = F.raise_error(F.concat(F.lit("malformed price: "), text))

@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import ColumnOrName, column
-from tallyhouse.functions.values import is_finite
 
+# Compact JSON as Spark writes it, in which an infinite number would be quoted.
+_LIST_OF_NUMBERS = r"\A\[[-+.,0123456789Ee]++\]\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -17,13 +18,14 @@ def parse_feature_json(body: ColumnOrName, names: Sequence[str]) -> Column:
     The result is null unless the body is exactly one JSON object whose member `data` holds as
     many finite, unquoted numbers as there are names. If `data` comes twice, the last counts.
     """
-    values = F.from_json(F.to_json(_data_member(column(body))), "array<double>")
+    compact = F.to_json(_data_member(column(body)))
+    listed = F.btrim(F.regexp_substr(compact, F.lit(_LIST_OF_NUMBERS)), F.lit("[]"))
 
     def name_values(numbers: Column) -> Column:
         named = F.struct(*[F.get(numbers, n).alias(name) for n, name in enumerate(names)])
-        return F.when((F.size(numbers) == len(names)) & F.forall(numbers, is_finite), named)
+        return F.when(F.size(numbers) == len(names), named)
 
-    return _bind(values, name_values)
+    return _bind(F.split(listed, ",").try_cast("array<double>"), name_values)
 
 
 def _data_member(body: Column) -> Column:

@@ -16,7 +16,7 @@ from tallyhouse.operators.aggregates import (
 )
 from tallyhouse.operators.inspection import table_shape
 from tallyhouse.operators.ordering import argmax_row, top_group, top_k_groups
-from tallyhouse.operators.sets import dedup_keep_first, union_rows
+from tallyhouse.operators.sets import union_rows
 from tallyhouse.plans.scalars import combine_results
 from tallyhouse.plans.scratch import materialize, scratch_path
 from tallyhouse.sources.tables import write_split, write_table
@@ -87,14 +87,15 @@ def run_price_report(
     lines = _read_priced(spark, input_path).select("line_no", "quantity", *product, "price")
     lines = materialize(lines, "order-lines")
     unit_price = line_amounts("price", "quantity")["unit_price"]
+    products = lines.groupBy(product).agg(F.min_by(unit_price, "line_no").alias("unit_price"))
 
     def sales_of(item: str) -> DataFrame:
         return conditional_totals(lines, F.col("item_name") == item, "quantity", threshold=1)
 
     report = combine_results(
-        dedup_keep_first(lines, product, "line_no").agg(
+        products.agg(
             F.count("*").alias("product_count"),
-            F.count_if(unit_price > 10).alias("products_over_10"),
+            F.count_if(F.col("unit_price") > 10).alias("products_over_10"),
         ),
         argmax_row(lines, "price", "line_no")
         .select("line_no", "quantity")

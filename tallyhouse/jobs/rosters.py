@@ -11,8 +11,6 @@ from tallyhouse.plans.scratch import materialize, scratch_path
 from tallyhouse.sources.catalog import load_input, read_input, table_path
 from tallyhouse.sources.tables import merge_into, read_table, write_table
 
-_NAMES = ["first_name", "last_name"]
-
 
 def run_test_merge(
     spark: SparkSession, rosters_path: str, tests_path: str, output_path: str
@@ -30,26 +28,32 @@ def run_upsert(spark: SparkSession, input_path: str, output_path: str) -> DataFr
     A roster's first row per subject counts. Rows without an id go to the table `quarantine`.
     """
     subjects = read_input(spark, input_path, "subjects")
-    has_id = F.col("subject_id").isNotNull()
-    write_table(subjects.where(~has_id), f"{output_path}/quarantine")
-    first, second = (
-        dedup_keep_first(roster, "subject_id", "row_no").drop("row_no")
-        for roster in _split_rosters(subjects.where(has_id))
-    )
+    write_table(subjects.where(F.col("subject_id").isNull()), f"{output_path}/quarantine")
+    first, second = _split_rosters(subjects)
+    write_table(_one_record_each(first), f"{output_path}/subjects")
+    return merge_roster(second, f"{output_path}/subjects")
+
+
+def merge_roster(roster: DataFrame, location: str) -> DataFrame:
+    """Merge a roster into a stored table of subjects, writing only new and changed records.
 
-    table = f"{output_path}/subjects"
-    stored = write_table(first, table).select("subject_id", F.struct(*_NAMES).alias("stored"))
+    Returns the merged table with each subject's `outcome`: kept, inserted, unchanged or updated.
+    """
+    spark, names = roster.sparkSession, F.struct("first_name", "last_name")
+    stored = read_table(spark, location).select("subject_id", names.alias("stored"))
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored") == F.struct(*_NAMES), "unchanged")
+        .when(F.col("stored") == names, "unchanged")
         .otherwise("updated")
     )
-    incoming = second.join(stored, "subject_id", "left").withColumn("outcome", outcome)
-    incoming = materialize(incoming.drop("stored"), "incoming-subjects")
-    merge_into(incoming.where(F.col("outcome") != "unchanged").drop("outcome"), table, "subject_id")
+    compared = _one_record_each(roster).join(stored, "subject_id", "left")
+    incoming = materialize(compared.withColumn("outcome", outcome).drop("stored"), "subjects")
+    changes = incoming.where(F.col("outcome") != "unchanged").drop("outcome")
+    merge_into(changes, location, "subject_id")
 
     outcomes = incoming.select("subject_id", "outcome")
-    return read_table(spark, table).join(outcomes, "subject_id", "left").fillna("kept", "outcome")
+    merged = read_table(spark, location).join(outcomes, "subject_id", "left")
+    return merged.fillna("kept", "outcome")
 
 
 def subject_test_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +102,11 @@ def _split_rosters(subjects: DataFrame) -> list[DataFrame]:
     return [subjects.where(F.col("roster") == number).drop("roster") for number in (1, 2)]
 
 
+def _one_record_each(roster: DataFrame) -> DataFrame:
+    identified = roster.where(F.col("subject_id").isNotNull())
+    first_rows = dedup_keep_first(identified, "subject_id", "row_no")
+    return first_rows.select("subject_id", "first_name", "last_name")
+
+
 def _key_first(merged: DataFrame) -> DataFrame:
     return merged.select("subject_id", *merged.drop("subject_id").columns)

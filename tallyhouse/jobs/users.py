@@ -85,8 +85,9 @@ def occupation_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
             money_total("spent").alias("revenue"),
         )
     )
+    placed = materialize(lines.select("user_id", "order_id").distinct(), "placed-orders")
     orders = (
-        lookup_join(lines.select("user_id", "order_id"), users, "user_id")
+        lookup_join(placed, users, "user_id")
         .groupBy("occupation")
         .agg(F.count_distinct("order_id").alias("order_count"))
     )

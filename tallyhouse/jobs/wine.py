@@ -17,8 +17,9 @@ from tallyhouse.ml.samples import (
     select_features,
     train_test_split,
 )
+from tallyhouse.operators.correlation import correlation_matrix
 from tallyhouse.operators.sets import union_rows
-from tallyhouse.operators.statistics import correlation_matrix, describe_numeric
+from tallyhouse.operators.statistics import describe_numeric
 from tallyhouse.plans.scalars import combine_results
 from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.sources.catalog import load_input, read_input, table_path

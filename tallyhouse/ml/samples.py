@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import Names, all_of, as_list, column, numeric_columns
 from tallyhouse.functions.values import is_finite, threshold_flag
-from tallyhouse.operators.statistics import correlations
+from tallyhouse.operators.correlation import correlations
 
 CORRELATION_THRESHOLD = 0.4
 TEST_FRACTION = 0.2

@@ -1,7 +1,6 @@
-"""Exact quantiles, column summaries and correlations. Only finite values count."""
+"""Exact quantiles and column summaries. Only finite values count."""
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -69,7 +68,8 @@ def rows_at_statistic(
 def describe_numeric(df: DataFrame, names: Names | None = None) -> DataFrame:
     """One row per numeric column: count, sum, mean, deviation, extremes and exact quartiles."""
     names = numeric_columns(df) if names is None else as_list(names)
-    cells = df.select(F.posexplode(_as_doubles(names)).alias("column_no", "value"))
+    doubles = F.array(*[each.cast("double") for each in columns(names)])
+    cells = df.select(F.posexplode(doubles).alias("column_no", "value"))
     value = F.col("_value")
     moments = (
         _finite_values(cells, "value", "column_no")
@@ -100,54 +100,6 @@ def describe_numeric(df: DataFrame, names: Names | None = None) -> DataFrame:
     )
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson `correlation` and `pair_count` of each `(column_a, column_b)`, from one scan.
-
-    A pair uses the rows where both of its values are finite. Its correlation is null if there
-    are fewer than two of them or either column is constant on them.
-    """
-    firsts, seconds = [pair[0] for pair in pairs], [pair[1] for pair in pairs]
-    names = list(dict.fromkeys(firsts + seconds))
-    position = {name: number for number, name in enumerate(names)}
-    # Pairs are expanded and summed inside the scan's own task; only their moments are shuffled.
-    expanded = df.select(_as_doubles(names).alias("values")).select(
-        "values", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair_no")
-    )
-
-    def side(chosen: list[str]) -> Column:
-        return F.get("values", F.get(F.lit([position[name] for name in chosen]), "pair_no"))
-
-    a, b = F.col("a"), F.col("b")
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    ratio = F.try_divide(F.covar_pop(a, b), F.sqrt(F.covar_pop(a, a) * F.covar_pop(b, b)))
-    clipped = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    measured = (
-        expanded.select("pair_no", side(firsts).alias("a"), side(seconds).alias("b"))
-        .where(is_finite(a) & is_finite(b))
-        .groupBy("pair_no")
-        .agg(F.count("*").alias("pair_count"), F.when(both_vary, clipped).alias("correlation"))
-    )
-    wanted = from_columns(
-        df.sparkSession,
-        {"pair_no": range(len(pairs)), "column_a": firsts, "column_b": seconds},
-        "pair_no int, column_a string, column_b string",
-    )
-    return wanted.join(measured, "pair_no", "left").fillna(0, "pair_count").drop("pair_no")
-
-
-def correlation_matrix(df: DataFrame, names: Names | None = None) -> DataFrame:
-    """`correlations` of every ordered pair of columns, each unordered pair computed once."""
-    names = numeric_columns(df) if names is None else as_list(names)
-    half = correlations(df, list(combinations_with_replacement(names, 2)))
-    mirrored = F.struct(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"))
-    both_ways = F.array_distinct(F.array(F.struct("column_a", "column_b"), mirrored))
-    return half.select(F.inline(both_ways), "pair_count", "correlation")
-
-
-def _as_doubles(names: Names) -> Column:
-    return F.array(*[value.cast("double") for value in columns(names)])
-
-
 def _finite_values(df: DataFrame, value: str, keys: Names = ()) -> DataFrame:
     finite = df.where(is_finite(value))
     return finite.select(*columns(keys), column(value).cast("double").alias("_value"))

@@ -202,13 +202,12 @@ def _choose_cuts(points: DataFrame) -> dict[str, int]:
 
 def _label_slices(pointed: DataFrame, cuts: Mapping[str, int]) -> DataFrame:
     """Mark the groups that a cut falls in, and find each row's slice by binary search."""
-    if not cuts:
-        return pointed.withColumns({_SPLIT: F.lit(False), SLICE: F.lit(0)})
-    is_split = F.expr(f"{_GROUP} IN ({', '.join(map(str, sorted(set(cuts.values()))))})")
+    split_groups = ", ".join(map(str, sorted(set(cuts.values()))))
+    is_split = F.expr(f"{_GROUP} IN ({split_groups})") if cuts else F.lit(False)
     labelled = pointed.withColumns({_SPLIT: is_split, SLICE: F.lit(0)})
     points, passed = record_literals(list(cuts), pointed.schema[_POINT].dataType), F.col(SLICE)
     # One projection per step stays in generated code, which a higher-order function would not.
-    for bit in reversed(range(len(cuts).bit_length())):
+    for bit in reversed(range(max(1, len(cuts).bit_length()))):
         further = passed + (1 << bit)
         reached = F.get(points, further - 1) <= F.col(_POINT)
         labelled = labelled.withColumn(SLICE, F.when(reached, further).otherwise(passed))

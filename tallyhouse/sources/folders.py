@@ -13,10 +13,10 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import column
+from tallyhouse.columns import column, columns
 from tallyhouse.plans.scalars import single_row
 from tallyhouse.sources.storage import StoragePath
 
@@ -26,8 +26,8 @@ _LISTING_BATCH = 10_000
 _PLAIN_NAME = r"\A[^._/\\\x00][^/\\\x00]*\z"
 
 
-def write_files(files: DataFrame, folder: str, name: str, content: str) -> None:
-    """Save each row's bytes under its name, creating the folder if need be.
+def write_files(files: DataFrame, folder: str, name: str, content: str) -> int:
+    """Save each row's bytes under its name, creating the folder if need be; return how many.
 
     Names must be distinct. Those that are too long for a file system, hold a path separator or
     start with `.` or `_` are skipped. A file gets its name only once it is complete, so a lost
@@ -37,15 +37,18 @@ def write_files(files: DataFrame, folder: str, name: str, content: str) -> None:
     target.create_folder()
     filesystem, base = _arrow_location(target)
 
-    def save(rows: Iterator[Row]) -> None:
-        for file_name, data in rows:
-            draft = f"{base}/.{uuid.uuid4().hex}.draft"
-            with filesystem.open_output_stream(draft, compression=None) as stream:
-                stream.write(data)
-            filesystem.move(draft, f"{base}/{file_name}")
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_name, data in zip(*batch.columns, strict=True):
+                draft = f"{base}/.{uuid.uuid4().hex}.draft"
+                with filesystem.open_output_stream(draft, compression=None) as stream:
+                    stream.write(data.as_py())
+                filesystem.move(draft, f"{base}/{file_name.as_py()}")
+            yield pa.record_batch({"saved": [batch.num_rows]})
 
     storable = column(name).rlike(_PLAIN_NAME) & (F.octet_length(column(name)) <= MAX_NAME_BYTES)
-    files.where(storable).select(column(name), column(content)).foreachPartition(save)
+    saved = files.where(storable).select(columns([name, content])).mapInArrow(save, "saved bigint")
+    return saved.agg(F.sum("saved")).first()[0] or 0
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

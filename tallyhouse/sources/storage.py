@@ -1,6 +1,7 @@
 """Bookkeeping on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterator
 from copy import copy
 from typing import Self
 
@@ -46,11 +47,10 @@ class StoragePath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def entry_names(self) -> list[str]:
-        """Sorted names in this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names in this folder that match a glob pattern, fetched as they are needed."""
+        matches = self._fs.globStatus(self.child(pattern)._path) or []
+        return (status.getPath().getName() for status in reversed(matches))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

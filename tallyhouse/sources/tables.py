@@ -1,11 +1,12 @@
 """Parquet output tables that can be replaced or merged into safely.
 
-A table is its newest full version plus the changed rows merged since. A merge writes only those
-rows, so its cost follows the batch and not the table.
+A table is one full version plus the changed rows merged since. A merge writes only those rows,
+so its cost follows the batch and not the table. Each version records the table's schema, its
+merge keys and the earlier versions that it builds on.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.columns import Names, as_list, columns
 from tallyhouse.sources.storage import StoragePath
-from tallyhouse.sources.versions import Version, commit_version, newest_first, newest_version
+from tallyhouse.sources.versions import Version, commit_version, newest_version
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
@@ -21,9 +22,17 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return newest_version(spark, location) is not None
 
 
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The table's content as of now; later writes don't affect the returned DataFrame."""
+    version = newest_version(spark, location)
+    if version is None:
+        raise FileNotFoundError(f"no table has been written at {location}")
+    return _read_version(spark, version)
+
+
 def write_table(df: DataFrame, location: str) -> DataFrame:
     """Make `df` the whole content of the table, and return it as read from there."""
-    return _scan(df.sparkSession, [_commit(df, location, merge_keys=None)])
+    return _read_version(df.sparkSession, _commit(df, location, df.write.parquet))
 
 
 def write_split(
@@ -36,41 +45,35 @@ def write_split(
     spark, parent = df.sparkSession, StoragePath(df.sparkSession, folder)
     staging = parent.child(f"_staging-{uuid.uuid4().hex}")
     staging.create_temporary_folder()
-    df.withColumn("table", destination).write.parquet(staging.uri, "append", partitionBy="table")
-
-    def commit(name: str) -> DataFrame:
-        part = staging.child(f"table={name}")
-        part.create_folder()
-        version = commit_version(
-            spark,
-            parent.child(name).uri,
-            lambda path: part.move_to(StoragePath(spark, path)),
-            schema=df.select(columns(tables[name])).schema.jsonValue(),
-            merge_keys=None,
-        )
-        return _scan(spark, [version])
+    df.withColumn("_table", destination).write.parquet(staging.uri, "append", partitionBy="_table")
+
+    def publish(name: str) -> DataFrame:
+        def adopt_rows(path: str) -> None:
+            rows = staging.child(f"_table={name}")
+            rows.create_folder()
+            rows.move_to(StoragePath(spark, path))
 
-    return [commit(name) for name in tables]
+        kept = df.select(columns(tables[name]))
+        return _read_version(spark, _commit(kept, parent.child(name).uri, adopt_rows))
+
+    return [publish(name) for name in tables]
 
 
 def merge_into(changes: DataFrame, location: str, keys: Names) -> None:
     """Insert or replace rows by key, creating the table if need be.
 
-    `changes` holds one row per key. Merging the same rows again leaves the content as it is,
-    which makes a replayed streaming batch harmless.
+    `changes` holds one row per key, and must have the table's columns and merge keys. Merging the
+    same rows again leaves the content as it is, which makes a replayed streaming batch harmless.
     """
-    exists = table_exists(changes.sparkSession, location)
-    _commit(changes, location, merge_keys=as_list(keys) if exists else None)
-
-
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The table's content as of now; later writes don't affect the returned DataFrame."""
-    merges = []
-    for version in newest_first(spark, location):
-        if version.properties["merge_keys"] is None:
-            return _apply_merges(_scan(spark, [version]), merges)
-        merges.append(version)
-    raise FileNotFoundError(f"no table has been written at {location}")
+    keys, builds_on = as_list(keys), []
+    if current := newest_version(changes.sparkSession, location):
+        stored, given = _schema(current).simpleString(), changes.schema.simpleString()
+        if given != stored:
+            raise ValueError(f"cannot merge {given} into {location}, which holds {stored}")
+        if current.properties["keys"] not in ([], keys):
+            raise ValueError(f"{location} is merged by {current.properties['keys']}, not {keys}")
+        builds_on = [*current.properties["builds_on"], current.path.rpartition("/")[2]]
+    _commit(changes, location, changes.write.parquet, keys, builds_on)
 
 
 def compact_table(spark: SparkSession, location: str) -> DataFrame:
@@ -78,24 +81,32 @@ def compact_table(spark: SparkSession, location: str) -> DataFrame:
     return write_table(read_table(spark, location), location)
 
 
-def _commit(df: DataFrame, location: str, merge_keys: list[str] | None) -> Version:
-    schema = df.schema.jsonValue()
-    return commit_version(
-        df.sparkSession, location, df.write.parquet, schema=schema, merge_keys=merge_keys
-    )
+def _commit(
+    df: DataFrame,
+    location: str,
+    write: Callable[[str], None],
+    keys: Sequence[str] = (),
+    builds_on: Sequence[str] = (),
+) -> Version:
+    properties = {"schema": df.schema.jsonValue(), "keys": keys, "builds_on": builds_on}
+    return commit_version(df.sparkSession, location, write, **properties)
+
 
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version.properties["schema"])
 
-def _scan(spark: SparkSession, versions: list[Version]) -> DataFrame:
-    schema = StructType.fromJson(versions[0].properties["schema"])
-    return spark.read.schema(schema).parquet(*[version.path for version in versions])
 
+def _read_version(spark: SparkSession, version: Version) -> DataFrame:
+    location = version.path.rpartition("/")[0]
+    earlier = [f"{location}/{name}" for name in version.properties["builds_on"]]
+    full, *merged = *earlier, version.path
+    reader = spark.read.schema(_schema(version))
+    if not merged:
+        return reader.parquet(full)
 
-def _apply_merges(base: DataFrame, merges: list[Version]) -> DataFrame:
-    if not merges:
-        return base
-    keys = columns(merges[0].properties["merge_keys"])
-    changes = _scan(base.sparkSession, merges)
-    if len(merges) > 1:
+    keys, changes = columns(version.properties["keys"]), reader.parquet(*merged)
+    changed_keys = changes.select(F.struct(*keys).alias("_changed"))
+    if len(merged) > 1:
         # Version folders sort in commit order, and each holds a key at most once.
         latest_first = Window.partitionBy(*keys).orderBy(F.desc("_file"))
         changes = (
@@ -104,6 +115,5 @@ def _apply_merges(base: DataFrame, merges: list[Version]) -> DataFrame:
             .where(F.col("_age") == 1)
             .drop("_file", "_age")
         )
-    changed = changes.select(F.struct(*keys).alias("_changed"))
-    untouched = base.join(changed, F.struct(*keys) == F.col("_changed"), "left_anti")
-    return untouched.unionByName(changes)
+    is_changed = F.struct(*keys) == F.col("_changed")
+    return reader.parquet(full).join(changed_keys, is_changed, "left_anti").union(changes)

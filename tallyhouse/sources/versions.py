@@ -6,9 +6,8 @@ takes one writer at a time.
 """
 
 import json
-import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.sources.storage import StoragePath
 
 _MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
+_FOLDER_PATTERN = "v" + "[0-9]" * 10 + "-*"
 
 
 class Version(NamedTuple):
@@ -31,22 +30,19 @@ def commit_version(
 ) -> Version:
     """Let `write` fill a new folder under `location`, then make that folder the newest version."""
     root = StoragePath(spark, location)
-    numbers = [int(match[1]) for match in map(_FOLDER_NAME.fullmatch, root.entry_names()) if match]
-    folder = root.child(f"v{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex[:8]}")
+    last = next(root.names_descending(_FOLDER_PATTERN), "v0-")
+    number = int(last.removeprefix("v").partition("-")[0]) + 1
+    folder = root.child(f"v{number:010d}-{uuid.uuid4().hex[:8]}")
     write(folder.uri)
     folder.child(_MARKER).create_text(json.dumps(properties))
     return Version(folder.uri, properties)
 
 
-def newest_first(spark: SparkSession, location: str) -> Iterator[Version]:
-    """The committed versions at a location, opened only as far as the caller iterates."""
+def newest_version(spark: SparkSession, location: str) -> Version | None:
+    """The current version, or None if nothing was committed yet."""
     root = StoragePath(spark, location)
-    for name in filter(_FOLDER_NAME.fullmatch, reversed(root.entry_names())):
+    for name in root.names_descending(_FOLDER_PATTERN):
         marker = root.child(f"{name}/{_MARKER}")
         if marker.exists():
-            yield Version(f"{root.uri}/{name}", json.loads(marker.read_text()))
-
-
-def newest_version(spark: SparkSession, location: str) -> Version | None:
-    """The current version, or None if nothing was committed yet."""
-    return next(newest_first(spark, location), None)
+            return Version(root.child(name).uri, json.loads(marker.read_text()))
+    return None

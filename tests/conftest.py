@@ -1,5 +1,6 @@
 """The Spark session and the table folders that the tests share."""
 
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -13,14 +14,16 @@ from tests.support import data_folder, settings, write_rows
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
+    """Started in an empty folder, so that Python workers can't import this package."""
     from_tests = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
-    session = build_session("tallyhouse tests", from_tests)
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("tallyhouse tests", from_tests)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.jobs import names, order_files, orders, rosters, users
 from tallyhouse.jobs.exports import export_input
-from tallyhouse.sources.catalog import table_path
+from tallyhouse.sources.catalog import load_input, table_path
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.versions import newest_version
 from tests.support import assert_rows, read_records, rows_of
@@ -76,11 +76,11 @@ def test_the_price_list_files_are_in_sorted_order(spark, odd_folder, tmp_path, t
     assert places == list(range(1, len(read_records(odd_folder, "order_lines")) + 1))
 
 
-def test_the_roster_upsert_can_be_repeated(spark, odd_folder, tmp_path):
-    arguments = spark, table_path(odd_folder, "subjects"), str(tmp_path)
-    first = rows_of(rosters.run_upsert(*arguments))
-    rosters.run_upsert(*arguments)
-    assert_rows(read_table(spark, f"{tmp_path}/subjects"), [row[:3] for row in first])
+def test_merging_a_roster_again_changes_no_name(spark, odd_folder, tmp_path):
+    merged = rows_of(rosters.run_upsert(spark, table_path(odd_folder, "subjects"), str(tmp_path)))
+    second = load_input(spark, odd_folder, "subjects").where("roster = 2")
+    expected = [(*row[:3], "kept" if row[3] == "kept" else "unchanged") for row in merged]
+    assert_rows(rosters.merge_roster(second, f"{tmp_path}/subjects"), expected)
     without_id = [r for r in read_records(odd_folder, "subjects") if r["subject_id"] is None]
     quarantine = read_table(spark, f"{tmp_path}/quarantine")
     assert_rows(quarantine, [tuple(record.values()) for record in without_id])

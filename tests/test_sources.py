@@ -14,7 +14,13 @@ from tallyhouse.sources.catalog import SCHEMAS
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.folders import list_files, write_files
 from tallyhouse.sources.literal import from_columns
-from tallyhouse.sources.tables import compact_table, merge_into, read_table, write_table
+from tallyhouse.sources.tables import (
+    compact_table,
+    merge_into,
+    read_table,
+    write_split,
+    write_table,
+)
 from tallyhouse.sources.versions import newest_version
 from tests.support import assert_rows, frame, read_records
 
@@ -116,6 +122,23 @@ def test_merges_replace_whole_rows_and_survive_compaction(spark, tmp_path):
     assert_rows(read_table(spark, table), [*expected, (4, "d")])
 
 
+def test_a_merge_with_other_columns_or_keys_is_refused(spark, tmp_path):
+    table, rows = str(tmp_path), frame(spark, [(1, "a")], KEYED)
+    merge_into(rows, table, "key")
+    with pytest.raises(ValueError, match="cannot merge"):
+        merge_into(rows.withColumn("extra", F.lit(1)), table, "key")
+    with pytest.raises(ValueError, match="is merged by"):
+        merge_into(rows, table, "value")
+    assert_rows(read_table(spark, table), [(1, "a")])
+
+
+def test_a_split_write_also_commits_tables_that_get_no_row(spark, tmp_path):
+    tables = {"some": "value", "none": ["key", "value"]}
+    write_split(frame(spark, [(1, "a")], KEYED), str(tmp_path), F.lit("some"), tables)
+    assert_rows(read_table(spark, f"{tmp_path}/some"), [("a",)])
+    assert_rows(read_table(spark, f"{tmp_path}/none"), [])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
@@ -136,7 +159,8 @@ def test_files_are_written_inside_the_folder_only(spark, tmp_path):
     saved = {"a.txt": b"abc", "empty.txt": b"", "plain.gz": b"not compressed", "é %.txt": b"1"}
     refused = ["../escape.txt", "sub/a.txt", "..", "", None, "é" * 128]
     rows = [*saved.items(), *[(name, b"x") for name in refused]]
-    write_files(frame(spark, rows, "name string, data binary"), str(folder), "name", "data")
+    files = frame(spark, rows, "name string, data binary")
+    assert write_files(files, str(folder), "name", "data") == len(saved)
     written = {p.relative_to(tmp_path): p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()}
     assert written == {Path("new folder/files", name): data for name, data in saved.items()}
 

@@ -2,12 +2,13 @@
 
 from math import prod
 from random import Random
-from statistics import quantiles
+from statistics import correlation, quantiles
 
 import pytest
 
 from tallyhouse.jobs import orders, students
 from tallyhouse.operators import aggregates, joins, ordering, projection, ranking, sets, statistics
+from tallyhouse.operators.correlation import correlations
 from tallyhouse.operators.inspection import table_shape
 from tallyhouse.operators.products import leave_one_out_product
 from tests.odd_tables import NAN
@@ -141,6 +142,18 @@ def test_exact_quantiles_of_split_groups(spark, tiny_tasks):
     assert_rows(found, expected)
 
 
+def test_correlation_is_accurate_across_batches_and_tasks(spark):
+    table = spark.range(75_000, numPartitions=3).selectExpr(
+        "1e9 + id / 1000 AS far", "if(id % 7 = 0, NULL, sin(id) + id / 9e4) AS wavy", "0.1d AS flat"
+    )
+    complete = [(far - 1e9, wavy) for far, wavy, _ in rows_of(table) if wavy is not None]
+    expected = [
+        ("far", "wavy", len(complete), correlation(*zip(*complete, strict=True))),
+        ("far", "flat", 75_000, None),
+    ]
+    assert_rows(correlations(table, [("far", "wavy"), ("far", "flat")]), expected)
+
+
 def others_product(factors: list[int], position: int) -> int | None:
     result = prod(factors[:position] + factors[position + 1 :])
     return result if abs(result) < 2**63 else None
