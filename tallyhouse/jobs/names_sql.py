@@ -63,7 +63,7 @@ on_top AS (
         PARTITION BY state_code, gender, birth_year ORDER BY total_births DESC) <= 10
 ),
 runs AS (
-    SELECT *, birth_year - row_number() OVER (
+    SELECT *, birth_year::HUGEINT - row_number() OVER (
         PARTITION BY state_code, gender, baby_name ORDER BY birth_year) AS run
     FROM on_top
 )

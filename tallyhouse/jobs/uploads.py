@@ -22,7 +22,7 @@ from tallyhouse.files.validation import (
     validate_files,
 )
 from tallyhouse.operators.sets import dedup_keep_last
-from tallyhouse.plans.scratch import materialize, materialize_measured, scratch_path
+from tallyhouse.plans.scratch import materialize, scratch_path
 from tallyhouse.sources.catalog import load_input, read_input, table_path
 from tallyhouse.sources.folders import list_files, write_files
 from tallyhouse.sources.tables import read_table, write_table
@@ -75,9 +75,8 @@ def run_folder_export(spark: SparkSession, input_path: str, folder: str) -> Data
     files = accepted.select("stored_name", *REQUEST_ORDER, "file_bytes")
     latest = dedup_keep_last(files, "stored_name", REQUEST_ORDER)
     write_files(latest, folder, "stored_name", "file_bytes")
-    listing = list_files(spark, folder).withColumnRenamed("name", "stored_name")
-    listing, found = materialize_measured(listing, "listing", files=F.count("*"))
-    return listing.withColumn("file_count", F.lit(found["files"]).cast("bigint"))
+    listing = materialize(list_files(spark, folder), "listing").toDF("stored_name", "size_bytes")
+    return listing.withColumn("file_count", listing.agg(F.count("*")).scalar())
 
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ nothing but its location.
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,7 @@ def train_classifier(
         featureSubsetStrategy="sqrt",
         seed=seed,
     ).fit(assembler.transform(classes.transform(samples)))
+    _drop_training_summary(df.sparkSession, forest)
     decoder = IndexToString(inputCol="_predicted_class", outputCol="_label", labels=classes.labels)
     return PipelineModel([assembler, forest, decoder])
 
@@ -100,3 +101,8 @@ def persist_model(spark: SparkSession, model: PipelineModel, location: str) -> P
     """Save a model and return it as loaded from storage."""
     save_model(spark, model, location)
     return load_model(spark, location)
+
+
+def _drop_training_summary(spark: SparkSession, forest: RandomForestClassificationModel) -> None:
+    """A two-class summary holds the session, which can make the model unfit to send to tasks."""
+    forest._java_obj.setSummary(spark._jvm.scala.Option.empty())

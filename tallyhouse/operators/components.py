@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import column
 from tallyhouse.operators.hierarchy import find_roots
-from tallyhouse.plans.scratch import materialize, materialize_measured
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.sizing import encode_record, rows_per_task
 from tallyhouse.plans.skew import lookup_join
 
@@ -28,16 +28,15 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     contractions = []
     while True:
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, size = materialize_measured(
-            ordered.where(F.col("a") != F.col("b")).distinct(), "links", rows=F.count("*")
-        )
-        if size["rows"] <= few_links:
+        links = materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
+        link_count = links.count()
+        if link_count <= few_links:
             break
         roots = materialize(_hook_to_roots(links), "roots")
         contractions.append(roots)
         links = _relabel(_relabel(links, "a", roots), "b", roots)
 
-    labels = _finish(links) if size["rows"] else links.toDF("node", "component").limit(0)
+    labels = _finish(links) if link_count else links.toDF("node", "component").limit(0)
     for roots in reversed(contractions):
         labels = _relabel(roots, "component", labels)
     return labels

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import column, value_of
 from tallyhouse.operators.sets import union_rows
-from tallyhouse.plans.scratch import materialize_measured
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.sizing import rows_per_task
 from tallyhouse.plans.skew import keyed_join, lookup_join
 
@@ -98,22 +98,19 @@ def _follow(paths: DataFrame) -> DataFrame:
     finished, covered, deepest = [], 1, 0
     paths = paths.withColumn("is_new", F.lit(True))
     while True:
-        paths, state = materialize_measured(
-            paths,
-            "paths",
-            rows=F.count("*"),
-            under_way=F.count_if(under_way),
-            deepest=F.max(F.when(~under_way, F.col("depth"))),
-        )
+        paths = materialize(paths, "paths")
+        row_count, unfinished_count, depth = paths.agg(
+            F.count("*"), F.count_if(under_way), F.max(F.when(~under_way, F.col("depth")))
+        ).first()
         finished.append(paths.where(F.col("is_new") & ~under_way).select(_PATH))
         unfinished = paths.where(under_way).select(_PATH)
-        deepest = max(deepest, state["deepest"] or 0)
+        deepest = max(deepest, depth or 0)
         # Each unfinished path spans `covered` rows. If it had a root, some row on the way would
         # lie at depth `covered - 2` and be finished by now.
-        if state["under_way"] == 0 or deepest < covered - 2:
+        if unfinished_count == 0 or deepest < covered - 2:
             return union_rows(unfinished, *finished)
 
-        few = state["rows"] <= task_rows
+        few = row_count <= task_rows
         jumps, join = (_JUMPS_WHEN_FEW, keyed_join) if few else (1, lookup_join)
         extended = unfinished
         for _ in range(jumps):

@@ -193,9 +193,10 @@ def _choose_cuts(points: DataFrame) -> dict[str, int]:
     sample_size = min(wanted * SAMPLES_PER_SLICE, MAX_SAMPLES)
     sample = (
         points.sample(fraction=min(1.0, sample_size / row_count), seed=0)
-        .orderBy(_POINT)
+        .limit(2 * sample_size)
+        .sortWithinPartitions(_POINT)
         .select(encode_record(F.col(_POINT)), _GROUP)
-        .take(2 * sample_size)
+        .collect()
     )
     return dict(sample[len(sample) * number // wanted] for number in range(1, wanted))
 
@@ -205,13 +206,16 @@ def _label_slices(pointed: DataFrame, cuts: Mapping[str, int]) -> DataFrame:
     split_groups = ", ".join(map(str, sorted(set(cuts.values()))))
     is_split = F.expr(f"{_GROUP} IN ({split_groups})") if cuts else F.lit(False)
     labelled = pointed.withColumns({_SPLIT: is_split, SLICE: F.lit(0)})
-    points, passed = record_literals(list(cuts), pointed.schema[_POINT].dataType), F.col(SLICE)
-    # One projection per step stays in generated code, which a higher-order function would not.
+    point_type, leading_bits = pointed.schema[_POINT].dataType, F.col(SLICE)
+    # Each step settles one more bit of the slice number, and holds only the cuts that decide it.
+    # As projections the steps stay in generated code, which a higher-order function would not.
     for bit in reversed(range(max(1, len(cuts).bit_length()))):
-        further = passed + (1 << bit)
-        reached = F.get(points, further - 1) <= F.col(_POINT)
-        labelled = labelled.withColumn(SLICE, F.when(reached, further).otherwise(passed))
-    return labelled
+        deciding = record_literals(list(cuts)[2**bit - 1 :: 2 ** (bit + 1)], point_type)
+        is_past = F.when(F.get(deciding, leading_bits) <= F.col(_POINT), 1).otherwise(0)
+        labelled = labelled.withColumn(SLICE, leading_bits * 2 + is_past)
+    # The optimiser traces a join key through projections by inlining them, which here would
+    # double the expression at each step. It stops at a generator.
+    return labelled.withColumn(SLICE, F.explode(F.array(SLICE)))
 
 
 def _summarize(rows: DataFrame, group: Names, aggregates: Mapping[str, Column]) -> DataFrame:

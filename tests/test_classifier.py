@@ -5,10 +5,13 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import predictions, streams, wine
 from tallyhouse.jobs.wine import FEATURES
 from tallyhouse.ml import forest
+from tallyhouse.ml.evaluation import accuracy
 from tallyhouse.ml.samples import is_held_out, train_test_split
 from tallyhouse.sources.catalog import load_input, table_path
 from tallyhouse.sources.tables import read_table
@@ -90,6 +93,13 @@ def test_held_out_samples_are_not_learnt(spark, odd_folder):
     assert set(rows_of(predicted.select("prediction"))) == {(0,), (None,)}
 
 
+def test_a_two_class_model_scores_in_a_session_that_observes_metrics(spark):
+    samples = spark.range(40).selectExpr("double(id % 2) AS x", "id % 2 AS label")
+    samples.observe(Observation(), F.count("*")).count()
+    model = forest.train_classifier(samples, ["x"], "label", seed=1, tree_count=3)
+    assert_rows(accuracy(forest.predict_batch(model, samples), "label"), [(1.0,)])
+
+
 def test_training_needs_a_usable_sample(spark, empty_folder):
     with pytest.raises(ValueError, match="no row"):
         wine.fit_wine_model(load_input(spark, empty_folder, "wine_samples"))

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from random import Random
+from time import perf_counter
 from types import SimpleNamespace
 
 import pytest
@@ -91,6 +92,15 @@ def test_a_hot_group_is_windowed_in_balanced_tasks(spark):
         assert largest_task_share(sliced.running(n=Running.count()).result()) < 0.1
 
 
+def test_thousands_of_slices_are_planned_quickly(spark):
+    with settings(spark, {ROWS_PER_TASK_SETTING: 4}):
+        sliced = slice_groups(half_in_one_key(spark), "key", "id")
+    assert sliced.slice_count > 2**13
+    started = perf_counter()
+    sliced.running(n=Running.count()).result().explain()
+    assert perf_counter() - started < 30
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
 @pytest.mark.parametrize("null_equal", [False, True])
 def test_salting_neither_loses_nor_repeats_rows(spark, tiny_tasks, how, null_equal):
