@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.columns import Names, as_list, column, columns, drop_missing
 from tallyhouse.operators.sets import dedup_keep_first
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.sizing import spread_work
 from tallyhouse.plans.skew import lookup_join
 from tallyhouse.plans.slices import Running, slice_groups
 
@@ -64,15 +65,14 @@ def match_zero_sum_triples(
         )
 
     long_series = (
-        role("_lows", "_of_low")
+        spread_work(role("_lows", "_of_low"), [*keys, "_of_low"])
         .withColumn("_of_high", F.explode(F.sequence(F.lit(0), modulus - 1)))
         .join(role("_highs", "_of_high"), [*keys, "_modulus", "_of_high"])
         .withColumn("_of_mid", F.pmod(-F.col("_of_low") - F.col("_of_high"), modulus))
         .join(role("_mids", "_of_mid", "_twice", "_thrice"), [*keys, "_modulus", "_of_mid"])
     )
     meetings = long_series.unionByName(blocks.where(modulus == 1), allowMissingColumns=True)
-    meetings = meetings.repartition(_task_count(df), *columns(keys), "_of_low", "_of_high")
-    triples = _triples_in(meetings)
+    triples = _triples_in(spread_work(meetings, [*keys, "_of_low", "_of_high"]))
     amount_type = df.schema[value].dataType
     return triples.select(
         *columns(keys), *[F.col(name).cast(amount_type) for name in ("low", "mid", "high")]
@@ -139,11 +139,3 @@ def _triples_in(meetings: DataFrame) -> DataFrame:
         .withColumn("mid", F.explode(mids))
         .withColumn("high", third(F.col("mid")))
     )
-
-
-def _task_count(df: DataFrame) -> int:
-    """A fixed task count for work that is heavy but small, which Spark would merge by size."""
-    spark = df.sparkSession
-    return max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )

@@ -24,6 +24,17 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def spread_work(df: DataFrame, by: Names, at_least: int = 1) -> DataFrame:
+    """Shuffle into a fixed number of tasks ahead of a step that multiplies its input.
+
+    Left to itself, Spark sizes tasks by the bytes that go in and would merge such rows into few.
+    """
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task_count = max(at_least, configured, spark.sparkContext.defaultParallelism)
+    return df.repartition(task_count, *columns(by))
+
+
 def use_all_cores(scan: DataFrame, by: Names) -> DataFrame:
     """Redistribute a scan of fewer splits than cores ahead of costly per-row work.
 

@@ -9,13 +9,14 @@ result has the left columns followed by the right's other columns.
 """
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import Names, all_of, as_list, column, columns
-from tallyhouse.plans.sizing import encode_record, record_literals, rows_per_task
+from tallyhouse.plans.scalars import single_row
+from tallyhouse.plans.sizing import encode_record, record_literals, rows_per_task, spread_work
 
 MAX_HOT_KEYS = 10_000
 MAX_SLOTS = 20_000
@@ -26,6 +27,14 @@ JoinType = Literal["inner", "left", "full"]
 _SLOT = "_slot"
 
 
+class _HotKeys(NamedTuple):
+    """`table` has at most MAX_HOT_KEYS rows: a key, its `_slots` and whether to `_deal_left`."""
+
+    table: DataFrame
+    slot_count: int
+    multiplies_input: bool
+
+
 def keyed_join(
     left: DataFrame, right: DataFrame, on: Names, how: JoinType = "inner", null_equal: bool = False
 ) -> DataFrame:
@@ -45,20 +54,23 @@ def lookup_join(
     on: Names,
     how: Literal["inner", "left"] = "inner",
     null_equal: bool = False,
-    task_rows: int | None = None,
+    weight: int = 1,
 ) -> DataFrame:
     """Attach to each row its match in `lookup`, which has at most a few rows per key.
 
-    Only `rows` is sampled. Pass a low `task_rows` if the attached values are large.
+    Only `rows` is sampled. If the attached values are large, give a `weight`: the number of
+    ordinary rows that one joined row is worth.
     """
-    return _salted_join(rows, lookup, as_list(on), how, null_equal, [rows], task_rows)
+    on = as_list(on)
+    return _salted_join(rows, lookup, on, how, null_equal, _find_hot_keys([rows], on, weight))
 
 
 def balanced_join(
     left: DataFrame, right: DataFrame, on: Names, how: JoinType = "inner", null_equal: bool = False
 ) -> DataFrame:
     """Join two tables that may both repeat keys, balancing tasks by the rows they put out."""
-    return _salted_join(left, right, as_list(on), how, null_equal, [left, right])
+    on = as_list(on)
+    return _salted_join(left, right, on, how, null_equal, _find_hot_keys([left, right], on))
 
 
 def _salted_join(
@@ -67,56 +79,66 @@ def _salted_join(
     on: list[str],
     how: JoinType,
     null_equal: bool,
-    sampled: Sequence[DataFrame],
-    task_rows: int | None = None,
+    hot: _HotKeys | None,
 ) -> DataFrame:
-    hot = _hot_keys(sampled, on, task_rows or rows_per_task(left.sparkSession))
     if hot is None:
         return keyed_join(left, right, on, how, null_equal)
-    joined = keyed_join(
-        _with_slots(left, hot, on, F.col("_deal_left"), "_left_copy"),
-        _with_slots(right, hot, on, ~F.col("_deal_left"), "_right_copy"),
-        [*on, _SLOT],
-        how,
-        null_equal,
-    )
+    salted_key = [*on, _SLOT]
+    sides = [
+        _with_slots(left, hot.table, on, F.col("_deal_left"), "_left_copy"),
+        _with_slots(right, hot.table, on, ~F.col("_deal_left"), "_right_copy"),
+    ]
+    if hot.multiplies_input:
+        sides = [spread_work(side, salted_key, hot.slot_count) for side in sides]
+    joined = keyed_join(*sides, salted_key, how, null_equal)
     if how != "inner":
         joined = joined.where(~_is_spare_copy(on, null_equal))
     return joined.drop(_SLOT, "_left_copy", "_right_copy")
 
 
-def _hot_keys(sides: Sequence[DataFrame], on: list[str], task_rows: int) -> DataFrame | None:
-    """At most MAX_HOT_KEYS keys with their slot count and the side to deal out, or None."""
+def _find_hot_keys(sides: Sequence[DataFrame], on: list[str], weight: int = 1) -> _HotKeys | None:
+    spark = sides[0].sparkSession
+    task_rows = max(1, rows_per_task(spark) // weight)
     fraction = min(1.0, SAMPLES_PER_TASK / task_rows)
     keys = sides[0].select(*columns(on), F.lit(True).alias("_is_left"))
     for right in sides[1:]:
         keys = keys.union(right.select(*columns(on), F.lit(False)))
-    left_rows = F.count_if("_is_left") / fraction
-    right_rows = F.count_if(~F.col("_is_left")) / fraction
-    work = F.greatest(left_rows, right_rows, left_rows * right_rows)
+
+    def estimate(on_side: Column) -> Column:
+        """One sampled row shows that a key exists, and only further ones that it repeats."""
+        return F.greatest((F.count_if(on_side) - 1) / fraction + 1, F.lit(0))
+
+    left_rows, right_rows = estimate(F.col("_is_left")), estimate(~F.col("_is_left"))
+    rows_in, rows_out = left_rows + right_rows, left_rows * right_rows
+    slots = F.ceil(F.least(F.greatest(rows_in, rows_out) / task_rows, F.lit(MAX_SLOTS)))
     plan = (
         keys.sample(fraction=fraction, seed=0)
         .groupBy(*columns(on))
         .agg(
-            F.ceil(F.least(work / task_rows, F.lit(MAX_SLOTS))).cast("int").alias("_slots"),
+            slots.cast("int").alias("_slots"),
             (left_rows >= right_rows).alias("_deal_left"),
+            (rows_out > rows_in).alias("_multiplies"),
         )
     )
+    entry = F.struct(*columns(on), "_slots", "_deal_left")
     hottest = plan.where(F.col("_slots") > 1).orderBy(F.desc("_slots"))
-    found = hottest.select(encode_record(F.struct("*"))).take(MAX_HOT_KEYS)
+    found = hottest.select(encode_record(entry), "_slots", "_multiplies").take(MAX_HOT_KEYS)
     if not found:
         return None
-    records = record_literals([row[0] for row in found], plan.schema)
-    return keys.sparkSession.range(1, numPartitions=1).select(F.inline(records))
+    entries, slot_counts, multiplying = zip(*found, strict=True)
+    records = record_literals(entries, plan.select(entry).schema[0].dataType)
+    return _HotKeys(
+        table=single_row(spark).select(F.inline(records)),
+        slot_count=min(sum(slot_counts), MAX_SLOTS),
+        multiplies_input=weight > 1 or any(multiplying),
+    )
 
 
 def _with_slots(
     side: DataFrame, hot: DataFrame, on: list[str], dealt: Column, copy_flag: str
 ) -> DataFrame:
     """Give dealt rows one slot and copied rows every slot; other keys use slot 0."""
-    hashable = [
-        name for name, kind in side.dtypes if "map<" not in kind and "variant" not in kind
-    ]
+    hashable = [name for name, kind in side.dtypes if "map<" not in kind and "variant" not in kind]
     # The input partition separates identical rows; unlike a random salt it is stable on retry.
     salt = F.xxhash64(F.spark_partition_id(), *columns(hashable))
     slots = F.coalesce(F.col("_slots"), F.lit(1))

@@ -128,8 +128,8 @@ def test_a_hot_key_is_joined_in_balanced_tasks(spark):
         assert largest_task_share(lookup_join(half_in_one_key(spark), lookup, "key")) < 0.15
 
 
-def test_a_key_that_is_hot_only_in_its_pairs_is_balanced_too(spark):
-    with settings(spark, SHUFFLE_EVERYTHING):
+def test_a_key_that_is_hot_only_in_its_pairs_is_balanced_though_the_input_is_tiny(spark):
+    with settings(spark, {ROWS_PER_TASK_SETTING: 2_000}):
         side = half_in_one_key(spark, count=600)
         pairs = balanced_join(side, side.withColumnRenamed("id", "other"), "key")
         assert largest_task_share(pairs) < 0.15
