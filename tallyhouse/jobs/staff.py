@@ -8,6 +8,7 @@ from tallyhouse.operators.joins import exceeds_parent
 from tallyhouse.operators.ordering import second_highest
 from tallyhouse.operators.ranking import group_max_rows, register_nth_highest, top_values
 from tallyhouse.operators.statistics import exact_median
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup_join
 from tallyhouse.sources.catalog import load_input
 
@@ -17,8 +18,9 @@ PATH_SALARY_TARGET = 150_000
 
 def employee_work_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee with the city and state of their department, where there is one."""
-    located = _with_department(_employees(spark, data_dir), spark, data_dir, "left")
-    return located.select("employee_id", "employee_name", "city", "state_code")
+    people = _employees(spark, data_dir).select("employee_id", "employee_name", "department_id")
+    addresses = _departments(spark, data_dir).drop("department_name")
+    return lookup_join(people, addresses, "department_id", "left").drop("department_id")
 
 
 def second_highest_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,20 +40,23 @@ def nth_highest_salary_function(spark: SparkSession, data_dir: str) -> DataFrame
 
 def employees_above_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees who earn more than their direct manager."""
-    return _above_manager(_employees(spark, data_dir)).select("employee_id", "employee_name")
+    employees = _employees(spark, data_dir).drop("department_id")
+    return _above_manager(employees).select("employee_id", "employee_name")
 
 
 def department_top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-paid employees of each department, with all ties."""
-    best_paid = group_max_rows(_employees(spark, data_dir), "department_id", "salary")
-    return _with_department(best_paid, spark, data_dir, "inner").select(
+    employees = _employees(spark, data_dir).drop("manager_id")
+    best_paid = materialize(group_max_rows(employees, "department_id", "salary"), "best-paid")
+    names = _departments(spark, data_dir).select("department_id", "department_name")
+    return lookup_join(best_paid, names, "department_id").select(
         "employee_id", "department_id", "department_name", "employee_name", "salary"
     )
 
 
 def department_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: head count, median, two top salaries, and how many out-earn their manager."""
-    employees = _employees(spark, data_dir)
+    employees = _employees(spark, data_dir).drop("employee_name")
     two_highest = (
         top_values(employees, "department_id", "salary", 2)
         .groupBy("department_id")
@@ -64,7 +69,7 @@ def department_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     def head_count(people: DataFrame, name: str) -> DataFrame:
         return people.groupBy("department_id").agg(F.count("*").alias(name))
 
-    summary = load_input(spark, data_dir, "departments").select("department_id", "department_name")
+    summary = _departments(spark, data_dir).select("department_id", "department_name")
     for figures in (
         head_count(employees, "staff_count"),
         exact_median(employees, "salary", "department_id").toDF("department_id", "median_salary"),
@@ -96,9 +101,9 @@ def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_input(spark, data_dir, "employees")
 
 
-def _above_manager(employees: DataFrame) -> DataFrame:
-    return exceeds_parent(employees, "employee_id", "manager_id", "salary")
+def _departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_input(spark, data_dir, "departments")
 
 
-def _with_department(people: DataFrame, spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    return lookup_join(people, load_input(spark, data_dir, "departments"), "department_id", how)
+def _above_manager(employees: DataFrame) -> DataFrame:
+    return exceeds_parent(employees, "employee_id", "manager_id", "salary")

@@ -22,6 +22,7 @@ from tallyhouse.operators.sets import union_rows
 from tallyhouse.operators.statistics import describe_numeric
 from tallyhouse.plans.scalars import combine_results
 from tallyhouse.plans.scratch import scratch_path
+from tallyhouse.plans.sizing import use_all_cores
 from tallyhouse.sources.catalog import load_input, read_input, table_path
 from tallyhouse.sources.tables import write_split, write_table
 
@@ -87,7 +88,7 @@ def run_training(
     save_model(spark, model, model_path)
 
     held_out = is_held_out(SAMPLE_ID, seed).alias("held_out")
-    scored = predict_batch(model, samples.where(usable))
+    scored = predict_batch(model, use_all_cores(samples.where(usable), SAMPLE_ID))
     scored = scored.select(SAMPLE_ID, LABEL, held_out, "prediction")
     scored = write_table(scored, f"{output_path}/predictions")
     report = combine_results(
@@ -112,7 +113,7 @@ def run_reload_check(
     samples = read_input(spark, input_path, "wine_samples")
     fitted = fit_wine_model(samples, seed)
     loaded = persist_model(spark, fitted, model_path)
-    classified = predict_batch(fitted, samples, "fitted_prediction")
+    classified = predict_batch(fitted, use_all_cores(samples, SAMPLE_ID), "fitted_prediction")
     classified = predict_batch(loaded, classified, "loaded_prediction").select(
         SAMPLE_ID,
         LABEL,

@@ -38,9 +38,8 @@ def train_classifier(
     usable = df.where(is_usable(features, label)).select(*columns(used))
     # Bootstrap weights follow row order, which must not change if a lost partition is rebuilt.
     samples = use_all_cores(usable, by=used).sortWithinPartitions(*columns(used))
-    classes = StringIndexer(inputCol=label, outputCol="_class", stringOrderType="alphabetAsc").fit(
-        usable
-    )
+    indexer = StringIndexer(inputCol=label, outputCol="_class", stringOrderType="alphabetAsc")
+    classes = indexer.fit(usable)
     if not classes.labels:
         raise ValueError("there is no row with a label and finite features to train on")
 
@@ -56,6 +55,7 @@ def train_classifier(
         impurity="gini",
         bootstrap=True,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=seed,
     ).fit(assembler.transform(classes.transform(samples)))
     _drop_training_summary(df.sparkSession, forest)

@@ -26,8 +26,10 @@ _SPLIT = "_split"
 _POINT = "_point"
 _GROUP = "_group"
 
-MAX_SLICES = 20_000
-MIN_SLICE_ROWS = 20_000
+# Even a small table is cut once, so that a trial run has the same plan as the real one.
+MIN_SLICES, MAX_SLICES = 2, 20_000
+# Slices smaller than this are not worth making just to keep more cores busy.
+MIN_SLICE_ROWS = 10_000
 SAMPLES_PER_SLICE = 200
 MAX_SAMPLES = 500_000
 
@@ -114,10 +116,9 @@ class Sliced:
     def running(self, **measures: Running) -> Self:
         """Add aggregates that run over whole groups, across their pieces."""
         rows = self.rows.withColumns({name: self._local(each) for name, each in measures.items()})
-        if self.slice_count > 1:
-            for by in dict.fromkeys(measure.by for measure in measures.values()):
-                alike = {name: each for name, each in measures.items() if each.by == by}
-                rows = self._add_carried(rows, by, alike)
+        for by in dict.fromkeys(measure.by for measure in measures.values()):
+            alike = {name: each for name, each in measures.items() if each.by == by}
+            rows = self._add_carried(rows, by, alike)
         return replace(self, rows=rows, source=rows)
 
     def result(self) -> DataFrame:
@@ -186,10 +187,10 @@ def _choose_cuts(points: DataFrame) -> dict[str, int]:
     """
     spark = points.sparkSession
     row_count = points.count()
-    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_SLICE_ROWS)
-    wanted = min(max(ceil(row_count / rows_per_task(spark)), busy_cores), MAX_SLICES)
-    if wanted <= 1:
+    if row_count == 0:
         return {}
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_SLICE_ROWS)
+    wanted = min(max(ceil(row_count / rows_per_task(spark)), busy_cores, MIN_SLICES), MAX_SLICES)
     sample_size = min(wanted * SAMPLES_PER_SLICE, MAX_SAMPLES)
     sample = (
         points.sample(fraction=min(1.0, sample_size / row_count), seed=0)

@@ -2,8 +2,8 @@
 
 A late quote may fall anywhere in its series, so running figures alone cannot absorb it. But a
 quote can matter again only if it is lower than all before it or higher than all after it. Those
-*turning points* are kept in a table, usually a small part of the history, and each batch
-recomputes just the series it touches from them. No series has to fit in one task's state.
+*turning points* are kept in a table, and each batch recomputes just the series it touches from
+them. No series has to fit in one task's state.
 """
 
 from pyspark.sql import DataFrame

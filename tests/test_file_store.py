@@ -1,7 +1,6 @@
 """The file store's jobs, against a dictionary that handles one request at a time."""
 
 from collections import defaultdict
-from hashlib import sha256
 from itertools import pairwise
 
 from pyspark.sql import functions as F
@@ -12,29 +11,19 @@ from tallyhouse.jobs import streams, uploads
 from tallyhouse.sources.catalog import load_input, table_path
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.versions import newest_version
-from tests.definitions import accepted, clean_name, final_store, in_request_order, upload_status
+from tests.definitions import (
+    accepted,
+    catalogue,
+    clean_name,
+    digest,
+    final_store,
+    in_request_order,
+    rejections,
+    upload_status,
+)
 from tests.support import assert_rows, frame, read_records
 
 
-def digest(upload: dict) -> str:
-    return sha256(upload["file_bytes"]).hexdigest()
-
-
-def catalogue(records: list[dict]) -> list[tuple]:
-    return [
-        (name, each["request_id"], each["received_at"], len(each["file_bytes"]), digest(each))
-        for name, each in final_store(records).items()
-    ]
-
-
-def rejections(records: list[dict]) -> list[tuple]:
-    return [
-        (each["request_id"], each["received_at"], each["file_name"], upload_status(each))
-        for each in in_request_order(records, "upload")
-        if upload_status(each) != "accepted"
-    ]
-
-
 def download_reply(request: dict, store: dict) -> tuple:
     name = clean_name(request["file_name"])
     if name not in store:

@@ -1,12 +1,18 @@
-"""Every query that SQL can state gives the same rows as DuckDB."""
+"""Every query that SQL can state gives the same rows as DuckDB, by a plan that scales."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from tallyhouse.cli import available_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
+
+# Cross joins, row-at-a-time Python, and a sort of everything in one task.
+UNSCALABLE_STEPS = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
+)
 
 
 def _queries_with_sql() -> list:
@@ -20,7 +26,9 @@ def _queries_with_sql() -> list:
 
 @pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
 def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    answer = query(spark, data_dir)
+    assert not UNSCALABLE_STEPS.findall(physical_plan(answer))
+    assert_matches_sql(answer, sql, data_dir)
 
 
 @pytest.mark.parametrize(("query", "sql"), _queries_with_sql())

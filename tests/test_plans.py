@@ -1,5 +1,6 @@
 """Sliced windows, salted joins and scratch space: right results, and no overloaded task."""
 
+import re
 from datetime import datetime, timedelta
 from random import Random
 from time import perf_counter
@@ -8,12 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.series import series_max_gain
+from tallyhouse.operators.products import leave_one_out_product
+from tallyhouse.operators.ranking import top_values
 from tallyhouse.plans.scalars import combine_results
 from tallyhouse.plans.scratch import materialize, shared_folder
 from tallyhouse.plans.sizing import ROWS_PER_TASK_SETTING
 from tallyhouse.plans.skew import balanced_join, lookup_join
 from tallyhouse.plans.slices import Running, slice_groups
-from tests.support import assert_rows, frame, rows_of, settings
+from tests.support import assert_rows, frame, physical_plan, rows_of, settings
 
 SHUFFLE_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -135,6 +139,19 @@ def test_a_key_that_is_hot_only_in_its_pairs_is_balanced_though_the_input_is_tin
         assert largest_task_share(pairs) < 0.15
 
 
+def test_sliced_operators_read_only_the_columns_they_need(spark, odd_folder, tiny_tasks):
+    plan = physical_plan(series_max_gain(spark, odd_folder))
+    assert "ReadSchema: struct<log_id:bigint,series_id:bigint,price:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(series_id)]" in plan
+    assert plan.count("FileScan") == 1
+
+
+def test_rank_filters_apply_before_the_shuffle(spark):
+    table = half_in_one_key(spark)
+    for ranked in (top_values(table, "key", "id", 3), leave_one_out_product(table, "key", "id")):
+        assert re.search(r"WindowGroupLimit.*Partial", physical_plan(ranked))
+
+
 def test_an_empty_result_contributes_nulls(spark):
     combined = combine_results(spark.range(5).agg(F.count("*").alias("n")), spark.range(0))
     assert combined.columns == ["n", "id"]

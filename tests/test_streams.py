@@ -13,8 +13,8 @@ from tallyhouse.ml.forest import save_model, train_classifier
 from tallyhouse.sources.catalog import load_input, table_path
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.gains import absorb_quotes
+from tests.definitions import catalogue, rejections
 from tests.support import assert_matches_sql, assert_rows, frame, read_records, rows_of, write_rows
-from tests.test_file_store import catalogue, rejections
 
 
 def deliver_with_restarts(folder: str, table: str, work: Path, run: Callable, between=lambda: None):
