@@ -94,6 +94,7 @@ COMMANDS = {
     "stream-series-gains": streams.run_series_gains,
     "stream-upload-outcomes": streams.run_upload_outcomes,
     "stream-files": streams.run_file_ingest,
+    "stream-folder": streams.run_folder_ingest,
     "stream-scores": streams.run_scoring,
 }
 

@@ -52,8 +52,8 @@ def match_zero_sum_triples(
 
     The result can be quadratic in a series' distinct amounts, so a long series is divided: its
     amounts go into blocks by their remainder. The remainders of `low` and `high` fix that of
-    `mid`, so only matching blocks meet, each meeting in a task of its own. Candidates are tested
-    inside the blocks' arrays, and only real triples become rows.
+    `mid`, so only matching blocks meet, and those meetings are spread over all tasks. Candidates
+    are tested inside the blocks' arrays, and only real triples become rows.
     """
     keys = as_list(keys)
     blocks = materialize(_amount_blocks(df, keys, value, block_size), "amount-blocks")
@@ -89,7 +89,8 @@ def _amount_blocks(df: DataFrame, keys: list[str], value: str, block_size: int)
         "amount-counts",
     )
     # A modulus with no factor 2, 3 or 5 also spreads amounts that come in tens or dozens.
-    modulus = F.ceil(F.col("_size") / block_size / 30) * 30 + 1
+    needed = F.col("_size") / block_size
+    modulus = F.when(needed <= 7, 7).otherwise(F.ceil(needed / 30) * 30 + 1)
     moduli = (
         counts.groupBy(*columns(keys))
         .agg(F.count("*").alias("_size"))

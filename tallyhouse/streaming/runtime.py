@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.columns import Names
 from tallyhouse.sources.catalog import SCHEMAS
@@ -24,11 +24,17 @@ STATE_DEFAULTS = {
 }
 
 
+def file_source(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file; by default Spark skips those that are a week late."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "100000d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def read_landing(
     spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that land at `path`, with the declared schema of table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_source(spark, SCHEMAS[name], files_per_batch)
     landing = StoragePath(spark, path)
     if landing.is_file():
         # The file source refuses a plain file, but takes a pattern that matches only that file.

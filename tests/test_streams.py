@@ -1,6 +1,8 @@
 """Streams end with the batch answer, whatever the arrival order, batch size and restarts."""
 
+import os
 from collections.abc import Callable
+from datetime import UTC, datetime
 from pathlib import Path
 from random import Random
 
@@ -14,7 +16,15 @@ from tallyhouse.sources.catalog import load_input, table_path
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.gains import absorb_quotes
 from tests.definitions import catalogue, rejections
-from tests.support import assert_matches_sql, assert_rows, frame, read_records, rows_of, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    read_records,
+    rows_of,
+    settings,
+    write_rows,
+)
 
 
 def deliver_with_restarts(folder: str, table: str, work: Path, run: Callable, between=lambda: None):
@@ -63,6 +73,39 @@ def test_late_uploads_never_replace_newer_files(spark, odd_folder, tmp_path):
     assert_rows(read_table(spark, rejects), rejections(records))
 
 
+def test_dropped_files_enter_the_store_by_their_modification_time(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("landing", "store", "rejects", "progress")]
+
+    def drop(name: str, content: bytes, day: int) -> None:
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (0, datetime(2025, 3, day, tzinfo=UTC).timestamp()))
+
+    drop("a/my résumé.txt", b"current", day=20)
+    drop("a/huge.pdf", bytes(16_000_001), day=20)
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        streams.run_folder_ingest(spark, *paths)
+        drop("b/my_resume.txt", b"stale", day=1)
+        drop("b/tool.exe", b"x", day=1)
+        stored = streams.run_folder_ingest(spark, *paths)
+    expected = [("my_resume.txt", datetime(2025, 3, 20), len(b"current"))]
+    assert_rows(stored.select("stored_name", "received_at", "size_bytes"), expected)
+    rejected = read_table(spark, paths[2]).select("file_name", "reason")
+    assert_rows(rejected, [("huge.pdf", "too_large"), ("tool.exe", "bad_type")])
+
+
+def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("landing", "totals", "progress")]
+    for line_no in (0, 1):
+        line = (line_no, 1, None, 2, "Tea", None, "$3")
+        landed = write_rows(tmp_path / "landing" / f"{line_no}.parquet", "order_lines", [line])
+        if line_no:
+            os.utime(landed, (0, datetime(2001, 1, 1).timestamp()))
+        totals = streams.run_item_totals(spark, *paths)
+    assert_rows(totals, [("Tea", 2, 4, 12)])
+
+
 def test_scoring_keeps_its_model_across_a_restart(spark, odd_folder, tmp_path):
     model, output = str(tmp_path / "model"), str(tmp_path / "replies")
     samples = load_input(spark, odd_folder, "wine_samples")
