@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import line_amounts, parse_currency
 from tallyhouse.functions.values import sum_or_zero
 from tallyhouse.operators.aggregates import group_rows, group_sum, token_counts, with_share
-from tallyhouse.operators.ordering import number_few_rows, tail_rows, top_k_groups
+from tallyhouse.operators.ordering import head_rows, number_few_rows, tail_rows, top_k_groups
 from tallyhouse.operators.products import leave_one_out_product
 from tallyhouse.operators.projection import select_columns
 from tallyhouse.operators.ranking import top_ranked_rows, with_place, with_row_index
@@ -44,8 +44,16 @@ def sorted_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_lines_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten and the last five order lines."""
+    """The first ten and the last five order lines.
+
+    Their numbers are found first, so the other columns are read only where those lines lie.
+    """
     lines = _lines(spark, data_dir)
+    numbers = lines.select("line_no")
+    ends = head_rows(numbers, "line_no", PREVIEW_HEAD).union(
+        tail_rows(numbers, "line_no", PREVIEW_TAIL)
+    )
+    lines = lines.where(F.col("line_no").isin([row.line_no for row in ends.collect()]))
     head = number_few_rows(lines, "line_no", PREVIEW_HEAD)
     tail = number_few_rows(tail_rows(lines, "line_no", PREVIEW_TAIL), "line_no", PREVIEW_TAIL)
     sides = [
