@@ -26,12 +26,15 @@ class StoragePath:
         return self._at(self._path.suffix(f"/{name}"))
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a regular file here."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
     def create_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
     def create_temporary_folder(self) -> None:

@@ -46,6 +46,9 @@ def write_split(
     staging = parent.child(f"_staging-{uuid.uuid4().hex}")
     staging.create_temporary_folder()
     df.withColumn("_table", destination).write.parquet(staging.uri, "append", partitionBy="_table")
+    written = {name.removeprefix("_table=") for name in staging.names_descending("_table=*")}
+    if unknown := written - tables.keys():
+        raise ValueError(f"rows were sent to {sorted(unknown)}, not one of {list(tables)}")
 
     def publish(name: str) -> DataFrame:
         def adopt_rows(path: str) -> None:

@@ -139,6 +139,12 @@ def test_a_split_write_also_commits_tables_that_get_no_row(spark, tmp_path):
     assert_rows(read_table(spark, f"{tmp_path}/none"), [])
 
 
+def test_a_split_write_never_drops_rows_without_a_table(spark, tmp_path):
+    rows = frame(spark, [(1, "known"), (2, None)], KEYED)
+    with pytest.raises(ValueError, match="rows were sent to"):
+        write_split(rows, str(tmp_path), F.col("value"), {"known": "key"})
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
