@@ -1,8 +1,9 @@
 """Reading landing folders as streams, and starting queries that survive restarts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -43,6 +44,21 @@ def read_landing(
     return reader.parquet(landing.uri)
 
 
+def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, where rows with the same key are copies; the state keeps one key per row.
+
+    A stream's `dropDuplicates` combines nothing before its shuffle, so copies are first thinned
+    out within each batch of each task. A flood of one row then doesn't land on a single task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates([key])
+
+
 def process_batches(
     stream: DataFrame,
     process: Callable[[DataFrame], None],

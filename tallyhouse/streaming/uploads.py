@@ -11,6 +11,7 @@ from tallyhouse.files.validation import ALLOWED_EXTENSIONS, MAX_UPLOAD_BYTES, va
 from tallyhouse.functions.values import sum_or_zero
 from tallyhouse.streaming.runtime import (
     FILES_PER_BATCH,
+    drop_redeliveries,
     file_source,
     maintain_table,
     process_batches,
@@ -83,7 +84,7 @@ def track_upload_outcomes(
     )
     keys = ["hour_start", "status"]
     hourly = (
-        outcomes.dropDuplicates(["request_id"])
+        drop_redeliveries(outcomes, "request_id")
         .groupBy(*keys)
         .agg(F.count("*").alias("upload_count"), sum_or_zero("size").alias("byte_count"))
     )
