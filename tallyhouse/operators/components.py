@@ -1,80 +1,46 @@
-"""Connected components of an undirected graph."""
+"""Connected components of an undirected graph.
 
-from collections.abc import Iterator
+Links are rewired by alternating large-star and small-star steps until each component is a star
+around its smallest node (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+The number of links never grows, and no task ever holds all the neighbours of a node.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import column
-from tallyhouse.operators.hierarchy import find_roots
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.plans.sizing import encode_record, rows_per_task
 from tallyhouse.plans.skew import lookup_join
 
-# A link handled in Python costs about as much as this many ordinary rows.
-_ROWS_PER_LINK = 10
-
 
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
-    """Each `node` that is linked to another, with its `component`: the smallest node it reaches.
-
-    In each pass every node hooks onto its smallest neighbour, and the trees that this makes are
-    contracted to their roots. A component at least halves every two passes. Once the links that
-    remain are counted to be few, one small task finishes them.
-    """
-    few_links = rows_per_task(edges.sparkSession) // _ROWS_PER_LINK
-    links = edges.select(column(first).alias("a"), column(second).alias("b"))
-    contractions = []
+    """Each `node` that is linked to another, with its `component`: the smallest node it reaches."""
+    ends = column(first), column(second)
+    links = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
     while True:
-        ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
-        link_count = links.count()
-        if link_count <= few_links:
-            break
-        roots = materialize(_hook_to_roots(links), "roots")
-        contractions.append(roots)
-        links = _relabel(_relabel(links, "a", roots), "b", roots)
-
-    labels = _finish(links) if link_count else links.toDF("node", "component").limit(0)
-    for roots in reversed(contractions):
-        labels = _relabel(roots, "component", labels)
-    return labels
-
-
-def _hook_to_roots(links: DataFrame) -> DataFrame:
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a")
-    hooks = ends.groupBy("node").agg(F.nullif(F.min("a"), F.col("node")).alias("hook"))
-    return find_roots(materialize(hooks, "hooks"), "node", "hook").toDF("node", "component")
-
-
-def _relabel(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components, where `labels` has them."""
-    joined = lookup_join(df, labels.toDF(name, "_label"), name, "left")
-    return joined.withColumn(name, F.coalesce("_label", name)).drop("_label")
+        links = materialize(links.where(F.col("low") != F.col("high")).distinct(), "links")
+        nodes = materialize(_neighbourhoods(links), "nodes")
+        if nodes.where(~F.col("in_star")).isEmpty():
+            return nodes.select("node", F.col("smallest").alias("component"))
+        links = _small_star(materialize(_large_star(links, nodes), "links"))
 
 
-def _finish(links: DataFrame) -> DataFrame:
-    """The components of a few links, by union-find over the nodes' text forms."""
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Per `node`: the `smallest` of it and its neighbours, and whether it is a centre or a tip."""
+    ends = links.select(F.explode(F.array("low", "high")).alias("node"), "low")
+    in_star = (F.min("low") == F.col("node")) | (F.count("*") == 1)
+    return ends.groupBy("node").agg(F.min("low").alias("smallest"), in_star.alias("in_star"))
 
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        pairs, leader = table["ends"].to_pylist(), {}
 
-        def find(node: str) -> str:
-            while (above := leader.setdefault(node, node)) != node:
-                leader[node] = leader[above]
-                node = above
-            return node
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours over to the smallest node that it knows."""
+    handed = lookup_join(links, nodes.select(F.col("node").alias("low"), "smallest"), "low")
+    return handed.select(F.col("smallest").alias("low"), "high")
 
-        for a, b in pairs:
-            leader[find(a)] = find(b)
-        groups = pa.array([find(a) for a, _ in pairs])
-        yield from table.drop_columns("ends").append_column("group", groups).to_batches()
 
-    ends = F.array(*[encode_record(F.struct(F.col(end).alias("node"))) for end in ("a", "b")])
-    schema = links.withColumn("group", F.lit("")).schema
-    grouped = links.withColumn("ends", ends).coalesce(1).mapInArrow(unite, schema)
-    labelled = grouped.withColumn("component", F.min("a").over(Window.partitionBy("group")))
-    labels = labelled.select(F.explode(F.array("a", "b")).alias("node"), "component").distinct()
-    return materialize(labels, "components")
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node keeps only its smallest neighbour, and hands the other smaller ones over to it."""
+    kept = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    other_end = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+    handed = lookup_join(links, kept, "high")
+    return handed.select(F.col("smallest").alias("low"), other_end.alias("high"))

@@ -156,13 +156,14 @@ class Sliced:
         return rows.join(carries, same_piece, "left").withColumns(combined).drop(*carries.columns)
 
 
-def slice_groups(df: DataFrame, keys: Names, order_by: Names) -> Sliced:
+def slice_groups(df: DataFrame, keys: Names, order_by: Names, weight: int = 1) -> Sliced:
     """Cut a table into balanced slices along its groups and their order.
 
     Rows are ordered ascending with nulls last, and null keys form a group like any other.
     Rows that tie on all columns of `keys` and `order_by` stay together, so aggregate ties first.
     The input is counted and sampled right away and read again later: `materialize` it if it is
-    costly to compute or not deterministic.
+    costly to compute or not deterministic. For large rows give a `weight`: the number of
+    ordinary rows that one of them is worth.
     """
     keys, order_by = as_list(keys), as_list(order_by)
     if any("collate" in df.schema[key].dataType.simpleString() for key in keys):
@@ -173,14 +174,14 @@ def slice_groups(df: DataFrame, keys: Names, order_by: Names) -> Sliced:
     group = F.xxhash64(F.lit(0), *columns(keys))
     pointed = df.withColumns({_POINT: point.cast(point_type), _GROUP: group})
 
-    cuts = _choose_cuts(pointed.select(_POINT, _GROUP))
+    cuts = _choose_cuts(pointed.select(_POINT, _GROUP), weight)
     labelled = _label_slices(pointed, cuts).drop(_POINT, _GROUP)
     slice_count = len(cuts) + 1
     rows = labelled.repartitionById(slice_count, SLICE)
     return Sliced(rows, labelled, keys, order_by, slice_count)
 
 
-def _choose_cuts(points: DataFrame) -> dict[str, int]:
+def _choose_cuts(points: DataFrame, weight: int) -> dict[str, int]:
     """Evenly spaced points of a sorted sample, encoded, each with the hash of its group.
 
     The sample is bounded by MAX_SAMPLES, however large the table is.
@@ -189,8 +190,9 @@ def _choose_cuts(points: DataFrame) -> dict[str, int]:
     row_count = points.count()
     if row_count == 0:
         return {}
-    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_SLICE_ROWS)
-    wanted = min(max(ceil(row_count / rows_per_task(spark)), busy_cores, MIN_SLICES), MAX_SLICES)
+    load = row_count * weight
+    busy_cores = min(spark.sparkContext.defaultParallelism, load // MIN_SLICE_ROWS)
+    wanted = min(max(ceil(load / rows_per_task(spark)), busy_cores, MIN_SLICES), MAX_SLICES)
     sample_size = min(wanted * SAMPLES_PER_SLICE, MAX_SAMPLES)
     sample = (
         points.sample(fraction=min(1.0, sample_size / row_count), seed=0)

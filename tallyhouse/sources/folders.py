@@ -35,7 +35,7 @@ def write_files(files: DataFrame, folder: str, name: str, content: str) -> int:
     """
     target = StoragePath(files.sparkSession, folder)
     target.create_folder()
-    filesystem, base = _arrow_location(target)
+    filesystem, base = arrow_location(target)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +58,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     are bookkeeping and left out. A folder can only be read front to back, so one task streams
     the bare names; the per-file lookups, which take the time, are spread over the cluster.
     """
-    filesystem, base = _arrow_location(StoragePath(spark, path))
+    filesystem, base = arrow_location(StoragePath(spark, path))
 
     def entry_names() -> Iterator[str]:
         if isinstance(filesystem, arrow_fs.LocalFileSystem):
@@ -89,7 +89,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _arrow_location(location: StoragePath) -> tuple[arrow_fs.FileSystem, str]:
+def arrow_location(location: StoragePath) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and the path by which tasks reach a location."""
     if location.uri.startswith("file:"):
         return arrow_fs.LocalFileSystem(), location.uri.removeprefix("file:")
     return arrow_fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location.uri))
