@@ -59,7 +59,7 @@ class _Detector(NamedTuple):
 
     kind: str
     gate: str
-    pattern: regex.Pattern
+    pattern: "regex.Pattern"
     is_valid: Callable[[str], bool] = bool
 
 

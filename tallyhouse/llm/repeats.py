@@ -168,13 +168,15 @@ def _divide(segments: DataFrame, window: int, places_together: int) -> DataFrame
     length = part_lead - F.greatest(last_lead, nearest) + window
     in_every_window = F.substring("segment", lead - nearest + 1, window - (farthest - nearest))
     parts = F.sequence(last_lead - last_lead % places_together, lead, F.lit(places_together))
-    return segments.withColumn("nearest", F.explode(parts)).select(
+    divided = segments.withColumn("nearest", F.explode(parts)).select(
         "document",
-        F.xxhash64("bucket", nearest, in_every_window).alias("bucket"),
-        part_lead.alias("lead"),
-        F.substring("segment", skipped + 1, length).alias("segment"),
-        F.transform("starts", lambda start: start + skipped).alias("starts"),
+        F.xxhash64("bucket", nearest, in_every_window),
+        part_lead,
+        F.substring("segment", skipped + 1, length),
+        F.transform("starts", lambda start: start + skipped),
     )
+    # Named only now, since inside the lambda a new `lead` would hide the old one.
+    return divided.toDF("document", "bucket", "lead", "segment", "starts")
 
 
 def _segment_spans(segments: DataFrame, window: int) -> DataFrame:
