@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import column
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize, release
 from tallyhouse.plans.skew import lookup_join
 
 
@@ -17,12 +17,15 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     """Each `node` that is linked to another, with its `component`: the smallest node it reaches."""
     ends = column(first), column(second)
     links = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    links = materialize(links.where(F.col("low") != F.col("high")).distinct(), "links")
     while True:
-        links = materialize(links.where(F.col("low") != F.col("high")).distinct(), "links")
         nodes = materialize(_neighbourhoods(links), "nodes")
-        if nodes.where(~F.col("in_star")).isEmpty():
+        if nodes.where(~F.col("in_star")).count() == 0:
+            release(links)
             return nodes.select("node", F.col("smallest").alias("component"))
-        links = _small_star(materialize(_large_star(links, nodes), "links"))
+        spent, halfway = links, materialize(_large_star(links, nodes), "links")
+        links = materialize(_small_star(halfway).distinct(), "links")
+        release(spent, nodes, halfway)
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:

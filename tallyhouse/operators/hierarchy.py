@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.columns import column, value_of
 from tallyhouse.operators.sets import union_rows
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.plans.sizing import rows_per_task
-from tallyhouse.plans.skew import keyed_join, lookup_join
+from tallyhouse.plans.skew import counted_lookup, lookup_join
 
-# Once the remaining rows are too few to overload a task, a pass takes several jumps at once.
-_JUMPS_WHEN_FEW = 7
+_JUMPS_PER_PASS = 7
 
 # A path leads from `node` up to `top` over `depth` links, and its values add up to `total`.
 # `next` is the id that `top` names as its parent; it is null once `top` is known to be a root.
@@ -32,7 +30,7 @@ def resolve_roots(df: DataFrame, node: str, parent: str, value: str) -> DataFram
     """
     paths = _single_row_paths(df, node, parent, value)
     inner = _inner_paths(paths)
-    resolved = _jump(paths, inner, lookup_join)
+    resolved = _last_jump(paths, inner)
     rooted = F.col("next").isNull()
     has_children = inner.select("node", F.lit(True).alias("has_children"))
     return resolved.join(has_children, "node", "left").select(
@@ -47,7 +45,7 @@ def resolve_roots(df: DataFrame, node: str, parent: str, value: str) -> DataFram
 def find_roots(df: DataFrame, node: str, parent: str) -> DataFrame:
     """For each row just its `root_id`, which is null in or below a loop."""
     paths = _single_row_paths(df, node, parent)
-    resolved = _jump(paths, _inner_paths(paths), lookup_join)
+    resolved = _last_jump(paths, _inner_paths(paths))
     root = F.when(F.col("next").isNull(), F.col("top"))
     return resolved.select(F.col("node").alias(node), root.alias("root_id"))
 
@@ -93,29 +91,31 @@ def _inner_paths(paths: DataFrame) -> DataFrame:
 
 def _follow(paths: DataFrame) -> DataFrame:
     """Extend every path to its root. Paths that still have a `next` afterwards are in a loop."""
-    task_rows = rows_per_task(paths.sparkSession)
     under_way = F.col("next").isNotNull()
     finished, covered, deepest = [], 1, 0
     paths = paths.withColumn("is_new", F.lit(True))
     while True:
         paths = materialize(paths, "paths")
-        row_count, unfinished_count, depth = paths.agg(
-            F.count("*"), F.count_if(under_way), F.max(F.when(~under_way, F.col("depth")))
+        pointers = paths.groupBy("next").agg(
+            F.count("*").alias("count"), F.max("depth").alias("depth")
+        )
+        most_pointers, depth = pointers.agg(
+            F.max(F.when(under_way, F.col("count"))), F.max(F.when(~under_way, F.col("depth")))
         ).first()
         finished.append(paths.where(F.col("is_new") & ~under_way).select(_PATH))
         unfinished = paths.where(under_way).select(_PATH)
         deepest = max(deepest, depth or 0)
         # Each unfinished path spans `covered` rows. If it had a root, some row on the way would
         # lie at depth `covered - 2` and be finished by now.
-        if unfinished_count == 0 or deepest < covered - 2:
+        if most_pointers is None or deepest < covered - 2:
             return union_rows(unfinished, *finished)
 
-        few = row_count <= task_rows
-        jumps, join = (_JUMPS_WHEN_FEW, keyed_join) if few else (1, lookup_join)
-        extended = unfinished
-        for _ in range(jumps):
-            extended = _jump(extended, paths, join)
-        covered *= jumps + 1
+        # Every jump puts the same paths in front of longer ones, so one salting serves them all.
+        attach = counted_lookup(unfinished, "next", pointers.where(under_way), most_pointers)
+        extended, ended = unfinished, paths.where(~under_way).select(_PATH)
+        for _ in range(_JUMPS_PER_PASS):
+            extended = _jump(extended.union(ended), attach)
+        covered *= _JUMPS_PER_PASS + 1
         awaited = unfinished.select(F.col("next").alias("node")).distinct()
         still_needed = paths.where(~under_way).join(awaited, "node", "left_semi")
         paths = union_rows(
@@ -124,10 +124,14 @@ def _follow(paths: DataFrame) -> DataFrame:
         )
 
 
-def _jump(paths: DataFrame, known: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _last_jump(paths: DataFrame, known: DataFrame) -> DataFrame:
+    return _jump(known, lambda above: lookup_join(paths, above, "next", "left"))
+
+
+def _jump(known: DataFrame, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append to each path the known path that starts at its `next`; without one it ends here."""
     above = known.selectExpr("node AS next", "struct(top, next, depth, total) AS above")
-    return join(paths, above, "next", "left").selectExpr(
+    return attach(above).selectExpr(
         "node",
         "coalesce(above.top, top) AS top",
         "above.next AS next",

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 _RUN_FOLDER_LOCK = Lock()
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITTEN_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +48,20 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a table once and read it back from shared storage.
 
     The result has no lineage, survives the loss of any executor, and gives the optimiser its
-    true size, column pruning and filter pushdown.
+    true size, column pruning and filter pushdown. The shuffle files behind it are freed at once.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with _freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN_PATHS[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for table in tables:
+        StoragePath(table.sparkSession, _WRITTEN_PATHS.pop(table)).remove_own_folder()
 
 
 @contextmanager
@@ -60,3 +72,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Unless the session has its own policy; by default the files wait for a garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)

@@ -24,6 +24,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark already knows the table to be small enough to broadcast it in a join."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def spread_work(df: DataFrame, by: Names, at_least: int = 1) -> DataFrame:
     """Shuffle into a fixed number of tasks ahead of a step that multiplies its input.
 

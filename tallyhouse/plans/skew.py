@@ -8,18 +8,16 @@ In all joins here both sides name their keys alike and their other columns diffe
 result has the left columns followed by the right's other columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import Names, all_of, as_list, column, columns
-from tallyhouse.plans.scalars import single_row
-from tallyhouse.plans.sizing import encode_record, record_literals, rows_per_task, spread_work
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.sizing import fits_broadcast, rows_per_task, spread_work
 
-MAX_HOT_KEYS = 10_000
-MAX_SLOTS = 20_000
 SAMPLES_PER_TASK = 10_000
 
 JoinType = Literal["inner", "left", "full"]
@@ -28,7 +26,7 @@ _SLOT = "_slot"
 
 
 class _HotKeys(NamedTuple):
-    """`table` has at most MAX_HOT_KEYS rows: a key, its `_slots` and whether to `_deal_left`."""
+    """The stored `table` has each hot key, its `_slots` and whether to `_deal_left`."""
 
     table: DataFrame
     slot_count: int
@@ -58,11 +56,28 @@ def lookup_join(
 ) -> DataFrame:
     """Attach to each row its match in `lookup`, which has at most a few rows per key.
 
-    Only `rows` is sampled. If the attached values are large, give a `weight`: the number of
-    ordinary rows that one joined row is worth.
+    Only `rows` is sampled, and not even that if Spark is going to broadcast `lookup`. If the
+    attached values are large, give a `weight`: the number of ordinary rows that one joined row
+    is worth.
     """
     on = as_list(on)
-    return _salted_join(rows, lookup, on, how, null_equal, _find_hot_keys([rows], on, weight))
+    hot = None if weight == 1 and fits_broadcast(lookup) else _find_hot_keys([rows], on, weight)
+    return _salted_join(rows, lookup, on, how, null_equal, hot)
+
+
+def counted_lookup(
+    rows: DataFrame, on: Names, key_counts: DataFrame, largest: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A left `lookup_join` of `rows` with any number of tables, salted without a sample.
+
+    `key_counts` has each key's `count` in `rows`, and `largest` is the greatest of them.
+    """
+    task_rows, hot = rows_per_task(rows.sparkSession), None
+    if largest > task_rows:
+        slots = F.ceil(F.col("count") / task_rows).cast("int").alias("_slots")
+        flags = F.lit(True).alias("_deal_left"), F.lit(False).alias("_multiplies")
+        hot = _store_hot_keys(key_counts.select(*columns(on), slots, *flags))
+    return lambda lookup: _salted_join(rows, lookup, as_list(on), "left", False, hot)
 
 
 def balanced_join(
@@ -110,28 +125,24 @@ def _find_hot_keys(sides: Sequence[DataFrame], on: list[str], weight: int = 1) -
 
     left_rows, right_rows = estimate(F.col("_is_left")), estimate(~F.col("_is_left"))
     rows_in, rows_out = left_rows + right_rows, left_rows * right_rows
-    slots = F.ceil(F.least(F.greatest(rows_in, rows_out) / task_rows, F.lit(MAX_SLOTS)))
-    plan = (
+    slots = F.ceil(F.greatest(rows_in, rows_out) / task_rows)
+    return _store_hot_keys(
         keys.sample(fraction=fraction, seed=0)
         .groupBy(*columns(on))
         .agg(
             slots.cast("int").alias("_slots"),
             (left_rows >= right_rows).alias("_deal_left"),
-            (rows_out > rows_in).alias("_multiplies"),
+            ((rows_out > rows_in) | F.lit(weight > 1)).alias("_multiplies"),
         )
     )
-    entry = F.struct(*columns(on), "_slots", "_deal_left")
-    hottest = plan.where(F.col("_slots") > 1).orderBy(F.desc("_slots"))
-    found = hottest.select(encode_record(entry), "_slots", "_multiplies").take(MAX_HOT_KEYS)
-    if not found:
+
+
+def _store_hot_keys(plan: DataFrame) -> _HotKeys | None:
+    hot = materialize(plan.where(F.col("_slots") > 1), "hot-keys")
+    if hot.isEmpty():
         return None
-    entries, slot_counts, multiplying = zip(*found, strict=True)
-    records = record_literals(entries, plan.select(entry).schema[0].dataType)
-    return _HotKeys(
-        table=single_row(spark).select(F.inline(records)),
-        slot_count=min(sum(slot_counts), MAX_SLOTS),
-        multiplies_input=weight > 1 or any(multiplying),
-    )
+    slot_count, multiplies_input = hot.agg(F.sum("_slots"), F.bool_or("_multiplies")).first()
+    return _HotKeys(hot.drop("_multiplies"), slot_count, multiplies_input)
 
 
 def _with_slots(
@@ -145,7 +156,7 @@ def _with_slots(
     own_slot = F.array(F.pmod(F.col("_salt"), slots).cast("int"))
     every_slot = F.sequence(F.lit(0), slots - 1)
     return (
-        keyed_join(side, F.broadcast(hot), on, "left", null_equal=True)
+        keyed_join(side, hot, on, "left", null_equal=True)
         .withColumns({"_salt": salt, copy_flag: F.coalesce(~dealt, F.lit(False))})
         .withColumn(_SLOT, F.explode(F.when(F.col(copy_flag), every_slot).otherwise(own_slot)))
         .drop("_salt", "_slots", "_deal_left")

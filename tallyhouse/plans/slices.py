@@ -27,11 +27,12 @@ _POINT = "_point"
 _GROUP = "_group"
 
 # Even a small table is cut once, so that a trial run has the same plan as the real one.
-MIN_SLICES, MAX_SLICES = 2, 20_000
+MIN_SLICES = 2
 # Slices smaller than this are not worth making just to keep more cores busy.
 MIN_SLICE_ROWS = 10_000
-SAMPLES_PER_SLICE = 200
-MAX_SAMPLES = 500_000
+SAMPLES_PER_SLICE = 2_000
+SAMPLES_PER_SORT = 1_000_000
+MAX_BROADCAST_CARRIES = 40_000
 
 Frame = Literal["before", "through", "after", "whole"]
 
@@ -85,7 +86,8 @@ class Sliced:
     """A table cut into slices; see `slice_groups`.
 
     `rows` is partitioned by slice. `source` holds the same rows, ahead of that shuffle where
-    possible, so that piece summaries are aggregated on the map side.
+    possible. Pieces are summarised from the shuffled rows, unless the rows are `wide`: then a
+    scan of the few columns needed costs less.
     """
 
     rows: DataFrame
@@ -93,6 +95,7 @@ class Sliced:
     keys: list[str]
     order_by: list[str]
     slice_count: int
+    wide: bool
 
     def within_piece(self, frame: Frame, by: Sequence[str] = ()) -> WindowSpec:
         """A window over the rows of one piece."""
@@ -115,10 +118,15 @@ class Sliced:
 
     def running(self, **measures: Running) -> Self:
         """Add aggregates that run over whole groups, across their pieces."""
-        rows = self.rows.withColumns({name: self._local(each) for name, each in measures.items()})
+        rows, summarised = self.rows, self.source if self.wide else self.rows
+        if not all(self._has_few_carries(measure.by) for measure in measures.values()):
+            # Those carries are computed by a job of their own, which must not repeat the work.
+            summarised = materialize(self.source, "sliced")
+            rows = _by_slice(summarised, self.slice_count)
+        rows = rows.withColumns({name: self._local(each) for name, each in measures.items()})
         for by in dict.fromkeys(measure.by for measure in measures.values()):
             alike = {name: each for name, each in measures.items() if each.by == by}
-            rows = self._add_carried(rows, by, alike)
+            rows = self._add_carried(rows, summarised, by, alike)
         return replace(self, rows=rows, source=rows)
 
     def result(self) -> DataFrame:
@@ -129,12 +137,20 @@ class Sliced:
         local = measure.aggregate(measure.value).over(self.within_piece(measure.frame, measure.by))
         return F.coalesce(local, F.lit(0)) if measure.how == "sum" else local
 
+    def _has_few_carries(self, by: Sequence[str]) -> bool:
+        """A slice splits at most two groups; with `by` there is no such bound."""
+        return not by and 2 * self.slice_count <= MAX_BROADCAST_CARRIES
+
     def _add_carried(
-        self, rows: DataFrame, by: Sequence[str], measures: Mapping[str, Running]
+        self,
+        rows: DataFrame,
+        summarised: DataFrame,
+        by: Sequence[str],
+        measures: Mapping[str, Running],
     ) -> DataFrame:
         piece = [SLICE, *self.keys, *by]
         summaries = _summarize(
-            self.source.where(_SPLIT),
+            summarised.where(_SPLIT),
             [*self.keys, *by],
             {name: measure.summary(self.order_by) for name, measure in measures.items()},
         )
@@ -145,9 +161,9 @@ class Sliced:
             carried.append(value.alias(f"_carried_{name}"))
         carries = summaries.select(*[column(n).alias(f"_piece_{n}") for n in piece], *carried)
 
-        # A slice splits at most two groups, which bounds the carries at 2 * MAX_SLICES rows.
-        # With `by` there is no bound, so Spark chooses the join from their written size.
-        carries = materialize(carries, "carries") if by else F.broadcast(carries)
+        # Unless the carries are known to be few, Spark chooses the join from their written size.
+        few = self._has_few_carries(by)
+        carries = F.broadcast(carries) if few else materialize(carries, "carries")
         same_piece = all_of(column(n).eqNullSafe(column(f"_piece_{n}")) for n in piece)
         combined = {
             name: measure.combine(column(name), column(f"_carried_{name}"))
@@ -161,7 +177,7 @@ def slice_groups(df: DataFrame, keys: Names, order_by: Names, weight: int = 1) -
 
     Rows are ordered ascending with nulls last, and null keys form a group like any other.
     Rows that tie on all columns of `keys` and `order_by` stay together, so aggregate ties first.
-    The input is counted and sampled right away and read again later: `materialize` it if it is
+    The input is sampled right away and read once more later: `materialize` it if it is
     costly to compute or not deterministic. For large rows give a `weight`: the number of
     ordinary rows that one of them is worth.
     """
@@ -177,31 +193,44 @@ def slice_groups(df: DataFrame, keys: Names, order_by: Names, weight: int = 1) -
     cuts = _choose_cuts(pointed.select(_POINT, _GROUP), weight)
     labelled = _label_slices(pointed, cuts).drop(_POINT, _GROUP)
     slice_count = len(cuts) + 1
-    rows = labelled.repartitionById(slice_count, SLICE)
-    return Sliced(rows, labelled, keys, order_by, slice_count)
+    rows = _by_slice(labelled, slice_count)
+    return Sliced(rows, labelled, keys, order_by, slice_count, wide=weight > 1)
+
+
+def _by_slice(labelled: DataFrame, slice_count: int) -> DataFrame:
+    """One shuffle that all its readers share.
+
+    Filters and pruning stop at the generator, so the plans below it stay equal and run once.
+    """
+    row = F.struct(*columns(labelled.drop(SLICE).columns))
+    return labelled.repartitionById(slice_count, SLICE).select(F.inline(F.array(row)), SLICE)
 
 
 def _choose_cuts(points: DataFrame, weight: int) -> dict[str, int]:
     """Evenly spaced points of a sorted sample, encoded, each with the hash of its group.
 
-    The sample is bounded by MAX_SAMPLES, however large the table is.
+    The sample also tells the table's size. It is sorted by the cluster, and only the cuts,
+    one per slice, are collected.
     """
     spark = points.sparkSession
-    row_count = points.count()
-    if row_count == 0:
+    fraction = min(1.0, SAMPLES_PER_SLICE * weight / rows_per_task(spark))
+    sample = materialize(points.sample(fraction=fraction, seed=0), "cut-sample")
+    size = sample.count()
+    if size == 0:
         return {}
-    load = row_count * weight
+    load = size / fraction * weight
     busy_cores = min(spark.sparkContext.defaultParallelism, load // MIN_SLICE_ROWS)
-    wanted = min(max(ceil(load / rows_per_task(spark)), busy_cores, MIN_SLICES), MAX_SLICES)
-    sample_size = min(wanted * SAMPLES_PER_SLICE, MAX_SAMPLES)
-    sample = (
-        points.sample(fraction=min(1.0, sample_size / row_count), seed=0)
-        .limit(2 * sample_size)
+    step = ceil(size / max(ceil(load / rows_per_task(spark)), busy_cores, MIN_SLICES))
+    # The low 33 bits of this number count the rows of one partition.
+    number = F.col("_number")
+    return dict(
+        sample.repartitionByRange(ceil(size / SAMPLES_PER_SORT), _POINT)
         .sortWithinPartitions(_POINT)
+        .withColumn("_number", F.monotonically_increasing_id())
+        .where((number > 0) & (number % 2**33 % step == 0))
         .select(encode_record(F.col(_POINT)), _GROUP)
         .collect()
     )
-    return dict(sample[len(sample) * number // wanted] for number in range(1, wanted))
 
 
 def _label_slices(pointed: DataFrame, cuts: Mapping[str, int]) -> DataFrame:

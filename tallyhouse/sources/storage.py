@@ -44,6 +44,10 @@ class StoragePath:
         self.create_folder()
         self._fs.deleteOnExit(self._path)
 
+    def remove_own_folder(self) -> None:
+        """Remove a folder that the caller has made itself in this run."""
+        self._fs.delete(self._path, True)
+
     def move_to(self, target: Self) -> None:
         """Give this file or folder a new path on the same file system."""
         self._fs.mkdirs(target._path.getParent())

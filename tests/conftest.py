@@ -31,7 +31,11 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def tiny_tasks(spark):
     """Make small inputs behave like huge ones: groups get split and keys count as hot."""
-    with settings(spark, {ROWS_PER_TASK_SETTING: 25}):
+    only_measured_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    }
+    with settings(spark, {ROWS_PER_TASK_SETTING: 25, **only_measured_broadcasts}):
         yield
 
 
