@@ -33,8 +33,9 @@ BUCKET_BITS = 20
 _NO_SUBWORD = 0
 # Averages are taken per this many n-grams, which keeps the trained vectors near unit length.
 _AVERAGE_SCALE = 1000
-# The G statistic that chance exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
+# An n-gram needs this G statistic. One text supplies only a few of its occurrences.
+_MIN_EVIDENCE = 20
+_OCCURRENCES_PER_TEXT = 3
 _TRAINING_STEPS = 80
 
 
@@ -123,9 +124,9 @@ def _telling_buckets(examples: Examples, limit: int) -> np.ndarray:
         folded = fold(examples.texts[part])
         rows = owners(np.diff(folded.offsets))
         for buckets in _subwords(folded):
-            holders, found, _ = count_per_row(rows, buckets, BUCKET_BITS)
+            holders, found, counts = count_per_row(rows, buckets, BUCKET_BITS)
             cells = examples.classes[part][holders] << BUCKET_BITS | found
-            np.add.at(present.reshape(-1), cells, 1)
+            np.add.at(present.reshape(-1), cells, np.minimum(counts, _OCCURRENCES_PER_TEXT))
     present[:, _NO_SUBWORD] = 0
     seen = np.flatnonzero(present.any(axis=0))
     observed = present[:, seen] + 1e-9
