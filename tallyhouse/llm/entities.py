@@ -78,12 +78,6 @@ def _symbols(written: str) -> str:
     return "".join(filter(str.isalnum, written))
 
 
-def _is_card(written: str) -> bool:
-    """A mistyped number still gives its owner away, so the usual shape needs no checksum."""
-    digits = _symbols(written)
-    return len(digits) == 16 or luhn_sum(digits) == 0
-
-
 def _is_ipv6(written: str) -> bool:
     try:
         return ipaddress.IPv6Address(written) >= ipaddress.IPv6Address("2000::")
@@ -121,7 +115,7 @@ _DETECTORS = (
             r"(?<![\w+]|[0-9][.,])[2-6][0-9]{3}"
             r"(?:[0-9]{9,15}|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[ -][0-9]{6}[ -][0-9]{4,5})\b"
         ),
-        _is_card,
+        lambda written: luhn_sum(_symbols(written)) == 0,
     ),
     _Detector(
         "ssn",
