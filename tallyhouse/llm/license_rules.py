@@ -230,7 +230,7 @@ _NAMES = _tier(
     ("gpl", "gnu", f"gnu (?:{_GPL}|public {_LICENSE}|gpl)"),
     ("gfdl", "gfdl documentation", f"(?:gnu )?free documentation {_LICENSE}|gfdl"),
     ("mit", "mit", f"(?:licen[cs]ed|released|distributed) under (?:the |an )?mit(?: {_LICENSE})?"),
-    ("mit", "mit", f"(?:spdx )?{_LICENSE} (?:identifier )?mit|mit licen(?:ce|[cs]ed)"),
+    ("mit", "mit", "spdx license identifier mit|mit licen(?:ce|[cs]ed)"),
     ("mit", "expat", f"expat {_LICENSE}"),
     ("mit", "licencia lizenz", "licencia mit|mit lizenz"),
     ("apache", "apache", "apache (?:software licen[cs]e|licence|lizenz)|licen(?:ce|cia) apache"),
