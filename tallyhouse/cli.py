@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import (
+    exports,
     maps,
     names,
     order_files,
@@ -45,7 +46,13 @@ _SUBJECTS = (
 )
 
 _QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
-_OPTION_TYPES = {int: {"type": int}, float: {"type": float}, Collection[str]: {"nargs": "+"}}
+_OPTION_TYPES = {
+    int: {"type": int},
+    float: {"type": float},
+    bool: {"action": argparse.BooleanOptionalAction},
+    Collection[str]: {"nargs": "+"},
+    Collection[int]: {"nargs": "+", "type": int},
+}
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -70,23 +77,27 @@ COMMANDS = {
     "query": run_query,
     "show-table": read_table,
     "compact-table": compact_table,
+    "load-text": exports.run_text_load,
     "load-orders": order_files.run_load,
     "order-overview": order_files.run_overview_report,
     "order-prices": order_files.run_price_report,
     "order-charts": order_files.run_chart_data,
     "price-list": orders.run_price_list,
     "occupation-report": users.run_occupation_report,
+    "merge-accounts": users.run_account_merge,
     "clean-students": students.run_cleanup,
     "merge-tests": rosters.run_test_merge,
     "upsert-roster": rosters.run_upsert,
     "name-report": names.run_report,
     "validate-uploads": uploads.run_validation,
     "ingest-files": uploads.run_ingest,
+    "compare-policies": uploads.run_policy_impact,
     "fetch-files": uploads.run_downloads,
     "export-folder": uploads.run_folder_export,
     "split-samples": wine.run_split,
     "train": wine.run_training,
     "train-selected": wine.run_selected_feature_training,
+    "choose-depth": wine.run_depth_selection,
     "check-reload": wine.run_reload_check,
     "score": predictions.run_scoring,
     "stream-item-totals": streams.run_item_totals,

@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, NumericType
 
 Names = str | Sequence[str]
 ColumnOrName = Column | str
@@ -39,6 +39,24 @@ def require_columns(df: DataFrame, names: Names) -> None:
         raise ValueError(f"no such columns: {missing}; the table has {df.columns}")
 
 
+def free_name(wanted: str, taken: Names) -> str:
+    """A name for a new column: `wanted`, with underscores appended while it is taken.
+
+    Spark ignores case, so a column `Count` takes the name `count` too.
+    """
+    while wanted.lower() in map(str.lower, as_list(taken)):
+        wanted += "_"
+    return wanted
+
+
+def require_exact(df: DataFrame, name: str, decimals: bool) -> None:
+    """Raise `TypeError` unless the column holds integers or, if they are allowed, decimals."""
+    kind = df.schema[name].dataType
+    if not (isinstance(kind, IntegralType) or (decimals and isinstance(kind, DecimalType))):
+        expected = "integers or decimals" if decimals else "integers"
+        raise TypeError(f"{name} must hold {expected}, not {kind.simpleString()}")
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     """Names of the numeric columns, in table order."""
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]

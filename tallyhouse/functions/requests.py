@@ -38,9 +38,13 @@ def _data_member(body: Column) -> Column:
     sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
     parsed = F.from_json(sealed, "array<struct<data: variant, seal: bigint>>", _STRICT_JSON)
 
+    # An object with repeated keys is no variant, and would leave an earlier `data` in its place.
+    last_as_text = F.from_json(body, "data string", _STRICT_JSON)["data"]
+    holds_object = (F.locate("{", F.ltrim(body), 2) > 0) & last_as_text.contains("{")
+
     def unseal(items: Column) -> Column:
         intact = (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
-        return F.when(intact, F.get(items, 0)["data"])
+        return F.when(intact & ~holds_object, F.get(items, 0)["data"])
 
     return _bind(parsed, unseal)
 

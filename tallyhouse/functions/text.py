@@ -10,9 +10,13 @@ LIST_PUNCTUATION = " '[]"
 
 
 def capitalize(text: ColumnOrName) -> Column:
-    """The first character in upper case and all others in lower case; nothing is trimmed."""
+    """The first character in title case and all others in lower case; nothing is trimmed.
+
+    The text is lowered as a whole, since a Greek sigma depends on the letter before it.
+    """
     text = column(text)
-    return F.concat(F.upper(F.left(text, F.lit(1))), F.lower(F.substr(text, F.lit(2))))
+    first = F.left(text, F.lit(1))
+    return F.concat(F.initcap(first), F.substr(F.lower(text), F.length(F.lower(first)) + 1))
 
 
 def split_tokens(text: ColumnOrName) -> Column:

@@ -1,12 +1,18 @@
-"""The text formats in which four of the input tables are exchanged."""
+"""The text formats in which four of the input tables are exchanged, and loading any text."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.columns import columns
+from tallyhouse.operators.sets import union_rows
 from tallyhouse.plans.scratch import scratch_path
 from tallyhouse.plans.sizing import use_all_cores
 from tallyhouse.sources.catalog import SCHEMAS, load_input
-from tallyhouse.sources.delimited import read_delimited, unnamed, write_delimited
+from tallyhouse.sources.delimited import read_delimited, read_leniently, unnamed, write_delimited
+from tallyhouse.sources.tables import write_split
 
 SEPARATORS = {"order_lines": "\t", "site_users": "|", "students": ",", "baby_names": ","}
 
@@ -22,11 +28,42 @@ def export_input(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
-def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_export(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
+) -> DataFrame:
     """Read the text form of the table `name` with its declared schema."""
+    schema = export_schema(name)
+    return read_delimited(spark, path, SEPARATORS[name], schema, multiline, null_markers)
+
+
+def export_schema(name: str) -> StructType:
+    """The columns of the text form of the table `name`."""
     renamed = _RENAMED.get(name, {})
-    fields = [
-        StructField(renamed.get(field.name, field.name), field.dataType)
-        for field in StructType.fromDDL(SCHEMAS[name])
-    ]
-    return read_delimited(spark, path, SEPARATORS[name], StructType(fields))
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return StructType([StructField(renamed.get(f.name, f.name), f.dataType) for f in declared])
+
+
+def run_text_load(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    schema: str,
+    sep: str = ",",
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
+) -> DataFrame:
+    """Load a folder of headed text into the typed table `lines`; return all with their `status`.
+
+    Lines that don't fit the schema are `mistyped`, and go to `quarantine` with their raw text.
+    """
+    lines = read_leniently(spark, input_path, sep, schema, multiline, null_markers)
+    fields, fits = lines.drop("bad_value", "raw_line").columns, F.col("raw_line").isNull()
+    destination = F.when(fits, "lines").otherwise("quarantine")
+    tables = {"lines": fields, "quarantine": lines.columns}
+    loaded = union_rows(*write_split(lines, output_path, destination, tables))
+    status = F.when(fits, "ok").otherwise("mistyped")
+    return loaded.select(*columns(fields), status.alias("status"), "bad_value")

@@ -1,5 +1,7 @@
 """Jobs on births per baby name, year, gender and state."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,20 @@ _COHORT = ["state_code", "gender", "birth_year"]
 _QUARTILES = {"q1_total": 0.25, "median_total": 0.5, "q3_total": 0.75}
 
 
-def run_report(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_report(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
+) -> DataFrame:
     """From the comma-separated name file, write the tables `name_totals` and `report`.
 
     The report is one row: the peak year, the gender with more rows, and exact statistics of the
     births per name.
     """
-    records = drop_columns(read_export(spark, input_path, "baby_names"), [unnamed(0), "record_id"])
+    records = read_export(spark, input_path, "baby_names", multiline, null_markers)
+    records = drop_columns(records, [unnamed(0), "record_id"])
     records = materialize(records.drop("state_code"), "births")
     totals = write_table(_name_totals(records), f"{output_path}/name_totals")
     total = F.col("total_births")
@@ -44,17 +53,18 @@ def run_report(spark: SparkSession, input_path: str, output_path: str) -> DataFr
         totals.agg(F.avg(total).alias("mean_total")),
         sample_stddev(totals, "total_births").toDF("stddev_total"),
         totals.agg(F.min(total).alias("min_total")),
-        exact_quantiles(totals, "total_births", _QUARTILES),
+        exact_quantiles(totals, "total_births", _QUARTILES, attained={"exact_median": 0.5}),
         totals.agg(F.max(total).alias("max_total")),
     )
     statistics = materialize(statistics, "name-statistics")
     matches = totals.select(
         (total == statistics.select("min_total").scalar()).alias("at_min"),
-        (total == statistics.select("median_total").scalar()).alias("at_median"),
+        (total == statistics.select("exact_median").scalar()).alias("at_median"),
     ).agg(
         F.count_if("at_min").alias("names_at_min"), F.count_if("at_median").alias("names_at_median")
     )
-    return write_table(combine_results(statistics, matches), f"{output_path}/report")
+    report = combine_results(statistics.drop("exact_median"), matches)
+    return write_table(report, f"{output_path}/report")
 
 
 def baby_name_report(spark: SparkSession, data_dir: str) -> DataFrame:

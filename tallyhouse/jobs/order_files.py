@@ -1,10 +1,12 @@
 """Jobs on the tab-separated order file: a typed load, two reports and chart data."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL_TYPE, line_amounts, parse_currency
-from tallyhouse.jobs.exports import export_input, read_export
+from tallyhouse.jobs.exports import SEPARATORS, export_input, export_schema, read_export
 from tallyhouse.operators.aggregates import (
     column_totals,
     conditional_totals,
@@ -19,45 +21,70 @@ from tallyhouse.operators.ordering import argmax_row, top_group, top_k_groups
 from tallyhouse.operators.sets import union_rows
 from tallyhouse.plans.scalars import combine_results
 from tallyhouse.plans.scratch import materialize, scratch_path
+from tallyhouse.sources.delimited import read_leniently
 from tallyhouse.sources.tables import write_split, write_table
 
 CHART_BARS = 5
 
 
-def run_load(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_load(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
+) -> DataFrame:
     """Load the order file into the typed table `lines`, and return every line with its `status`.
 
-    Lines whose price is malformed go to the table `quarantine` instead, with the raw text.
+    Lines with a malformed price or a mistyped field go to the table `quarantine` instead, with
+    the raw text.
     """
+    text_format = SEPARATORS["order_lines"], export_schema("order_lines")
+    lines = _with_price(read_leniently(spark, input_path, *text_format, multiline, null_markers))
     status = (
-        F.when(F.col("item_price").isNull(), "missing_price")
+        F.when(F.col("raw_line").isNotNull(), "mistyped")
+        .when(F.col("item_price").isNull(), "missing_price")
         .when(F.col("price").isNull(), "bad_price")
         .otherwise("ok")
     )
     amounts = line_amounts("price", "quantity")
-    lines = _read_priced(spark, input_path).withColumns(
+    lines = lines.withColumns(
         {"revenue": amounts["revenue"], "unit_price": amounts["unit_price"], "status": status}
     )
-    destination = F.when(F.col("status") == "bad_price", "quarantine").otherwise("lines")
-    tables = {"lines": lines.drop("item_price").columns, "quarantine": lines.columns}
+    is_faulty = F.col("status").isin("mistyped", "bad_price")
+    destination = F.when(is_faulty, "quarantine").otherwise("lines")
+    raw = ["item_price", "bad_value", "raw_line"]
+    tables = {"lines": lines.drop(*raw).columns, "quarantine": lines.columns}
     typed, quarantined = write_split(lines, output_path, destination, tables)
-    return union_rows(typed, quarantined.drop("item_price"))
+    return union_rows(typed, quarantined.drop(*raw))
 
 
-def run_overview_report(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_overview_report(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
+) -> DataFrame:
     """Write one row on the order file: its size, best sellers, revenue and mean order value."""
     needed = ["order_id", "quantity", "item_name", "choice_description", "price"]
-    lines = materialize(_read_priced(spark, input_path).select(needed), "order-lines")
+    lines = _read_priced(spark, input_path, multiline, null_markers)
+    lines = materialize(lines.select(needed), "order-lines")
     totals = column_totals(lines, "quantity")
-    top_ingredient = argmax_row(token_counts(lines, "choice_description"), "count", "token")
+    products = lines.groupBy("item_name", "choice_description").agg(
+        F.count("*").alias("line_count"), F.sum("quantity").alias("quantity")
+    )
+    products = materialize(products, "products")
+    ingredients = token_counts(products, "choice_description", weight="line_count")
+    top_ingredient = argmax_row(ingredients, "count", "token")
     report = combine_results(
         table_shape(lines).select("row_count").toDF("line_count"),
         totals.select("quantity_sum").toDF("total_quantity"),
         sum_product(lines, "price", "quantity").select(
             F.col("total").cast(TOTAL_TYPE).alias("revenue")
         ),
-        top_group(lines, "item_name", "quantity").toDF("top_item", "top_item_quantity"),
-        top_group(lines, "choice_description", "quantity").drop("total").toDF("top_choice"),
+        top_group(products, "item_name", "quantity").toDF("top_item", "top_item_quantity"),
+        top_group(products, "choice_description", "quantity").drop("total").toDF("top_choice"),
         top_ingredient.select("token").toDF("top_ingredient"),
         lines.agg(F.max("order_id").alias("max_order_id")),
         mean_group_total(
@@ -65,7 +92,7 @@ def run_overview_report(spark: SparkSession, input_path: str, output_path: str)
             "order_id",
             "revenue",
         ).toDF("order_count", "mean_order_revenue"),
-        distinct_count(lines, "item_name", include_null=True).toDF("distinct_items"),
+        distinct_count(products, "item_name", include_null=True).toDF("distinct_items"),
     )
     return write_table(report, output_path)
 
@@ -76,6 +103,8 @@ def run_price_report(
     output_path: str,
     pot_item: str = "Garden Millet Pot",
     fizz_item: str = "Bottled Fizz",
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
 ) -> DataFrame:
     """Write one row of price answers on the order file.
 
@@ -84,8 +113,8 @@ def run_price_report(
     order more than one `fizz_item`.
     """
     product = ["item_name", "choice_description"]
-    lines = _read_priced(spark, input_path).select("line_no", "quantity", *product, "price")
-    lines = materialize(lines, "order-lines")
+    lines = _read_priced(spark, input_path, multiline, null_markers)
+    lines = materialize(lines.select("line_no", "quantity", *product, "price"), "order-lines")
     unit_price = line_amounts("price", "quantity")["unit_price"]
     products = lines.groupBy(product).agg(F.min_by(unit_price, "line_no").alias("unit_price"))
 
@@ -106,14 +135,20 @@ def run_price_report(
     return write_table(report, output_path)
 
 
-def run_chart_data(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_chart_data(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
+) -> DataFrame:
     """Write one table per chart, and return them stacked under a `chart` column.
 
     `top_quantity` has the most-bought items, `top_mean_price` the dearest ones, and
     `order_scatter` each order's summed quantity and price.
     """
-    lines = _read_priced(spark, input_path).select("order_id", "item_name", "quantity", "price")
-    lines = materialize(lines, "order-lines")
+    lines = _read_priced(spark, input_path, multiline, null_markers)
+    lines = materialize(lines.select("order_id", "item_name", "quantity", "price"), "order-lines")
     item = F.col("item_name").alias("label")
     most_bought = top_k_groups(lines, "item_name", "quantity", CHART_BARS)
     dearest = top_k_groups(lines, "item_name", "price", CHART_BARS, agg="mean")
@@ -157,6 +192,11 @@ def order_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_chart_data(spark, text, scratch_path(spark, "order-charts"))
 
 
-def _read_priced(spark: SparkSession, path: str) -> DataFrame:
-    lines = read_export(spark, path, "order_lines")
+def _read_priced(
+    spark: SparkSession, path: str, multiline: bool, null_markers: Collection[str]
+) -> DataFrame:
+    return _with_price(read_export(spark, path, "order_lines", multiline, null_markers))
+
+
+def _with_price(lines: DataFrame) -> DataFrame:
     return lines.withColumn("price", parse_currency("item_price", strict=False))

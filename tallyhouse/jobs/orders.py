@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import line_amounts, parse_currency
 from tallyhouse.functions.values import sum_or_zero
 from tallyhouse.operators.aggregates import group_rows, group_sum, token_counts, with_share
+from tallyhouse.operators.baskets import co_occurrences
 from tallyhouse.operators.ordering import head_rows, number_few_rows, tail_rows, top_k_groups
 from tallyhouse.operators.products import leave_one_out_product
 from tallyhouse.operators.projection import select_columns
@@ -102,6 +103,12 @@ def top_ingredients_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def items_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The menu items that share orders, and how much more often than chance would have it."""
+    pairs = co_occurrences(_lines(spark, data_dir), "order_id", "item_name")
+    return pairs.toDF("item_a", "item_b", "pair_orders", "orders_a", "orders_b", "lift")
+
+
 def order_leave_one_out_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each line, the exact product of the quantities on the other lines of its order."""
     lines = _lines(spark, data_dir).select("line_no", "order_id", "quantity")

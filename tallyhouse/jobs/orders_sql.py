@@ -55,3 +55,15 @@ SELECT *, mentions / sum(mentions) OVER (PARTITION BY item_name) AS share,
            AS ingredient_rank
 FROM counted QUALIFY ingredient_rank <= 3
 """
+
+ITEMS_ORDERED_TOGETHER = """
+WITH held AS (
+    SELECT order_id, item_name, count(*) OVER (PARTITION BY item_name) AS orders
+    FROM (SELECT DISTINCT order_id, item_name FROM order_lines)
+    WHERE order_id IS NOT NULL AND item_name IS NOT NULL
+)
+SELECT a.item_name AS item_a, b.item_name AS item_b, count(*) AS pair_orders,
+       a.orders AS orders_a, b.orders AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM held) / (a.orders * b.orders) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.item_name < b.item_name
+GROUP BY a.item_name, b.item_name, a.orders, b.orders"""

@@ -57,24 +57,24 @@ def department_top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: head count, median, two top salaries, and how many out-earn their manager."""
     employees = _employees(spark, data_dir).drop("employee_name")
+    salaries = employees.groupBy("department_id", "salary").agg(F.count("*").alias("earners"))
+    salaries = materialize(salaries, "salaries")
+    median = exact_median(salaries, "salary", "department_id", weight="earners")
+    above_manager = _above_manager(employees).groupBy("department_id").count()
     two_highest = (
-        top_values(employees, "department_id", "salary", 2)
+        top_values(salaries, "department_id", "salary", 2)
         .groupBy("department_id")
         .agg(
             F.max("salary").alias("top_salary"),
             F.max(F.when(F.col("rank") == 2, F.col("salary"))).alias("second_salary"),
         )
     )
-
-    def head_count(people: DataFrame, name: str) -> DataFrame:
-        return people.groupBy("department_id").agg(F.count("*").alias(name))
-
     summary = _departments(spark, data_dir).select("department_id", "department_name")
     for figures in (
-        head_count(employees, "staff_count"),
-        exact_median(employees, "salary", "department_id").toDF("department_id", "median_salary"),
+        salaries.groupBy("department_id").agg(F.sum("earners").alias("staff_count")),
+        median.toDF("department_id", "median_salary"),
         two_highest,
-        head_count(_above_manager(employees), "above_manager_count"),
+        above_manager.toDF("department_id", "above_manager_count"),
     ):
         summary = summary.join(figures, "department_id", "left")
     return summary.fillna(0, ["staff_count", "above_manager_count"])

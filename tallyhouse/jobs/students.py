@@ -1,5 +1,7 @@
 """Jobs on the table of students and their exam seats."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,19 @@ LONG_COMMUTE_KM = 10
 
 
 def run_cleanup(
-    spark: SparkSession, input_path: str, output_path: str, factor: int = 10
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    factor: int = 10,
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
 ) -> DataFrame:
     """From the comma-separated student file, write a cleaned table.
 
     It keeps the seat and the columns from `school` through `guardian`, capitalises the parents'
     jobs, flags adults by their true age, and then multiplies the integer columns by `factor`.
     """
-    students = nan_to_null(read_export(spark, input_path, "students"))
+    students = nan_to_null(read_export(spark, input_path, "students", multiline, null_markers))
     kept = slice_columns(students, "school", "guardian", keep="seat_id")
     flagged = kept.withColumns(
         {
@@ -50,7 +57,7 @@ def student_table_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_commute_day_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students who don't board and are known to travel more than ten kilometres."""
     travels_far = ~F.col("boarder") & (F.col("commute_km") > LONG_COMMUTE_KM)
-    students = filter_rows(load_input(spark, data_dir, "students"), travels_far)
+    students = filter_rows(load_input(spark, data_dir, "students"), travels_far, "commute_km")
     return students.select("seat_id", "student", "school", "commute_km")
 
 

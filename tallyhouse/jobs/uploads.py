@@ -29,6 +29,10 @@ from tallyhouse.sources.tables import read_table, write_table
 
 SECOND_BATCH_START = datetime(2025, 3, 8)
 
+# The stricter upload policy under discussion: its file types and largest request in bytes.
+PROPOSED_EXTENSIONS = ("txt", "json", "csv", "pdf")
+PROPOSED_MAX_BYTES = 1_000
+
 
 def on_route(requests: DataFrame, route: str) -> DataFrame:
     """The requests of one kind: `upload`, `download`, `list` or `predict`."""
@@ -52,14 +56,52 @@ def run_validation(
 
 
 def run_ingest(
-    spark: SparkSession, input_path: str, store_path: str, rejects_path: str
+    spark: SparkSession,
+    input_path: str,
+    store_path: str,
+    rejects_path: str,
+    allowed: Collection[str] = ALLOWED_EXTENSIONS,
+    max_bytes: int = MAX_UPLOAD_BYTES,
 ) -> DataFrame:
     """Merge a batch of uploads into the store, and return the store's catalogue."""
     uploads = on_route(read_input(spark, input_path, "web_requests"), "upload")
-    ingest_files(uploads, store_path, rejects_path)
+    ingest_files(uploads, store_path, rejects_path, allowed, max_bytes)
     return describe_files(read_table(spark, store_path))
 
 
+def run_policy_impact(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    new_allowed: Collection[str],
+    new_max_bytes: int,
+    old_allowed: Collection[str] = ALLOWED_EXTENSIONS,
+    old_max_bytes: int = MAX_UPLOAD_BYTES,
+) -> DataFrame:
+    """Show which stored files a change of the upload policy would add, remove or replace.
+
+    Writes the stores `old` and `new` that the two policies give, and their `comparison`.
+    """
+    uploads = on_route(read_input(spark, input_path, "web_requests"), "upload")
+
+    def winners(name: str, allowed: Collection[str], max_bytes: int) -> DataFrame:
+        latest = latest_files(validate_files(uploads, allowed, max_bytes))
+        store = write_table(latest, f"{output_path}/{name}")
+        return store.select("stored_name", F.col("request_id").alias(f"{name}_request_id"))
+
+    old, new = F.col("old_request_id"), F.col("new_request_id")
+    effect = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(old == new, "same")
+        .otherwise("replaced")
+    )
+    compared = winners("old", old_allowed, old_max_bytes).join(
+        winners("new", new_allowed, new_max_bytes), "stored_name", "full"
+    )
+    return write_table(compared.withColumn("effect", effect), f"{output_path}/comparison")
+
+
 def run_downloads(
     spark: SparkSession, input_path: str, store_path: str, output_path: str
 ) -> DataFrame:
@@ -109,6 +151,12 @@ def file_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("stored_name", "request_id", "sha256", outcome.alias("outcome"))
 
 
+def upload_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the proposed upload policy would do to each stored file."""
+    paths = _log_path(data_dir), scratch_path(spark, "policies")
+    return run_policy_impact(spark, *paths, PROPOSED_EXTENSIONS, PROPOSED_MAX_BYTES)
+
+
 def file_download_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each download request gets from the finished store."""
     store = scratch_path(spark, "store")

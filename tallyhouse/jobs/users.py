@@ -1,5 +1,7 @@
 """Jobs on customer accounts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tallyhouse.operators.joins import anti_join, left_join
 from tallyhouse.operators.ranking import with_place
 from tallyhouse.plans.scratch import materialize, scratch_path
 from tallyhouse.plans.skew import lookup_join
-from tallyhouse.sources.catalog import load_input
+from tallyhouse.sources.catalog import load_input, read_input, table_path
 from tallyhouse.sources.literal import from_columns
 from tallyhouse.sources.tables import write_table
 
@@ -26,14 +28,23 @@ from tallyhouse.sources.tables import write_table
 IS_MALE = {"M": 1, "F": 0}
 OLDEST_MINOR = 17
 
+# What customers enter who don't want to give their address.
+PLACEHOLDER_EMAILS = ("nobody@unknown.example",)
+
 
-def run_occupation_report(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_occupation_report(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
+) -> DataFrame:
     """From the pipe-separated user file, write ages and the male ratio per occupation.
 
     The table `report` places occupations by that ratio; `by_gender` splits them by gender.
     """
-    users = read_export(spark, input_path, "site_users").select("occupation", "gender", "age")
-    users = materialize(users, "users")
+    users = read_export(spark, input_path, "site_users", multiline, null_markers)
+    users = materialize(users.select("occupation", "gender", "age"), "users")
     write_table(_by_gender(users), f"{output_path}/by_gender")
     occupations = group_rows(users, "occupation").agg(
         F.count("*").alias("user_count"),
@@ -46,6 +57,49 @@ def run_occupation_report(spark: SparkSession, input_path: str, output_path: str
     return write_table(report, f"{output_path}/report")
 
 
+def run_account_merge(
+    spark: SparkSession,
+    users_path: str,
+    lines_path: str,
+    output_path: str,
+    placeholders: Collection[str] = PLACEHOLDER_EMAILS,
+) -> DataFrame:
+    """Merge the accounts that share an email address into the one with the smallest id.
+
+    Missing, empty and placeholder addresses link nobody. Writes the kept `accounts`, the `mapping`
+    of every id to its kept id, and all `order_lines` under their new customer. Returns the
+    mapping with each account's number of lines before and after.
+    """
+    users = read_input(spark, users_path, "site_users")
+    lines = read_input(spark, lines_path, "order_lines")
+    reachable = users.where(~F.col("email").isin("", *placeholders))
+    groups = reachable.groupBy("email").agg(F.min("user_id").alias("kept"), F.count("*").alias("n"))
+    shared = materialize(groups.where(F.col("n") > 1), "shared-emails")
+    mapping = lookup_join(users.select("user_id", "email"), shared, "email", "left").select(
+        "user_id",
+        F.coalesce("kept", "user_id").alias("kept_user_id"),
+        F.coalesce("n", F.lit(1)).alias("account_count"),
+    )
+    mapping = write_table(mapping, f"{output_path}/mapping")
+
+    closed = mapping.where(F.col("user_id") != F.col("kept_user_id")).drop("account_count")
+    write_table(users.join(closed, "user_id", "left_anti"), f"{output_path}/accounts")
+    moved = lookup_join(lines, closed.toDF("customer_id", "kept"), "customer_id", "left")
+    moved = moved.withColumn("customer_id", F.coalesce("kept", "customer_id")).drop("kept")
+    moved = write_table(moved, f"{output_path}/order_lines")
+
+    for name, table in {"lines_before": lines, "lines_after": moved}.items():
+        counts = table.groupBy("customer_id").count().toDF("user_id", name)
+        mapping = mapping.join(counts, "user_id", "left").fillna(0, name)
+    return mapping
+
+
+def duplicate_account_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's kept id after merging by email, and its order lines before and after."""
+    inputs = table_path(data_dir, "site_users"), table_path(data_dir, "order_lines")
+    return run_account_merge(spark, *inputs, scratch_path(spark, "account-merge"))
+
+
 def occupation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages and the male ratio per occupation, placed by that ratio."""
     text = export_input(spark, data_dir, "site_users")
@@ -122,7 +176,7 @@ def user_function_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's capitalised name and adult flag, computed by plain Python routines."""
 
     def capitalized(name: str | None) -> str | None:
-        return name and name[0].upper() + name[1:].lower()
+        return name and name.capitalize()
 
     def is_adult(age: int | None) -> bool:
         return age is not None and age > OLDEST_MINOR

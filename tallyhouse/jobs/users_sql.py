@@ -55,3 +55,14 @@ SELECT user_id, upper(user_name[:1]) || lower(user_name[2:]) AS capitalized_name
        coalesce(age > 17, false) AS is_adult
 FROM site_users
 """
+
+DUPLICATE_ACCOUNT_MERGE = """
+WITH accounts AS (
+    SELECT user_id, email, if(email NOT IN ('', 'nobody@unknown.example'), NULL, user_id) AS alone,
+           (SELECT count(*) FROM order_lines WHERE customer_id = user_id) AS lines_before
+    FROM site_users
+)
+SELECT user_id, min(user_id) OVER merged AS kept_user_id, count(*) OVER merged AS account_count,
+       lines_before,
+       if(user_id = kept_user_id, sum(lines_before) OVER merged, 0)::BIGINT AS lines_after
+FROM accounts WINDOW merged AS (PARTITION BY email, alone)"""

@@ -1,13 +1,19 @@
 """Jobs on laboratory measurements of wine: statistics, and training the classifier."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.ml.evaluation import accuracy, confusion_counts
-from tallyhouse.ml.forest import persist_model, predict_batch, save_model, train_classifier
+from tallyhouse.ml.forest import (
+    MAX_DEPTH,
+    persist_model,
+    predict_batch,
+    save_model,
+    train_classifier,
+)
 from tallyhouse.ml.samples import (
     CORRELATION_THRESHOLD,
     TEST_FRACTION,
@@ -21,7 +27,7 @@ from tallyhouse.operators.correlation import correlation_matrix
 from tallyhouse.operators.sets import union_rows
 from tallyhouse.operators.statistics import describe_numeric
 from tallyhouse.plans.scalars import combine_results
-from tallyhouse.plans.scratch import scratch_path
+from tallyhouse.plans.scratch import materialize, scratch_path
 from tallyhouse.plans.sizing import use_all_cores
 from tallyhouse.sources.catalog import load_input, read_input, table_path
 from tallyhouse.sources.tables import write_split, write_table
@@ -40,16 +46,25 @@ FEATURES = (
 )
 SAMPLE_ID, LABEL = "sample_id", "target"
 DEFAULT_SEED = 42
+# From stumps to the deepest trees that Spark grows.
+CANDIDATE_DEPTHS = (2, 6, 30)
 
 _CONFUSION_SCHEMA = "target bigint, prediction bigint, sample_count bigint"
+_DEPTH_TRIAL_SCHEMA = (
+    "max_depth int, sample_id bigint, target bigint, held_out boolean, prediction bigint, "
+    "accuracy double, chosen boolean"
+)
 
 
 def fit_wine_model(
-    samples: DataFrame, seed: int = DEFAULT_SEED, features: Sequence[str] = FEATURES
+    samples: DataFrame,
+    seed: int = DEFAULT_SEED,
+    features: Sequence[str] = FEATURES,
+    max_depth: int = MAX_DEPTH,
 ) -> PipelineModel:
     """Fit the classifier to the four fifths of the usable samples that are not held out."""
     training, _ = train_test_split(samples, SAMPLE_ID, seed)
-    return train_classifier(training, features, LABEL, seed)
+    return train_classifier(training, features, LABEL, seed, max_depth=max_depth)
 
 
 def run_split(
@@ -75,6 +90,7 @@ def run_training(
     model_path: str,
     output_path: str,
     seed: int = DEFAULT_SEED,
+    max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """Train and save the classifier; return each usable sample's prediction and the accuracy.
 
@@ -84,13 +100,10 @@ def run_training(
     samples = read_input(spark, input_path, "wine_samples")
     usable = is_usable(FEATURES, LABEL)
     unusable = write_table(samples.where(~usable), f"{output_path}/unusable")
-    model = fit_wine_model(samples, seed)
+    model = fit_wine_model(samples, seed, max_depth=max_depth)
     save_model(spark, model, model_path)
 
-    held_out = is_held_out(SAMPLE_ID, seed).alias("held_out")
-    scored = predict_batch(model, use_all_cores(samples.where(usable), SAMPLE_ID))
-    scored = scored.select(SAMPLE_ID, LABEL, held_out, "prediction")
-    scored = write_table(scored, f"{output_path}/predictions")
+    scored = write_table(_predictions(model, samples, seed), f"{output_path}/predictions")
     report = combine_results(
         unusable.agg(F.count("*").alias("unusable_count")),
         scored.agg(
@@ -102,16 +115,45 @@ def run_training(
     return scored.withColumn("accuracy", report.select("accuracy").scalar())
 
 
+def run_depth_selection(
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    depths: Collection[int] = CANDIDATE_DEPTHS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train a forest of each depth, and save the one that does best on the held-out samples.
+
+    The shallowest wins a tie. Returns every depth's predictions with its `accuracy` and whether it
+    was `chosen`; without a sample to train on there are no rows and nothing is saved.
+    """
+    samples = read_input(spark, input_path, "wine_samples")
+    training, _ = train_test_split(samples, SAMPLE_ID, seed)
+    if training.where(is_usable(FEATURES, LABEL)).isEmpty():
+        return spark.createDataFrame([], _DEPTH_TRIAL_SCHEMA)
+    models, trials, accuracies = {}, [], {}
+    for depth in sorted(set(depths)):
+        models[depth] = fit_wine_model(samples, seed, max_depth=depth)
+        scored = materialize(_predictions(models[depth], samples, seed), "predictions")
+        accuracies[depth] = accuracy(scored.where("held_out"), LABEL).first()[0]
+        measured = F.lit(accuracies[depth]).cast("double").alias("accuracy")
+        trials.append(scored.select(F.lit(depth).alias("max_depth"), "*", measured))
+    best = max(accuracies, key=lambda depth: accuracies[depth] or 0)
+    save_model(spark, models[best], model_path)
+    return union_rows(*trials).withColumn("chosen", F.col("max_depth") == best)
+
+
 def run_reload_check(
     spark: SparkSession,
     input_path: str,
     model_path: str,
     output_path: str,
     seed: int = DEFAULT_SEED,
+    max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """Train, save and reload the classifier, and write every sample's class from both copies."""
     samples = read_input(spark, input_path, "wine_samples")
-    fitted = fit_wine_model(samples, seed)
+    fitted = fit_wine_model(samples, seed, max_depth=max_depth)
     loaded = persist_model(spark, fitted, model_path)
     classified = predict_batch(fitted, use_all_cores(samples, SAMPLE_ID), "fitted_prediction")
     classified = predict_batch(loaded, classified, "loaded_prediction").select(
@@ -130,6 +172,7 @@ def run_selected_feature_training(
     model_path: str,
     seed: int = DEFAULT_SEED,
     threshold: float = CORRELATION_THRESHOLD,
+    max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """Train and save a classifier on the measurements that correlate with the label.
 
@@ -143,7 +186,7 @@ def run_selected_feature_training(
     features = [name for name in measurements if name in selected]
     usable = samples.where(is_usable(features, LABEL))
     if features:
-        model = fit_wine_model(samples, seed, features)
+        model = fit_wine_model(samples, seed, features, max_depth)
         save_model(spark, model, model_path)
         _, held_out = train_test_split(usable, SAMPLE_ID, seed)
         counts = confusion_counts(predict_batch(model, held_out), usable, LABEL)
@@ -182,6 +225,11 @@ def wine_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training(spark, _samples_path(data_dir), f"{output}/model", output)
 
 
+def wine_depth_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable sample's class from forests of three depths, and which depth does best."""
+    return run_depth_selection(spark, _samples_path(data_dir), scratch_path(spark, "model"))
+
+
 def wine_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's class before and after the model is stored, which must be the same."""
     output = scratch_path(spark, "reload")
@@ -194,6 +242,12 @@ def wine_selected_feature_training(spark: SparkSession, data_dir: str) -> DataFr
     return run_selected_feature_training(spark, _samples_path(data_dir), model_path)
 
 
+def _predictions(model: PipelineModel, samples: DataFrame, seed: int) -> DataFrame:
+    usable = use_all_cores(samples.where(is_usable(FEATURES, LABEL)), SAMPLE_ID)
+    held_out = is_held_out(SAMPLE_ID, seed).alias("held_out")
+    return predict_batch(model, usable).select(SAMPLE_ID, LABEL, held_out, "prediction")
+
+
 def _samples_path(data_dir: str) -> str:
     return table_path(data_dir, "wine_samples")
 

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import column
 from tallyhouse.functions.values import is_finite
-from tallyhouse.plans.scalars import single_row
-
-# A confusion table has a cell for each pair of classes; beyond this a column is no class label.
-MAX_CLASSES = 1_000
 
 
 def accuracy(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
@@ -23,15 +19,9 @@ def confusion_counts(
     scored: DataFrame, labelled: DataFrame, label: str, prediction: str = "prediction"
 ) -> DataFrame:
     """The `sample_count` in `scored` of each ordered pair of the classes in `labelled`."""
-    classes = labelled.select(column(label)).dropna().distinct().take(MAX_CLASSES + 1)
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values and is no class label")
-    each_class = F.explode(F.lit([row[0] for row in classes]).cast("array<bigint>"))
-    cells = (
-        single_row(scored.sparkSession)
-        .select(each_class.alias(label))
-        .withColumn(prediction, each_class)
-    )
+    classes = labelled.agg(F.collect_set(column(label).cast("bigint")).alias("_classes"))
+    each_class = F.explode("_classes")
+    cells = classes.withColumn(label, each_class).select(label, each_class.alias(prediction))
     counts = scored.groupBy(column(label), column(prediction)).agg(
         F.count("*").alias("sample_count")
     )

@@ -5,6 +5,7 @@ nothing but its location.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import column, columns
 from tallyhouse.ml.samples import has_features, is_usable
-from tallyhouse.plans.sizing import use_all_cores
 from tallyhouse.sources.versions import commit_version, newest_version
 
 TREE_COUNT = 100
 MAX_DEPTH = 6
+MAX_TRAINING_ROWS = 2_000_000
+
+_ROWS_PER_PARTITION = 5_000
 
 
 def train_classifier(
@@ -28,20 +31,30 @@ def train_classifier(
     seed: int,
     tree_count: int = TREE_COUNT,
     max_depth: int = MAX_DEPTH,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> PipelineModel:
     """Fit a random forest to the usable rows; each distinct integer label is a class.
 
     Trees are grown on bootstrap samples with the Gini criterion, trying the square root of the
-    number of features at each split.
+    number of features at each split. From a larger table about `max_training_rows` are drawn by
+    a hash of the row. The same rows and seed give the same model, however they are stored.
     """
     used = [*features, label]
-    usable = df.where(is_usable(features, label)).select(*columns(used))
-    # Bootstrap weights follow row order, which must not change if a lost partition is rebuilt.
-    samples = use_all_cores(usable, by=used).sortWithinPartitions(*columns(used))
+    usable = df.where(is_usable(features, label))
+    row_count = usable.count()
+    if row_count == 0:
+        raise ValueError("there is no row with a label and finite features to train on")
+    drawn_count = min(row_count, max_training_rows)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *columns(df.columns)), F.lit(row_count))
+    # Bootstrap weights follow partitions and row order, so both depend on the rows alone.
+    samples = (
+        usable.where(draw < drawn_count)
+        .select(*columns(used))
+        .repartition(ceil(drawn_count / _ROWS_PER_PARTITION), *columns(used))
+        .sortWithinPartitions(*columns(used))
+    )
     indexer = StringIndexer(inputCol=label, outputCol="_class", stringOrderType="alphabetAsc")
     classes = indexer.fit(usable)
-    if not classes.labels:
-        raise ValueError("there is no row with a label and finite features to train on")
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     forest = RandomForestClassifier(

@@ -2,7 +2,7 @@
 
 Nulls and NaN are skipped and an empty sum is 0. Rows with a missing group key are left out
 unless `dropna=False`. Every aggregate here is combined on the map side, so a hot key costs one
-row per task.
+row per task. A result column whose name a key already has gets an underscore appended.
 """
 
 from collections.abc import Mapping
@@ -17,6 +17,7 @@ from tallyhouse.columns import (
     column,
     columns,
     drop_missing,
+    free_name,
     numeric_columns,
     value_of,
 )
@@ -64,7 +65,8 @@ def conditional_totals(df: DataFrame, where: Column, value: str, threshold: floa
 
 def group_sum(df: DataFrame, keys: Names, value: str, dropna: bool = True) -> DataFrame:
     """The value's `total` per group."""
-    return group_rows(df, keys, dropna).agg(sum_or_zero(value_of(df, value)).alias("total"))
+    total = sum_or_zero(value_of(df, value))
+    return group_rows(df, keys, dropna).agg(total.alias(free_name("total", keys)))
 
 
 def group_mean(df: DataFrame, keys: Names, value: str, dropna: bool = True) -> DataFrame:
@@ -74,14 +76,15 @@ def group_mean(df: DataFrame, keys: Names, value: str, dropna: bool = True) -> D
         # Spark's decimal average keeps only four more digits, too few to order close means.
         amount = amount.cast(DecimalType(kind.precision + 12, kind.scale + 12))
     mean = F.avg(amount).cast("double")
-    return group_rows(df, keys, dropna).agg(mean.alias("mean"))
+    return group_rows(df, keys, dropna).agg(mean.alias(free_name("mean", keys)))
 
 
 def group_min_max(df: DataFrame, keys: Names, value: str, dropna: bool = True) -> DataFrame:
     """The value's `minimum` and `maximum` per group."""
     amount = value_of(df, value)
     return group_rows(df, keys, dropna).agg(
-        F.min(amount).alias("minimum"), F.max(amount).alias("maximum")
+        F.min(amount).alias(free_name("minimum", keys)),
+        F.max(amount).alias(free_name("maximum", keys)),
     )
 
 
@@ -95,16 +98,17 @@ def group_sum_all(df: DataFrame, keys: Names, dropna: bool = True) -> DataFrame:
 
 def mean_group_total(df: DataFrame, keys: Names, value: str) -> DataFrame:
     """One row: the `group_count` and the `mean_total` of the groups' sums."""
-    group_count = F.count("*")
+    group_count, total = F.count("*"), column(free_name("total", keys))
     return group_sum(df, keys, value).agg(
         group_count.alias("group_count"),
-        F.try_divide(F.sum("total").cast("double"), group_count).alias("mean_total"),
+        F.try_divide(F.sum(total).cast("double"), group_count).alias("mean_total"),
     )
 
 
 def value_counts(df: DataFrame, name: str) -> DataFrame:
     """The `count` of each non-null value, most frequent first and then by value."""
-    return group_rows(df, name).count().orderBy(F.desc("count"), column(name))
+    counted, count = _count_rows(df, name)
+    return counted.orderBy(count.desc(), column(name))
 
 
 def most_frequent(df: DataFrame, name: str) -> DataFrame:
@@ -112,14 +116,19 @@ def most_frequent(df: DataFrame, name: str) -> DataFrame:
     return value_counts(df, name).limit(1)
 
 
-def token_counts(df: DataFrame, name: str, keys: Names = ()) -> DataFrame:
+def token_counts(
+    df: DataFrame, name: str, keys: Names = (), weight: str | None = None
+) -> DataFrame:
     """The `count` of each `token` in a column of bracketed lists, optionally per group.
 
-    Equal lists are counted first, so each distinct list is split only once.
+    Equal lists are counted first, so each distinct list is split only once. `weight` names a
+    column of how often a row counts.
     """
-    lists = group_rows(df, [*as_list(keys), name]).count()
-    tokens = lists.select(*columns(keys), F.explode(split_tokens(name)).alias("token"), "count")
-    return tokens.groupBy(*columns(keys), "token").agg(F.sum("count").alias("count"))
+    occurrences = F.sum(column(weight)) if weight else F.count("*")
+    lists = group_rows(df, [*as_list(keys), name]).agg(occurrences.alias("_count"))
+    token, count = free_name("token", keys), F.sum("_count").alias(free_name("count", keys))
+    tokens = lists.select(*columns(keys), F.explode(split_tokens(name)).alias(token), "_count")
+    return tokens.groupBy(*columns(keys), token).agg(count)
 
 
 def indicator_ratio(df: DataFrame, keys: Names, name: str, mapping: Mapping) -> DataFrame:
@@ -127,8 +136,9 @@ def indicator_ratio(df: DataFrame, keys: Names, name: str, mapping: Mapping) ->
 
     Values that the mapping doesn't list count on neither side of the ratio.
     """
-    ratios = group_rows(df, keys).agg(F.avg(map_values(name, mapping)).alias("ratio"))
-    return ratios.orderBy(F.desc_nulls_last("ratio"), *columns(keys))
+    ratio = free_name("ratio", keys)
+    ratios = group_rows(df, keys).agg(F.avg(map_values(name, mapping)).alias(ratio))
+    return ratios.orderBy(F.desc_nulls_last(ratio), *columns(keys))
 
 
 def group_share(df: DataFrame, keys: Names, category: str, **aggregates: Column) -> DataFrame:
@@ -137,20 +147,24 @@ def group_share(df: DataFrame, keys: Names, category: str, **aggregates: Column)
     Further aggregates per group and category are computed in the same pass.
     """
     named = [value.alias(name) for name, value in aggregates.items()]
-    counts = group_rows(df, [*as_list(keys), category]).agg(F.count("*").alias("count"), *named)
+    grouping = [*as_list(keys), category]
+    count = free_name("count", grouping)
+    counts = group_rows(df, grouping).agg(F.count("*").alias(count), *named)
     counts = materialize(counts, "category-counts")
-    return with_share(counts, group_sum(counts, keys, "count"), keys, "count")
+    return with_share(counts, group_sum(counts, keys, count), keys, count)
 
 
 def with_share(rows: DataFrame, totals: DataFrame, keys: Names, value: str) -> DataFrame:
     """Add `share`: the value over its group's `total` in `totals`; null if that total is 0."""
-    shared = lookup_join(rows, totals.withColumnRenamed("total", "_whole"), keys)
-    return shared.withColumn("share", F.try_divide(column(value), F.col("_whole"))).drop("_whole")
+    shared = lookup_join(rows, totals.withColumnRenamed(free_name("total", keys), "_whole"), keys)
+    share = F.try_divide(column(value), F.col("_whole"))
+    return shared.withColumn(free_name("share", rows.columns), share).drop("_whole")
 
 
 def duplicate_keys(df: DataFrame, keys: Names) -> DataFrame:
     """Key combinations that occur more than once, with their `count`; null is a key too."""
-    return group_rows(df, keys, dropna=False).count().where(F.col("count") > 1)
+    counted, count = _count_rows(df, keys, dropna=False)
+    return counted.where(count > 1)
 
 
 def has_duplicates(df: DataFrame, keys: Names, value: str) -> DataFrame:
@@ -162,3 +176,8 @@ def has_duplicates(df: DataFrame, keys: Names, value: str) -> DataFrame:
         different.alias("distinct_count"),
         (present > different).alias("has_duplicates"),
     )
+
+
+def _count_rows(df: DataFrame, keys: Names, dropna: bool = True) -> tuple[DataFrame, Column]:
+    count = free_name("count", keys)
+    return group_rows(df, keys, dropna).agg(F.count("*").alias(count)), column(count)

@@ -41,6 +41,7 @@ def _moments_per_task(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     """Per task and pair: the count `n`, each side's `mean`, `low` and `high`, and `scatter`.
 
     The scatter is the flattened 2 by 2 matrix of summed products of deviations from the mean.
+    Means and scatter are in units of 2 ** `exponent`, so that no square overflows or vanishes.
     Array arithmetic on column batches is many times faster here than one aggregate per pair.
     """
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
@@ -50,12 +51,22 @@ def _moments_per_task(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
         size = len(positions)
         n, mean, scatter = np.zeros(size, np.int64), np.zeros((size, 2)), np.zeros((size, 2, 2))
         low, high = np.full((size, 2), np.inf), np.full((size, 2), -np.inf)
+        exponent = np.full((size, 2), -1022, np.int32)
         for batch in batches:
             values = np.stack([each.to_numpy(zero_copy_only=False) for each in batch.columns])
             finite = np.isfinite(values)
             for pair, sides in enumerate(positions):
                 both = values[sides].compress(finite[sides].all(axis=0), axis=1)
                 if count := both.shape[1]:
+                    low[pair] = np.minimum(low[pair], both.min(axis=1))
+                    high[pair] = np.maximum(high[pair], both.max(axis=1))
+                    largest = np.maximum(-low[pair], high[pair]).clip(min=2.0**-1023)
+                    growth = np.frexp(largest)[1] - exponent[pair]
+                    exponent[pair] += growth
+                    mean[pair] = np.ldexp(mean[pair], -growth)
+                    scatter[pair] = np.ldexp(scatter[pair], -np.add.outer(growth, growth))
+                    both *= np.ldexp(1.0, -exponent[pair])[:, None]
+
                     centre = both.mean(axis=1)
                     deviations, shift = both - centre[:, None], centre - mean[pair]
                     weight = count / (n[pair] + count)
@@ -63,15 +74,13 @@ def _moments_per_task(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
                     scatter[pair] += np.outer(shift, shift) * n[pair] * weight
                     mean[pair] += shift * weight
                     n[pair] += count
-                    low[pair] = np.minimum(low[pair], both.min(axis=1))
-                    high[pair] = np.maximum(high[pair], both.max(axis=1))
         arrays = {"mean": mean, "low": low, "high": high, "scatter": scatter.reshape(size, 4)}
-        lists = {name: list(array) for name, array in arrays.items()}
+        lists = {name: list(array) for name, array in {**arrays, "exponent": exponent}.items()}
         yield pa.record_batch({"pair_no": np.arange(size), "n": n, **lists})
 
     schema = (
         "pair_no bigint, n bigint, mean array<double>, low array<double>, high array<double>, "
-        "scatter array<double>"
+        "scatter array<double>, exponent array<int>"
     )
     doubles = df.select(*[each.cast("double") for each in columns(names)])
     return doubles.mapInArrow(summarize, schema).where(F.col("n") > 0)
@@ -81,12 +90,17 @@ def _pool_moments(moments: DataFrame) -> DataFrame:
     """Add up the tasks' scatter and the scatter between their means; a pair has a row per task."""
     n, same_pair = F.col("n"), Window.partitionBy("pair_no")
 
+    def rescaling(side: int) -> Column:
+        exponent = F.col("exponent")[side]
+        return F.pow(2.0, exponent - F.max(exponent).over(same_pair))
+
     def shift(side: int) -> Column:
-        mean = F.col("mean")[side]
+        mean = F.col("mean")[side] * F.col("unit")[side]
         return mean - F.sum(mean * n).over(same_pair) / F.sum(n).over(same_pair)
 
     def scatter(a: int, b: int) -> Column:
-        return F.sum(F.col("scatter")[2 * a + b] + n * F.col("shift")[a] * F.col("shift")[b])
+        own = F.col("scatter")[2 * a + b] * F.col("unit")[a] * F.col("unit")[b]
+        return F.sum(own + n * F.col("shift")[a] * F.col("shift")[b])
 
     def varies(side: int) -> Column:
         return F.min(F.col("low")[side]) < F.max(F.col("high")[side])
@@ -95,7 +109,8 @@ def _pool_moments(moments: DataFrame) -> DataFrame:
     clipped = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
     correlation = F.when(varies(0) & varies(1), clipped)
     return (
-        moments.withColumn("shift", F.array(shift(0), shift(1)))
+        moments.withColumn("unit", F.array(rescaling(0), rescaling(1)))
+        .withColumn("shift", F.array(shift(0), shift(1)))
         .groupBy("pair_no")
         .agg(F.sum(n).alias("pair_count"), correlation.alias("correlation"))
     )

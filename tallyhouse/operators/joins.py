@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import Names, as_list, column, columns, drop_missing, value_of
+from tallyhouse.operators.aggregates import duplicate_keys
 from tallyhouse.operators.ranking import with_row_index
+from tallyhouse.plans.sizing import fits_broadcast
 from tallyhouse.plans.skew import balanced_join, lookup_join
 
 Suffixes = tuple[str, str]
@@ -37,7 +39,9 @@ def left_join(
     left: DataFrame, right: DataFrame, on: Names, suffixes: Suffixes = SUFFIXES
 ) -> DataFrame:
     """Every left row with its matches, or with nulls. As in SQL, a null key matches nothing."""
-    return balanced_join(*_suffixed(left, right, on, suffixes), on, "left")
+    is_small_lookup = fits_broadcast(right) and duplicate_keys(right, on).isEmpty()
+    join = lookup_join if is_small_lookup else balanced_join
+    return join(*_suffixed(left, right, on, suffixes), on, "left")
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.columns import (
     as_list,
     column,
     drop_missing,
+    free_name,
     reversed_order,
     sort_key,
     value_of,
@@ -18,9 +19,6 @@ from tallyhouse.columns import (
 from tallyhouse.operators.aggregates import group_mean, group_sum
 from tallyhouse.operators.ranking import ranked_values
 
-# Up to this many rows, each task can keep its own best rows and hand them to a single merge.
-MAX_TOP_ROWS = 1_000
-
 
 def sort_rows(df: DataFrame, by: Names, ascending: bool | Sequence[bool] = True) -> DataFrame:
     """Sort the whole table, in one direction or in one for each column."""
@@ -51,6 +49,7 @@ def top_k_groups(
     Ties go to the smallest key. Groups without a mean are left out.
     """
     summarize, measure = {"sum": (group_sum, "total"), "mean": (group_mean, "mean")}[agg]
+    measure = free_name(measure, keys)
     top = _largest(summarize(df, keys, value), measure, keys, k)
     descending = top.withColumn("_descending", reversed_order(top, measure))
     return number_few_rows(descending, ["_descending", *as_list(keys)], k).drop("_descending")
@@ -58,7 +57,7 @@ def top_k_groups(
 
 def top_group(df: DataFrame, keys: Names, value: str) -> DataFrame:
     """The group with the largest `total`; the smallest key on ties."""
-    return argmax_row(group_sum(df, keys, value), "total", keys)
+    return argmax_row(group_sum(df, keys, value), free_name("total", keys), keys)
 
 
 def number_few_rows(df: DataFrame, order_by: Names, n: int) -> DataFrame:
@@ -66,16 +65,23 @@ def number_few_rows(df: DataFrame, order_by: Names, n: int) -> DataFrame:
     entry = F.struct(sort_key(order_by).alias("order"), F.struct("*").alias("row"))
     listed = head_rows(df, order_by, n).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     numbered = listed.select(F.posexplode("entries").alias("position", "entry"))
-    return numbered.select("entry.row.*", (F.col("position") + 1).alias("place"))
+    place = (F.col("position") + 1).alias(free_name("place", df.columns))
+    return numbered.select("entry.row.*", place)
 
 
 def nth_highest(df: DataFrame, value: str, n: int) -> DataFrame:
-    """One row with the nth-largest distinct value; null if `n` is below 1 or too large."""
-    if n > MAX_TOP_ROWS:
-        found = ranked_values(df, value).where(F.col("rank") == n)
-    else:
-        distinct = drop_missing(df, value).select(column(value)).distinct()
-        found = sort_rows(distinct, value, ascending=False).limit(max(n, 0)).offset(max(n - 1, 0))
+    """One row with the nth-largest distinct value; null if `n` is below 1 or too large.
+
+    Each task hands its `n` largest values to one merge. For a large `n` use `value_at_rank`.
+    """
+    distinct = drop_missing(df, value).select(column(value)).distinct()
+    found = sort_rows(distinct, value, ascending=False).limit(max(n, 0)).offset(max(n - 1, 0))
+    return found.agg(F.max(column(value)).alias(value))
+
+
+def value_at_rank(df: DataFrame, value: str, n: int) -> DataFrame:
+    """The same as `nth_highest`, by ranking all distinct values across the cluster."""
+    found = ranked_values(df, value).where(column(free_name("rank", value)) == n)
     return found.agg(F.max(column(value)).alias(value))
 
 

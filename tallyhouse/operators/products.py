@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import Names, as_list, column, columns, drop_missing
+from tallyhouse.columns import Names, as_list, column, columns, drop_missing, require_exact
 from tallyhouse.plans.skew import lookup_join
 
 _LARGEST_BIGINT = 2**63 - 1
@@ -17,8 +17,9 @@ def leave_one_out_product(df: DataFrame, keys: Names, value: str) -> DataFrame:
     """Add `others_product`: the exact product of the integers on the group's other rows.
 
     It is 1 for a lone row, and null only if that row's own result doesn't fit a bigint. Rows with
-    a missing key or value are left out.
+    a missing key or value are left out. Other numbers than integers are refused.
     """
+    require_exact(df, value, decimals=False)
     rows = drop_missing(df, [*as_list(keys), value])
     factor, zeros, product = column(value), F.col("_zeros"), F.col("_product")
     quotient = (
@@ -39,11 +40,11 @@ def _group_products(rows: DataFrame, keys: Names, value: str) -> DataFrame:
     its 0, its -1 and as many further factors as it takes to overflow for certain, so the list
     that gets multiplied is short whatever the size of the group.
     """
-    factor, count = F.col("_factor"), F.col("count")
+    factor, count = F.col("_factor"), F.col("_count")
     counted = (
         rows.where(column(value) != 1)
         .groupBy(*columns(keys), column(value).cast("bigint").alias("_factor"))
-        .count()
+        .agg(F.count("*").alias("_count"))
     )
     special_first = Window.partitionBy(*columns(keys)).orderBy(~factor.isin(0, -1), factor)
     repeats = F.when(factor == -1, count % 2).otherwise(F.least(count, F.lit(_FACTORS_TO_OVERFLOW)))

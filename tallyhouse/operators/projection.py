@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyhouse.columns import Names, as_list, column, columns, require_columns, value_of
+from tallyhouse.columns import (
+    Names,
+    as_list,
+    column,
+    columns,
+    drop_missing,
+    require_columns,
+    value_of,
+)
 
 
 def select_columns(
@@ -31,14 +39,19 @@ def drop_columns(df: DataFrame, names: Names) -> DataFrame:
     return df.drop(*as_list(names))
 
 
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Rows for which the predicate holds. NaN becomes null first, so it passes no comparison."""
-    return nan_to_null(df).where(predicate)
+def filter_rows(df: DataFrame, predicate: Column | str, required: Names = ()) -> DataFrame:
+    """Rows for which the predicate holds. NaN becomes null first, so it passes no comparison.
 
+    Rows without a value in a `required` column are left out. Those columns need no rewriting,
+    so that comparisons with them reach the scan.
+    """
+    return nan_to_null(drop_missing(df, required), exclude=required).where(predicate)
 
-def nan_to_null(df: DataFrame) -> DataFrame:
+
+def nan_to_null(df: DataFrame, exclude: Names = ()) -> DataFrame:
     """Replace NaN by null in every floating-point column."""
-    return df.select(*[value_of(df, name).alias(name) for name in df.columns])
+    rewritten = [name for name in df.columns if name not in as_list(exclude)]
+    return df.withColumns({name: value_of(df, name) for name in rewritten})
 
 
 def scale_integer_columns(df: DataFrame, factor: int, exclude: Names = ()) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Row numbers and ranks that never bring a whole table or group to one task."""
+"""Row numbers and ranks that never bring a whole table or group to one task.
+
+If the table has a column `rank` of its own, the new one gets an underscore appended.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from tallyhouse.columns import (
     column,
     columns,
     drop_missing,
+    free_name,
     quoted,
     reversed_order,
     value_of,
@@ -17,9 +21,6 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup_join
 from tallyhouse.plans.slices import Running, slice_groups
 
-# Spark applies a rank filter before the shuffle only up to this rank.
-MAX_MAP_SIDE_RANK = 1_000
-
 
 def with_row_index(
     df: DataFrame, order_by: Names, keys: Names = (), name: str = "row_index", start: int = 0
@@ -48,7 +49,8 @@ def ranked_values(
         distinct.withColumn("_present", column(value).isNotNull()), keys, ["_present", value]
     )
     counted = rising.running(_larger=Running.count("after")).result()
-    return counted.select(*columns(keys), column(value), (F.col("_larger") + 1).alias("rank"))
+    rank = (F.col("_larger") + 1).alias(free_name("rank", distinct.columns))
+    return counted.select(*columns(keys), column(value), rank)
 
 
 def dense_rank_rows(df: DataFrame, value: str, keys: Names = ()) -> DataFrame:
@@ -58,24 +60,25 @@ def dense_rank_rows(df: DataFrame, value: str, keys: Names = ()) -> DataFrame:
     """
     ranks = ranked_values(df, value, keys, include_null=True)
     rows = df.withColumn(value, value_of(df, value))
-    return lookup_join(rows, ranks, [*as_list(keys), value], null_equal=True)
+    return lookup_join(rows, _named_for(df, ranks), [*as_list(keys), value], null_equal=True)
 
 
 def top_values(df: DataFrame, keys: Names, value: str, n: int) -> DataFrame:
-    """The `n` largest distinct values of each group, with their `rank` from 1."""
-    present = drop_missing(df, [*as_list(keys), value])
-    if n > MAX_MAP_SIDE_RANK:
-        ranked = ranked_values(present, value, keys)
-    else:
-        largest_first = Window.partitionBy(*columns(keys)).orderBy(column(value).desc())
-        distinct = present.select(*columns(keys), column(value)).distinct()
-        ranked = distinct.withColumn("rank", F.row_number().over(largest_first))
-    return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
+    """The `n` largest distinct values of each group, with their `rank` from 1.
+
+    Up to n = 1,000, Spark keeps only that many per group ahead of the shuffle. For deeper ranks
+    filter `ranked_values`, which divides large groups among tasks.
+    """
+    needed = [*as_list(keys), value]
+    rank = free_name("rank", needed)
+    largest_first = Window.partitionBy(*columns(keys)).orderBy(column(value).desc())
+    distinct = drop_missing(df, needed).select(columns(needed)).distinct()
+    return distinct.withColumn(rank, F.row_number().over(largest_first)).where(column(rank) <= n)
 
 
 def top_ranked_rows(df: DataFrame, keys: Names, value: str, n: int) -> DataFrame:
     """All rows whose value is among their group's `n` largest distinct ones, with that `rank`."""
-    return lookup_join(df, top_values(df, keys, value, n), [*as_list(keys), value])
+    return lookup_join(df, _named_for(df, top_values(df, keys, value, n)), [*as_list(keys), value])
 
 
 def group_max_rows(df: DataFrame, keys: Names, value: str) -> DataFrame:
@@ -87,14 +90,29 @@ def group_max_rows(df: DataFrame, keys: Names, value: str) -> DataFrame:
 def register_nth_highest(spark: SparkSession, name: str, view: str, value: str) -> None:
     """Create the SQL function `name(n)`: the nth-largest distinct value of a view's column.
 
-    It gives null if there is no such value. The values are ranked once, as they are now, so each
-    call is a lookup. Register the function again to pick up changes.
+    It gives null if there is no such value. Every query that calls it reads the view or table as
+    it is then. Its body can't sample, so it ranks the numbers within bands a thousandth of their
+    size wide, and adds the counts of the higher bands, of which there is a bounded number.
     """
-    ranks = ranked_values(spark.table(view), value)
-    ranks_view = quoted(f"{name}_ranks")
-    ranks.createOrReplaceTempView(ranks_view)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}(wanted_rank INT) "
-        f"RETURNS {ranks.schema[value].dataType.simpleString()} "
-        f"RETURN (SELECT max({quoted(value)}) FROM {ranks_view} WHERE rank = wanted_rank)"
-    )
+    number, kind = quoted(value), spark.table(view).schema[value].dataType.simpleString()
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}(_wanted INT) RETURNS {kind} RETURN (
+            WITH banded AS (
+                SELECT _value, floor(signum(_value) * log1p(abs(double(_value))) * 1000) AS band
+                FROM (SELECT DISTINCT {number} AS _value FROM {view})
+                WHERE _value IS NOT NULL AND NOT isnan(_value)
+            ), bands AS (
+                SELECT band, sum(count(*)) OVER (
+                    PARTITION BY band IS NULL ORDER BY band DESC
+                ) - count(*) AS higher
+                FROM banded GROUP BY band
+            ), ranked AS (
+                SELECT *, row_number() OVER (PARTITION BY band ORDER BY _value DESC) AS place
+                FROM banded
+            )
+            SELECT max(_value) FROM ranked JOIN bands USING (band) WHERE higher + place = _wanted
+        )""")
+
+
+def _named_for(df: DataFrame, ranks: DataFrame) -> DataFrame:
+    return ranks.toDF(*ranks.columns[:-1], free_name("rank", df.columns))

@@ -1,17 +1,26 @@
-"""Finding entries of a series whose integer amounts offset each other."""
+"""Finding entries of a series whose amounts, integers or decimals, offset each other exactly."""
 
-from pyspark.sql import Column, DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from tallyhouse.columns import Names, as_list, column, columns, drop_missing
+from tallyhouse.columns import Names, as_list, column, columns, drop_missing, require_exact
+from tallyhouse.operators.ranking import with_row_index
 from tallyhouse.operators.sets import dedup_keep_first
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.sizing import spread_work
-from tallyhouse.plans.skew import lookup_join
+from tallyhouse.plans.skew import balanced_join, lookup_join
 from tallyhouse.plans.slices import Running, slice_groups
 
+# The meeting of three blocks is dealt out in shares of this many lowest amounts.
+_LOWS_PER_SHARE = 64
+
 
-def match_pair_sum(df: DataFrame, keys: Names, position: str, value: str, target: int) -> DataFrame:
+def match_pair_sum(
+    df: DataFrame, keys: Names, position: str, value: str, target: int | Decimal
+) -> DataFrame:
     """Per series, the earliest entry that adds up to `target` with an earlier one.
 
     Gives `second_position` and `second_value` of that entry, and `first_position` and
@@ -20,8 +29,10 @@ def match_pair_sum(df: DataFrame, keys: Names, position: str, value: str, target
     An amount and its complement form a class. The first match in a class is always between two
     of its neighbouring entries, so looking one entry back replaces a join of all pairs.
     """
-    keys = as_list(keys)
-    amount = F.col("second_value").cast("bigint")
+    require_exact(df, value, decimals=True)
+    keys, amount = as_list(keys), F.col("second_value")
+    if not isinstance(df.schema[value].dataType, DecimalType):
+        amount = amount.cast("bigint")
     complement = F.try_subtract(F.lit(target), amount)
     entries = (
         drop_missing(df, [*keys, value])
@@ -54,40 +65,50 @@ def match_zero_sum_triples(
     amounts go into blocks by their remainder. The remainders of `low` and `high` fix that of
     `mid`, so only matching blocks meet, and those meetings are spread over all tasks. Candidates
     are tested inside the blocks' arrays, and only real triples become rows.
+
+    Decimals are matched in units of their last digit, of which they may have at most 18.
     """
-    keys = as_list(keys)
-    blocks = materialize(_amount_blocks(df, keys, value, block_size), "amount-blocks")
+    require_exact(df, value, decimals=True)
+    keys, amount_type = as_list(keys), df.schema[value].dataType
+    if getattr(amount_type, "precision", 0) > 18:
+        raise TypeError(f"{value} has more than 18 digits")
+    scale = getattr(amount_type, "scale", 0)
+    amounts = drop_missing(df, [*keys, value]).select(
+        *columns(keys), (column(value) * 10**scale).cast("bigint").alias("_amount")
+    )
+    blocks = materialize(_amount_blocks(amounts, keys, block_size), "amount-blocks")
     modulus = F.col("_modulus")
 
-    def role(amounts: str, remainder: str, *others: str) -> DataFrame:
-        return blocks.where((modulus > 1) & (F.size(amounts) > 0)).select(
-            *columns(keys), "_modulus", F.col("_remainder").alias(remainder), amounts, *others
-        )
-
+    def role(name: str, *others: str) -> DataFrame:
+        place = F.col("_remainder").alias(f"_of_{name}"), F.col("_block").alias(f"_{name}_block")
+        filled = blocks.where((modulus > 1) & (F.size(f"_{name}s") > 0))
+        return filled.select(*columns(keys), "_modulus", *place, f"_{name}s", *others)
+
+    share_starts = F.sequence(F.lit(1), F.size("_lows"), F.lit(_LOWS_PER_SHARE))
+    pairs = balanced_join(
+        spread_work(role("low"), [*keys, "_of_low", "_low_block"]).withColumn(
+            "_of_high", F.explode(F.sequence(F.lit(0), modulus - 1))
+        ),
+        role("high"),
+        [*keys, "_modulus", "_of_high"],
+    ).withColumn("_of_mid", F.pmod(-F.col("_of_low") - F.col("_of_high"), modulus))
     long_series = (
-        spread_work(role("_lows", "_of_low"), [*keys, "_of_low"])
-        .withColumn("_of_high", F.explode(F.sequence(F.lit(0), modulus - 1)))
-        .join(role("_highs", "_of_high"), [*keys, "_modulus", "_of_high"])
-        .withColumn("_of_mid", F.pmod(-F.col("_of_low") - F.col("_of_high"), modulus))
-        .join(role("_mids", "_of_mid", "_twice", "_thrice"), [*keys, "_modulus", "_of_mid"])
+        balanced_join(pairs, role("mid", "_twice", "_thrice"), [*keys, "_modulus", "_of_mid"])
+        .withColumn("_share", F.explode(share_starts))
+        .withColumn("_lows", F.slice("_lows", F.col("_share"), _LOWS_PER_SHARE))
     )
     meetings = long_series.unionByName(blocks.where(modulus == 1), allowMissingColumns=True)
-    triples = _triples_in(spread_work(meetings, [*keys, "_of_low", "_of_high"]))
-    amount_type = df.schema[value].dataType
-    return triples.select(
-        *columns(keys), *[F.col(name).cast(amount_type) for name in ("low", "mid", "high")]
-    )
+    meeting = [*keys, "_of_low", "_of_high", "_low_block", "_mid_block", "_high_block", "_share"]
+    unit = F.lit(Decimal(1).scaleb(-scale) if scale else 1)
+    found = [(F.col(f"_{n}") * unit).cast(amount_type).alias(n) for n in ("low", "mid", "high")]
+    return _triples_in(spread_work(meetings, meeting)).select(*columns(keys), *found)
 
 
-def _amount_blocks(df: DataFrame, keys: list[str], value: str, block_size: int) -> DataFrame:
+def _amount_blocks(rows: DataFrame, keys: list[str], block_size: int) -> DataFrame:
     """Each series' distinct amounts in arrays of at most `block_size` with equal remainders."""
     amount = F.col("_amount")
-    counts = materialize(
-        drop_missing(df, [*keys, value])
-        .groupBy(*columns(keys), column(value).cast("bigint").alias("_amount"))
-        .count(),
-        "amount-counts",
-    )
+    counts = rows.groupBy(*columns(keys), amount).agg(F.count("*").alias("_count"))
+    counts = materialize(counts, "amount-counts")
     # A modulus with no factor 2, 3 or 5 also spreads amounts that come in tens or dozens.
     needed = F.col("_size") / block_size
     modulus = F.when(needed <= 7, 7).otherwise(F.ceil(needed / 30) * 30 + 1)
@@ -97,31 +118,32 @@ def _amount_blocks(df: DataFrame, keys: list[str], value: str, block_size: int)
         .where(F.col("_size") > block_size)
         .select(*columns(keys), modulus.alias("_modulus"))
     )
-    alike = [*columns(keys), "_modulus", "_remainder"]
-    number = F.row_number().over(Window.partitionBy(*alike).orderBy(amount))
+    classed = (
+        lookup_join(counts, materialize(moduli, "moduli"), keys, "left")
+        .fillna(1, "_modulus")
+        .withColumn("_remainder", F.pmod(amount, F.col("_modulus")))
+    )
+    alike = [*keys, "_modulus", "_remainder"]
 
     def amounts(condition: Column) -> Column:
         return F.collect_list(F.when(condition, amount))
 
     return (
-        lookup_join(counts, moduli, keys, "left")
-        .fillna(1, "_modulus")
-        .withColumn("_remainder", F.pmod(amount, F.col("_modulus")))
-        .withColumn("_block", F.floor((number - 1) / block_size))
-        .groupBy(*alike, "_block")
+        with_row_index(classed, "_amount", alike, name="_number")
+        .groupBy(*columns(alike), F.floor(F.col("_number") / block_size).alias("_block"))
         .agg(
             amounts(amount <= 0).alias("_lows"),
             F.collect_list(amount).alias("_mids"),
             amounts(amount >= 0).alias("_highs"),
-            amounts(F.col("count") >= 2).alias("_twice"),
-            amounts(F.col("count") >= 3).alias("_thrice"),
+            amounts(F.col("_count") >= 2).alias("_twice"),
+            amounts(F.col("_count") >= 3).alias("_thrice"),
         )
     )
 
 
 def _triples_in(meetings: DataFrame) -> DataFrame:
     """The triples drawn from each row's arrays. As low <= 0 <= high, their sum cannot overflow."""
-    low = F.col("low")
+    low = F.col("_low")
 
     def third(other: Column) -> Column:
         return F.try_subtract(F.lit(0), low + other)
@@ -136,7 +158,7 @@ def _triples_in(meetings: DataFrame) -> DataFrame:
 
     mids = F.filter(F.array_intersect(F.transform("_highs", third), "_mids"), can_be_drawn)
     return (
-        meetings.withColumn("low", F.explode("_lows"))
-        .withColumn("mid", F.explode(mids))
-        .withColumn("high", third(F.col("mid")))
+        meetings.withColumn("_low", F.explode("_lows"))
+        .withColumn("_mid", F.explode(mids))
+        .withColumn("_high", third(F.col("_mid")))
     )

@@ -1,4 +1,7 @@
-"""Estimates from mergeable sketches: one scan, and a shuffle of fixed-size summaries only."""
+"""Estimates from mergeable sketches: one scan, and a shuffle of fixed-size summaries only.
+
+Large sketches are merged in two levels, so that no task has to read one from every map task.
+"""
 
 from collections.abc import Mapping
 from math import ceil
@@ -6,12 +9,13 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.columns import Names, column, drop_missing
+from tallyhouse.columns import Names, as_list, column, columns, drop_missing
 from tallyhouse.functions.values import is_finite
 from tallyhouse.operators.aggregates import group_rows
 
 # The frequent-items sketch errs by at most 3.5 / (its size) of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
+_FIRST_LEVEL_MERGES = 509
 
 
 def approx_distinct_counts(
@@ -23,11 +27,20 @@ def approx_distinct_counts(
     relative standard error is 1 / sqrt(2 ** precision_bits), which is 0.8% by default. The sketch
     keeps the smallest hashes, so row order, partitioning and repeats don't affect an estimate.
     """
-    estimates = [
-        F.theta_sketch_estimate(F.theta_sketch_agg(column(source), precision_bits)).alias(name)
+    sketches = [
+        F.theta_sketch_agg(column(source), precision_bits).alias(name)
         for name, source in counted.items()
     ]
-    return group_rows(df, keys).agg(F.count("*").alias("row_count"), *estimates)
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(column(name), precision_bits)).alias(name)
+        for name in counted
+    ]
+    return (
+        group_rows(_with_merge_group(drop_missing(df, keys)), [*as_list(keys), "_merge"])
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .groupBy(*columns(keys))
+        .agg(F.sum("_rows").alias("row_count"), *estimates)
+    )
 
 
 def approx_quantiles(
@@ -60,7 +73,20 @@ def approx_frequent_values(
         raise ValueError("error must be positive and less than half of min_share")
     most_reported = ceil(1 / (min_share - 2 * error))
     tracked = max(most_reported, ceil(_FREQUENT_ITEMS_ERROR / error))
-    top = F.call_function("approx_top_k", column(name), F.lit(most_reported), F.lit(tracked))
-    sketch = drop_missing(df, name).agg(top.alias("top"), F.count("*").alias("total_count"))
+    partial = F.call_function("approx_top_k_accumulate", column(name), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("_sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(most_reported))
+    sketch = (
+        _with_merge_group(drop_missing(df, name))
+        .groupBy("_merge")
+        .agg(partial.alias("_sketch"), F.count("*").alias("_rows"))
+        .groupBy(F.col("_rows") > 0)
+        .agg(merged.alias("_sketch"), F.sum("_rows").alias("total_count"))
+        .withColumn("top", top)
+    )
     found = sketch.select(F.inline("top").alias(name, "approx_count"), "total_count")
     return found.where(F.col("approx_count") >= F.col("total_count") * (min_share - error))
+
+
+def _with_merge_group(df: DataFrame) -> DataFrame:
+    return df.withColumn("_merge", F.spark_partition_id() % _FIRST_LEVEL_MERGES)

@@ -1,6 +1,6 @@
 """Exact quantiles and column summaries. Only finite values count."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,35 +16,60 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, fractions: Mapping[str, float], keys: Names = ()
+    df: DataFrame,
+    value: str,
+    fractions: Mapping[str, float],
+    keys: Names = (),
+    weight: str | None = None,
+    attained: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """One column per named fraction p: the sorted values interpolated at position p(n-1).
 
+    Quantiles are doubles. Those named in `attained` keep the column's own exact type instead, and
+    are null if they fall between two values. `weight` names a column of how often a row counts.
+
     Spark's own `percentile` gathers all of a group's distinct values in one task. Here they are
     counted, and a running count over slices tells which two of them surround each position.
     """
-    counts = _finite_values(df, value, keys).groupBy(*columns(keys), "_value").count()
+    count = F.col("_count")
+    counts = (
+        df.where(is_finite(value))
+        .groupBy(*columns(keys), column(value).alias("_value"))
+        .agg((F.sum(column(weight)) if weight else F.count("*")).alias("_count"))
+    )
     ranked = slice_groups(materialize(counts, "value-counts"), keys, "_value").running(
-        _smaller=Running("sum", F.col("count"), "before"),
-        _all=Running("sum", F.col("count"), "whole"),
+        _smaller=Running("sum", count, "before"), _all=Running("sum", count, "whole")
     )
 
-    def value_at(position: Column) -> Column:
-        covered = (position - F.col("_smaller")).between(0, F.col("count") - 1)
-        return F.max(F.when(covered, F.col("_value")))
+    def position(fraction: float) -> Column:
+        return (F.col("_all") - 1) * float(fraction)
+
+    def around(fraction: float) -> list[Column]:
+        return [
+            F.max(F.when((place - F.col("_smaller")).between(0, count - 1), F.col("_value")))
+            for place in (F.floor(position(fraction)), F.ceil(position(fraction)))
+        ]
 
-    def quantile(fraction: float) -> Column:
-        position = (F.col("_all") - 1) * float(fraction)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position % 1)
+    def interpolated(fraction: float) -> Column:
+        below, above = (each.cast("double") for each in around(fraction))
+        share = F.max(position(fraction) % 1)
+        weighted = below * (1 - share) + above * share
+        return F.when(is_finite(above - below), below + (above - below) * share).otherwise(weighted)
 
-    groups = ranked.result().groupBy(*columns(keys))
-    return groups.agg(*[quantile(fraction).alias(name) for name, fraction in fractions.items()])
+    def exactly(fraction: float) -> Column:
+        below, above = around(fraction)
+        return F.when(below == above, below)
 
+    found = [interpolated(fraction).alias(name) for name, fraction in fractions.items()]
+    found += [exactly(fraction).alias(name) for name, fraction in (attained or {}).items()]
+    return ranked.result().groupBy(*columns(keys)).agg(*found)
 
-def exact_median(df: DataFrame, value: str, keys: Names = ()) -> DataFrame:
+
+def exact_median(
+    df: DataFrame, value: str, keys: Names = (), weight: str | None = None
+) -> DataFrame:
     """The `median` of the table or of each group: the mean of the middle two for an even count."""
-    return exact_quantiles(df, value, {"median": 0.5}, keys)
+    return exact_quantiles(df, value, {"median": 0.5}, keys, weight)
 
 
 def sample_stddev(df: DataFrame, value: str) -> DataFrame:
@@ -59,7 +84,7 @@ def rows_at_statistic(
     if statistic == "minimum":
         wanted = df.agg(F.min(column(value)))
     elif statistic == "median":
-        wanted = exact_median(df, value)
+        wanted = exact_quantiles(df, value, {}, attained={"median": 0.5})
     else:
         raise ValueError(f"statistic must be 'minimum' or 'median', got {statistic!r}")
     return df.where(column(value) == wanted.scalar())
@@ -77,7 +102,7 @@ def describe_numeric(df: DataFrame, names: Names | None = None) -> DataFrame:
         .agg(
             F.count("*").alias("value_count"),
             F.sum(value).alias("total"),
-            F.avg(value).alias("mean_value"),
+            _in_safe_range(F.avg, value).alias("mean_value"),
             _stddev(value).alias("stddev_value"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
@@ -107,4 +132,14 @@ def _finite_values(df: DataFrame, value: str, keys: Names = ()) -> DataFrame:
 
 def _stddev(value: Column) -> Column:
     # Merging partial moments leaves floating-point dust where a constant column should give 0.
-    return F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("int")
+    return _in_safe_range(F.stddev_samp, value) * (F.min(value) < F.max(value)).cast("int")
+
+
+def _in_safe_range(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    """An aggregate that scales with its input, rescaled where squares would overflow or vanish."""
+    largest, factor = F.max(F.abs(value)), 2.0**600
+    return (
+        F.when(largest > 1e100, aggregate(value / factor) * factor)
+        .when(largest < 1e-100, aggregate(value * factor) / factor)
+        .otherwise(aggregate(value))
+    )

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,7 @@ _RUN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 _RUN_FOLDER_LOCK = Lock()
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITTEN_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +57,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
         df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _WRITTEN_PATHS[stored] = path
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(stored)
     return stored
 
 
@@ -64,6 +68,18 @@ def release(*tables: DataFrame) -> None:
         StoragePath(table.sparkSession, _WRITTEN_PATHS.pop(table)).remove_own_folder()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release what a block materializes when it ends, so that an endless job doesn't pile it up."""
+    tables = []
+    token = _SCOPE.set(tables)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        release(*[table for table in tables if table in _WRITTEN_PATHS])
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors while a block uses it; lost parts are computed again."""

@@ -1,19 +1,33 @@
 """Headed tab-, pipe- or comma-separated text, quoted as in RFC 4180.
 
-An empty field is null. Any other text, `NA` included, is kept as it stands.
+An empty field is null. Any other text, `NA` included, is kept as it stands; `null_markers` apply
+only to columns that are not text. Each file may end its lines with LF or with CRLF, as its header
+line does. If no value holds a line break, pass `multiline=False` so that Spark can divide large
+files among tasks.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import re
+from collections import defaultdict
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.columns import column, value_of
+from tallyhouse.columns import column, columns, value_of
 from tallyhouse.functions.values import map_values
+from tallyhouse.sources.storage import StoragePath
 
 # A file whose values may hold line breaks is read by one task, so exports come in many files.
 ROWS_PER_FILE = 1_000_000
 
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_HEADER_BYTES = 64 * 1024
+_HEADERS_AT_ONCE = 16
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"(?i)\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]+)?|inf|infinity)\z"
@@ -50,8 +64,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
         **_QUOTING,
         lineSep="\n",
         emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        **_VERBATIM,
     )
 
 
@@ -61,29 +74,59 @@ def read_delimited(
     sep: str = ",",
     schema: StructType | str | None = None,
     multiline: bool = True,
-    line_sep: str = "\n",
+    null_markers: Collection[str] = (),
 ) -> DataFrame:
     """Read headed text from a file or a folder.
 
     With a schema, headers must match it and a field of the wrong type fails the read. Without
-    one, a pass over all rows types each column as bigint, double, boolean or string. Pass
-    `multiline=False` if no value holds a line break, so that Spark can split large files.
+    one, a pass over all rows types each column as bigint, double, boolean or string.
     """
     if schema is None:
-        text = read_as_text(spark, path, sep, multiline, line_sep)
-        types = infer_columns(text).select("column_name", "data_type").take(len(text.columns))
-        return text.select(*[column(name).cast(data_type) for name, data_type in types])
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    headers = [StructField(_header(f.name, n), f.dataType) for n, f in enumerate(declared)]
-    reader = _reader(spark, sep, multiline, line_sep)
-    return reader.csv(path, StructType(headers), enforceSchema=False).toDF(*declared.names)
+        text = read_as_text(spark, path, sep, multiline)
+        unmarked = text.select([_unmarked(name, null_markers).alias(name) for name in text.columns])
+        types = infer_columns(unmarked).select("column_name", "data_type").take(len(text.columns))
+        return text.select([_typed(name, kind, null_markers).alias(name) for name, kind in types])
+    types = _declared_types(schema)
+    text = _read_declared(spark, path, sep, multiline, list(types), mode="FAILFAST")
+
+    def checked(name: str, kind: str) -> Column:
+        bad = _bad_value(name, kind, null_markers)
+        complaint = F.concat("_file", F.lit(f": {name} is no {kind}: "), bad)
+        value = _typed(name, kind, null_markers)
+        return F.when(bad.isNotNull(), F.raise_error(complaint)).otherwise(value).alias(name)
+
+    return text.select([checked(*each) for each in types.items()])
+
+
+def read_leniently(
+    spark: SparkSession,
+    path: str,
+    sep: str,
+    schema: StructType | str,
+    multiline: bool = True,
+    null_markers: Collection[str] = (),
+) -> DataFrame:
+    """Read headed text with a schema, and mark the lines that don't fit it instead of failing.
+
+    A mistyped field is null, and `bad_value` has the text of a line's first one. Such lines, and
+    those with too few or too many fields, have their text in `raw_line`. Otherwise both are null.
+    """
+    types = _declared_types(schema)
+    text = _read_declared(spark, path, sep, multiline, list(types), mode="PERMISSIVE")
+    bad_value = F.coalesce(*[_bad_value(*each, null_markers) for each in types.items()])
+    rejoined = F.to_csv(F.struct(columns(list(types))), {"sep": sep, **_QUOTING, **_VERBATIM})
+    return text.select(
+        *[_typed(name, kind, null_markers).alias(name) for name, kind in types.items()],
+        bad_value.alias("bad_value"),
+        F.coalesce("_malformed", F.when(bad_value.isNotNull(), rejoined)).alias("raw_line"),
+    )
 
 
 def read_as_text(
-    spark: SparkSession, path: str, sep: str = ",", multiline: bool = True, line_sep: str = "\n"
+    spark: SparkSession, path: str, sep: str = ",", multiline: bool = True
 ) -> DataFrame:
     """Read every field as text, under the names in the header."""
-    text = _reader(spark, sep, multiline, line_sep).csv(path)
+    text = _read(spark, path, sep=sep, multiLine=multiline, mode="FAILFAST").drop("_file")
     names = [unnamed(n) if name == f"_c{n}" else name for n, name in enumerate(text.columns)]
     return text.toDF(*names)
 
@@ -106,10 +149,59 @@ def infer_columns(text: DataFrame) -> DataFrame:
     return text.agg(F.array(*found).alias("found")).select(F.inline("found"))
 
 
-def _reader(spark: SparkSession, sep: str, multiline: bool, line_sep: str) -> DataFrameReader:
-    return spark.read.options(
-        sep=sep, header=True, multiLine=multiline, lineSep=line_sep, mode="FAILFAST", **_QUOTING
-    )
+def _read(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """The fields and each line's `_file`, from one scan for each kind of line end."""
+    scans = [
+        spark.read.csv(files, header=True, lineSep=line_end, **_QUOTING, **options)
+        for line_end, files in _files_by_line_end(spark, path).items()
+    ]
+    file = F.col("_metadata.file_path")
+    return reduce(DataFrame.unionByName, [scan.withColumn("_file", file) for scan in scans])
+
+
+def _read_declared(
+    spark: SparkSession, path: str, sep: str, multiline: bool, names: list[str], mode: str
+) -> DataFrame:
+    headers = [*(_header(name, position) for position, name in enumerate(names)), "_malformed"]
+    return _read(
+        spark,
+        path,
+        schema=StructType([StructField(header, StringType()) for header in headers]),
+        sep=sep,
+        multiLine=multiline,
+        mode=mode,
+        enforceSchema=False,
+        columnNameOfCorruptRecord="_malformed",
+    ).toDF(*names, "_malformed", "_file")
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    def line_end(file: str) -> str:
+        header = StoragePath(spark, file).read_start(_HEADER_BYTES).partition(b"\n")[0]
+        return "\r\n" if header.endswith(b"\r") else "\n"
+
+    files, groups = sorted(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, ending in zip(files, pool.map(line_end, files), strict=True):
+            groups[ending].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    return groups if len(groups) > 1 else {next(iter(groups), "\n"): [path]}
+
+
+def _declared_types(schema: StructType | str) -> dict[str, str]:
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return {field.name: field.dataType.simpleString() for field in declared}
+
+
+def _unmarked(name: str, null_markers: Collection[str]) -> Column:
+    return F.when(~column(name).isin(list(null_markers)), column(name))
+
+
+def _typed(name: str, kind: str, null_markers: Collection[str]) -> Column:
+    return column(name) if kind == "string" else _unmarked(name, null_markers).try_cast(kind)
+
+
+def _bad_value(name: str, kind: str, null_markers: Collection[str]) -> Column:
+    return F.when(_typed(name, kind, null_markers).isNull(), _unmarked(name, null_markers))
 
 
 def _narrowest_type(field: Column) -> Column:

@@ -1,4 +1,4 @@
-"""A flat folder of ordinary files, written and listed by the executors.
+"""Folders of ordinary files, written, listed and read by the executors.
 
 Executors reach the folder through Arrow's file systems, so it must be on HDFS, an object store
 or a mount that they all share. The task functions are closures that use nothing else from this
@@ -8,8 +8,9 @@ package, so they run on workers that don't have it installed.
 import os
 import re
 import uuid
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -18,10 +19,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import column, columns
 from tallyhouse.plans.scalars import single_row
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.sizing import spread_work
 from tallyhouse.sources.storage import StoragePath
 
 MAX_NAME_BYTES = 255
 _LISTING_BATCH = 10_000
+_CONTENT_BATCH_BYTES = 16 << 20
+_ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_ns bigint"
+_ENTRY_FIELDS = pa.schema(
+    {"path": "string", "is_folder": "bool", "size_bytes": "int64", "modified_ns": "int64"}
+)
 # Names that stay inside the folder and don't start like a hidden or bookkeeping file.
 _PLAIN_NAME = r"\A[^._/\\\x00][^/\\\x00]*\z"
 
@@ -55,38 +63,91 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """`(name, size_bytes)` of each regular file directly in a folder.
 
     Unlike Spark's `binaryFile` source this includes empty files. Names starting with `.` or `_`
-    are bookkeeping and left out. A folder can only be read front to back, so one task streams
-    the bare names; the per-file lookups, which take the time, are spread over the cluster.
+    are bookkeeping and left out.
     """
-    filesystem, base = arrow_location(StoragePath(spark, path))
+    entries = _entries(single_row(spark).select(F.lit("").alias("path")), StoragePath(spark, path))
+    files = entries.where(F.col("size_bytes").isNotNull() & ~F.col("path").rlike(r"\A[._]"))
+    return files.select(F.col("path").alias("name"), "size_bytes")
 
-    def entry_names() -> Iterator[str]:
-        if isinstance(filesystem, arrow_fs.LocalFileSystem):
-            with os.scandir(base) as entries:
-                yield from (entry.name for entry in entries)
-        else:
-            entries = filesystem.get_file_info(arrow_fs.FileSelector(base))
-            yield from (entry.base_name for entry in entries)
 
-    def read_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names in batched(entry_names(), _LISTING_BATCH):
-            yield pa.record_batch({"name": list(names)})
+def walk_files(spark: SparkSession, path: str) -> DataFrame:
+    """The relative `path`, `size_bytes` and `modified_ns` of every file in or below a folder.
 
-    def add_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    No name is left out. The folders of each level are listed in parallel.
+    """
+    folders, levels = single_row(spark).select(F.lit("").alias("path")), []
+    while not folders.isEmpty():
+        levels.append(materialize(_entries(folders, StoragePath(spark, path)), "listing"))
+        inside = F.concat("path", F.lit("/")).alias("path")
+        folders = spread_work(levels[-1].where("is_folder").select(inside), "path")
+    return reduce(DataFrame.union, levels).where(F.col("size_bytes").isNotNull()).drop("is_folder")
+
+
+def read_files(files: DataFrame, folder: str, max_bytes: int) -> DataFrame:
+    """Add `file_bytes` to rows of `walk_files`; null for a file that is larger, or gone."""
+    filesystem, base = arrow_location(StoragePath(files.sparkSession, folder))
+
+    def content(path: str, size: int) -> bytes | None:
+        if size > max_bytes:
+            return None
+        try:
+            with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                return stream.read(size)
+        except FileNotFoundError:
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = filesystem.get_file_info([f"{base}/{n}" for n in batch["name"].to_pylist()])
-            sizes = [entry.size if entry.is_file else None for entry in found]
-            yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
-
-    return (
-        single_row(spark)
-        .select(F.lit(base))
-        .mapInArrow(read_names, "name string")
-        .where(~F.col("name").rlike(r"\A[._]"))
-        .repartition(spark.sparkContext.defaultParallelism, "name")
-        .mapInArrow(add_sizes, "name string, size_bytes bigint")
-        .where(F.col("size_bytes").isNotNull())
-    )
+            first, held, contents = 0, 0, []
+            wanted = zip(batch["path"].to_pylist(), batch["size_bytes"].to_pylist(), strict=True)
+            for end, (path, size) in enumerate(wanted, start=1):
+                contents.append(content(path, size))
+                held += len(contents[-1] or b"")
+                if held >= _CONTENT_BATCH_BYTES or end == batch.num_rows:
+                    yield batch[first:end].append_column("file_bytes", pa.array(contents, "binary"))
+                    first, held, contents = end, 0, []
+
+    schema = files.schema.toNullable().add("file_bytes", "binary")
+    return spread_work(files, "path").mapInArrow(read, schema)
+
+
+def _entries(folders: DataFrame, root: StoragePath) -> DataFrame:
+    """What lies directly in each folder `path` below the root; only regular files have a size.
+
+    One folder can only be read front to back. A store's listing comes with the sizes. On a mount
+    a task streams the bare names, and the lookups of sizes, which take the time, are spread.
+    """
+    filesystem, base = arrow_location(root)
+    is_mount = isinstance(filesystem, arrow_fs.LocalFileSystem)
+
+    def described(path: str, info: arrow_fs.FileInfo) -> tuple:
+        is_folder = info.type == arrow_fs.FileType.Directory
+        return path, is_folder, info.size if info.is_file else None, info.mtime_ns
+
+    def names_on_mount(folder: str) -> Iterator[tuple]:
+        with os.scandir(f"{base}/{folder}") as entries:
+            for entry in entries:
+                if not (entry.is_symlink() and entry.is_dir()):
+                    yield folder + entry.name, None, None, None
+
+    def look_up(path: str) -> Iterator[tuple]:
+        yield described(path, filesystem.get_file_info(f"{base}/{path}"))
+
+    def entries_in_store(folder: str) -> Iterator[tuple]:
+        for info in filesystem.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}")):
+            yield described(folder + info.base_name, info)
+
+    def expand(paths: DataFrame, step: Callable[[str], Iterator[tuple]]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            each = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+            for page in batched(chain.from_iterable(map(step, each)), _LISTING_BATCH):
+                yield pa.record_batch(list(zip(*page, strict=True)), schema=_ENTRY_FIELDS)
+
+        return paths.mapInArrow(run, _ENTRY)
+
+    if is_mount:
+        return expand(spread_work(expand(folders, names_on_mount), "path"), look_up)
+    return expand(folders, entries_in_store)
 
 
 def arrow_location(location: StoragePath) -> tuple[arrow_fs.FileSystem, str]:

@@ -14,6 +14,7 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._jvm = spark._jvm
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)
 
@@ -66,6 +67,16 @@ class StoragePath:
         finally:
             stream.close()
 
+    def read_start(self, size: int) -> bytes:
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
+        codec, stream = codecs.getCodec(self._path), self._fs.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = self._at(self._path.suffix(f".{uuid.uuid4().hex}.draft"))

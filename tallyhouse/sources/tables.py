@@ -1,12 +1,13 @@
 """Parquet output tables that can be replaced or merged into safely.
 
-A table is one full version plus the changed rows merged since. A merge writes only those rows,
-so its cost follows the batch and not the table. Each version records the table's schema, its
-merge keys and the earlier versions that it builds on.
+A table is a stack of layers, each a Parquet folder whose rows replace those of the same key
+below. A merge writes only the changed rows, as a new layer. Beyond `MAX_LAYERS` the writer folds
+the small layers on top into one, so a read opens few of them however many merges there were.
+Each version records the table's schema, its merge keys and its layers.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.columns import Names, as_list, columns
 from tallyhouse.sources.storage import StoragePath
-from tallyhouse.sources.versions import Version, commit_version, newest_version
+from tallyhouse.sources.versions import Version, draft_folder, newest_version, publish_folder
+
+MAX_LAYERS = 8
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
@@ -32,7 +35,9 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
 
 def write_table(df: DataFrame, location: str) -> DataFrame:
     """Make `df` the whole content of the table, and return it as read from there."""
-    return _read_version(df.sparkSession, _commit(df, location, df.write.parquet))
+    layer = draft_folder(df.sparkSession, location)
+    df.write.parquet(layer)
+    return _read_version(df.sparkSession, _publish(df, layer))
 
 
 def write_split(
@@ -51,13 +56,10 @@ def write_split(
         raise ValueError(f"rows were sent to {sorted(unknown)}, not one of {list(tables)}")
 
     def publish(name: str) -> DataFrame:
-        def adopt_rows(path: str) -> None:
-            rows = staging.child(f"_table={name}")
-            rows.create_folder()
-            rows.move_to(StoragePath(spark, path))
-
-        kept = df.select(columns(tables[name]))
-        return _read_version(spark, _commit(kept, parent.child(name).uri, adopt_rows))
+        rows, layer = staging.child(f"_table={name}"), draft_folder(spark, parent.child(name).uri)
+        rows.create_folder()
+        rows.move_to(StoragePath(spark, layer))
+        return _read_version(spark, _publish(df.select(columns(tables[name])), layer))
 
     return [publish(name) for name in tables]
 
@@ -67,16 +69,23 @@ def merge_into(changes: DataFrame, location: str, keys: Names) -> None:
 
     `changes` holds one row per key, and must have the table's columns and merge keys. Merging the
     same rows again leaves the content as it is, which makes a replayed streaming batch harmless.
+    Merging no rows into an existing table adds no version.
     """
-    keys, builds_on = as_list(keys), []
-    if current := newest_version(changes.sparkSession, location):
+    spark, keys = changes.sparkSession, as_list(keys)
+    if current := newest_version(spark, location):
         stored, given = _schema(current).simpleString(), changes.schema.simpleString()
         if given != stored:
             raise ValueError(f"cannot merge {given} into {location}, which holds {stored}")
         if current.properties["keys"] not in ([], keys):
             raise ValueError(f"{location} is merged by {current.properties['keys']}, not {keys}")
-        builds_on = [*current.properties["builds_on"], current.path.rpartition("/")[2]]
-    _commit(changes, location, changes.write.parquet, keys, builds_on)
+    layer = draft_folder(spark, location)
+    changes.write.parquet(layer)
+    if current and spark.read.schema(changes.schema).parquet(layer).isEmpty():
+        StoragePath(spark, layer).remove_own_folder()
+        return
+    merged = _publish(changes, layer, keys, _layers(current) if current else [])
+    if len(_layers(merged)) > MAX_LAYERS:
+        _fold_top_layers(spark, location, merged)
 
 
 def compact_table(spark: SparkSession, location: str) -> DataFrame:
@@ -84,25 +93,36 @@ def compact_table(spark: SparkSession, location: str) -> DataFrame:
     return write_table(read_table(spark, location), location)
 
 
-def _commit(
-    df: DataFrame,
-    location: str,
-    write: Callable[[str], None],
-    keys: Sequence[str] = (),
-    builds_on: Sequence[str] = (),
+def _fold_top_layers(spark: SparkSession, location: str, version: Version) -> None:
+    """Fold the top two layers, and each next one that is not much larger than those above it."""
+    layers, reader = _layers(version), spark.read.schema(_schema(version))
+    kept, folded_rows = len(layers) - 2, reader.parquet(*layers[-2:]).count()
+    while kept and (rows := reader.parquet(layers[kept - 1]).count()) <= 2 * folded_rows:
+        kept, folded_rows = kept - 1, folded_rows + rows
+    folded, layer = _read_version(spark, version, kept), draft_folder(spark, location)
+    folded.hint("rebalance").write.parquet(layer)
+    _publish(folded, layer, version.properties["keys"], layers[:kept])
+
+
+def _publish(
+    df: DataFrame, layer: str, keys: Sequence[str] = (), below: Sequence[str] = ()
 ) -> Version:
+    builds_on = [path.rpartition("/")[2] for path in below]
     properties = {"schema": df.schema.jsonValue(), "keys": keys, "builds_on": builds_on}
-    return commit_version(df.sparkSession, location, write, **properties)
+    return publish_folder(df.sparkSession, layer, **properties)
 
 
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.properties["schema"])
 
 
-def _read_version(spark: SparkSession, version: Version) -> DataFrame:
+def _layers(version: Version) -> list[str]:
     location = version.path.rpartition("/")[0]
-    earlier = [f"{location}/{name}" for name in version.properties["builds_on"]]
-    full, *merged = *earlier, version.path
+    return [*(f"{location}/{name}" for name in version.properties["builds_on"]), version.path]
+
+
+def _read_version(spark: SparkSession, version: Version, lowest_layer: int = 0) -> DataFrame:
+    full, *merged = _layers(version)[lowest_layer:]
     reader = spark.read.schema(_schema(version))
     if not merged:
         return reader.parquet(full)

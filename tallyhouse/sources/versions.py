@@ -1,12 +1,14 @@
 """Outputs that are replaced by adding a version, never by deleting the previous one.
 
-A location holds numbered folders. A folder counts once its `_COMMITTED` file exists, so a job
-that dies midway leaves the earlier content readable and can simply be run again. Each location
-takes one writer at a time.
+A location holds numbered folders. A folder counts once the record of the same number in
+`_commits` names it, so a job that dies midway leaves the earlier content readable and can simply
+be run again. Nothing is ever listed: the newest of n records is found by about 2 log n probes.
+Each location takes one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,9 +16,6 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.sources.storage import StoragePath
 
-_MARKER = "_COMMITTED"
-_FOLDER_PATTERN = "v" + "[0-9]" * 10 + "-*"
-
 
 class Version(NamedTuple):
     """A committed folder and the properties that its writer recorded."""
@@ -29,20 +28,45 @@ def commit_version(
     spark: SparkSession, location: str, write: Callable[[str], None], **properties: object
 ) -> Version:
     """Let `write` fill a new folder under `location`, then make that folder the newest version."""
+    folder = draft_folder(spark, location)
+    write(folder)
+    return publish_folder(spark, folder, **properties)
+
+
+def draft_folder(spark: SparkSession, location: str) -> str:
+    """An unused path for the next version's data."""
+    root = StoragePath(spark, location)
+    return root.child(f"v{_commit_count(root) + 1:010d}-{uuid.uuid4().hex[:8]}").uri
+
+
+def publish_folder(spark: SparkSession, folder: str, **properties: object) -> Version:
+    """Make a filled `draft_folder` the newest version."""
+    location, _, name = folder.rpartition("/")
     root = StoragePath(spark, location)
-    last = next(root.names_descending(_FOLDER_PATTERN), "v0-")
-    number = int(last.removeprefix("v").partition("-")[0]) + 1
-    folder = root.child(f"v{number:010d}-{uuid.uuid4().hex[:8]}")
-    write(folder.uri)
-    folder.child(_MARKER).create_text(json.dumps(properties))
-    return Version(folder.uri, properties)
+    _record(root, _commit_count(root) + 1).create_text(json.dumps([name, properties]))
+    return Version(folder, properties)
 
 
 def newest_version(spark: SparkSession, location: str) -> Version | None:
     """The current version, or None if nothing was committed yet."""
     root = StoragePath(spark, location)
-    for name in root.names_descending(_FOLDER_PATTERN):
-        marker = root.child(f"{name}/{_MARKER}")
-        if marker.exists():
-            return Version(root.child(name).uri, json.loads(marker.read_text()))
-    return None
+    if not (count := _commit_count(root)):
+        return None
+    name, properties = json.loads(_record(root, count).read_text())
+    return Version(root.child(name).uri, properties)
+
+
+def _record(root: StoragePath, number: int) -> StoragePath:
+    return root.child(f"_commits/{number:010d}.json")
+
+
+def _commit_count(root: StoragePath) -> int:
+    """Records are numbered from 1 without gaps, so doubling and then halving finds the last."""
+
+    def is_missing(number: int) -> bool:
+        return not _record(root, number).exists()
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1

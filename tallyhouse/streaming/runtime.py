@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.columns import Names
+from tallyhouse.plans.scratch import scratch_scope
 from tallyhouse.sources.catalog import SCHEMAS
 from tallyhouse.sources.storage import StoragePath
 from tallyhouse.sources.tables import merge_into
@@ -70,11 +71,16 @@ def process_batches(
     After a crash the last batch comes again, so `process` must be idempotent. With an interval
     such as `"1 minute"` the query runs until stopped; without one it ends once it has caught up.
     """
+
+    def run_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            process(batch)
+
     conf = stream.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _batch_id: process(batch))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", progress_path)
         .trigger(**trigger)
     )

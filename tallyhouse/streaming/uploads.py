@@ -2,49 +2,14 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.files.store import content_size, ingest_files
 from tallyhouse.files.validation import ALLOWED_EXTENSIONS, MAX_UPLOAD_BYTES, validate_files
 from tallyhouse.functions.values import sum_or_zero
-from tallyhouse.streaming.runtime import (
-    FILES_PER_BATCH,
-    drop_redeliveries,
-    file_source,
-    maintain_table,
-    process_batches,
-)
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_dropped_files(
-    spark: SparkSession,
-    folder: str,
-    max_bytes: int = MAX_UPLOAD_BYTES,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Stream the ordinary files that appear in a folder as uploads, timed by their modification.
-
-    Files above `max_bytes` are never opened and come without content. Spark's file source reads
-    each path once, and passes over empty files and names that start with `.` or `_`.
-    """
-
-    def uploads(fitting: bool) -> DataFrame:
-        reader = file_source(spark, _BINARY_FILE_SCHEMA, files_per_batch)
-        files = reader.load(folder, "binaryFile", recursiveFileLookup=True)
-        size = F.col("length")
-        return files.where(size <= max_bytes if fitting else size > max_bytes).select(
-            F.xxhash64("path", "modificationTime").alias("request_id"),
-            _in_utc(F.col("modificationTime")).alias("received_at"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            size.alias("content_length"),
-            (F.col("content") if fitting else F.lit(None)).alias("file_bytes"),
-        )
-
-    return uploads(fitting=True).union(uploads(fitting=False))
+from tallyhouse.streaming.runtime import drop_redeliveries, maintain_table, process_batches
 
 
 def ingest_stream(
@@ -89,9 +54,3 @@ def track_upload_outcomes(
         .agg(F.count("*").alias("upload_count"), sum_or_zero("size").alias("byte_count"))
     )
     return maintain_table(hourly, table_path, keys, progress_path, interval)
-
-
-def _in_utc(instant: Column) -> Column:
-    """An instant as the UTC wall-clock time that the request log uses."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

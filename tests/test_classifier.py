@@ -176,3 +176,32 @@ def test_replies_name_the_nearest_class_in_batch_and_stream_alike(spark):
     agreement = fmean(nearest(requests[r[0]]) == r[2] for r in replies if r[1] == "scored")
     assert agreement >= 0.9
     assert_rows(streams.prediction_stream_scoring(spark, folder), replies)
+
+
+def test_the_model_does_not_depend_on_the_file_layout(spark):
+    samples = load_input(spark, data_folder("sf0.01"), "wine_samples")
+
+    def trees(table):
+        model = forest.train_classifier(table, FEATURES, "target", 1, 3, max_training_rows=900)
+        return model.stages[1].toDebugString.partition("\n")[2]
+
+    assert trees(samples.coalesce(1)) == trees(samples.repartition(40))
+
+
+def test_the_most_accurate_depth_is_saved(spark, empty_folder, tmp_path):
+    folder, location = data_folder("sf0.001"), str(tmp_path)
+    trials = wine.run_depth_selection(spark, table_path(folder, "wine_samples"), location, [1, 30])
+    rows = trials.collect()
+    assert len(rows) == 2 * len(usable_samples(folder))
+
+    def share_right(depth: int, held_out: bool) -> float:
+        chosen = [row for row in rows if (row.max_depth, row.held_out) == (depth, held_out)]
+        return fmean(row.target == row.prediction for row in chosen)
+
+    best = max([1, 30], key=lambda depth: share_right(depth, True))
+    expected = [(depth, share_right(depth, True), depth == best) for depth in (1, 30)]
+    assert_rows(trials.select("max_depth", "accuracy", "chosen").distinct(), expected)
+    assert share_right(1, False) < 0.99 <= share_right(30, False)
+    assert forest.load_model(spark, location).stages[1].getMaxDepth() == best
+    nothing = wine.wine_depth_selection(spark, empty_folder)
+    assert (nothing.dtypes, nothing.count()) == (trials.dtypes, 0)

@@ -18,18 +18,19 @@ ORDER_FILE = (
     "1\t1\t\t2\tSoup\t[Leek]\t$8.50 \n"
     "2\t1\t\t1\tTea\t\tcomped\n"
     "3\t2\t\t1\tTea\t\t\n"
+    "4\t2\tNA\tmany\tTea\t\t$1\n"
 )
 
 
 def test_loading_twice_quarantines_bad_prices_and_doubles_nothing(spark, tmp_path, capsys):
     source, output = tmp_path / "orders.tsv", str(tmp_path / "output")
     source.write_text(ORDER_FILE)
-    for _ in range(2):
-        cli.main(["load-orders", "--input-path", str(source), "--output-path", output])
+    for options in ([], ["--no-multiline", "--null-markers", "NA"]):
+        cli.main(["load-orders", "--input-path", str(source), "--output-path", output, *options])
     lines = read_table(spark, f"{output}/lines").select("line_no", "revenue", "status")
     assert_rows(lines, [(1, 17, "ok"), (3, None, "missing_price")])
-    quarantine = read_table(spark, f"{output}/quarantine").select("line_no", "item_price")
-    assert_rows(quarantine, [(2, "comped")])
+    quarantine = read_table(spark, f"{output}/quarantine").select("item_price", "bad_value")
+    assert_rows(quarantine, [("comped", None), ("$1", "many")])
     assert "bad_price" in capsys.readouterr().out
 
 

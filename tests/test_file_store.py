@@ -56,11 +56,49 @@ def test_batches_merge_in_any_order_and_repeats_write_nothing(spark, odd_folder,
     records = read_records(odd_folder, "web_requests")
     requests = uploads.on_route(load_input(spark, odd_folder, "web_requests"), "upload")
     store, rejects = str(tmp_path / "store"), str(tmp_path / "rejects")
+    versions = []
     for day in (8, 7, 8):
         ingest_files(requests.where(F.day("received_at") == day), store, rejects)
+        versions.append(newest_version(spark, store))
     assert_rows(describe_files(read_table(spark, store)), catalogue(records))
     assert_rows(read_table(spark, rejects), rejections(records))
-    assert spark.read.parquet(newest_version(spark, store).path).isEmpty()
+    assert versions[2] == versions[1]
+    assert "file_bytes" not in physical_plan(describe_files(read_table(spark, store)))
+
+
+def test_the_upload_policy_reaches_batch_and_stream(spark, odd_folder, tmp_path):
+    log, policy = f"{odd_folder}/web_requests.parquet", {"allowed": ["txt"], "max_bytes": 1_000}
+    expected = winners_under(read_records(odd_folder, "web_requests"), (".txt",), 1_000).items()
+    paths = [str(tmp_path / name) for name in "abcde"]
+    for stored in (
+        uploads.run_ingest(spark, log, *paths[:2], **policy),
+        streams.run_file_ingest(spark, log, *paths[2:], **policy),
+    ):
+        assert_rows(stored.select("stored_name", "request_id"), expected)
+
+
+def winners_under(records: list[dict], endings: tuple[str, ...], limit: int) -> dict[str, int]:
+    return {
+        clean_name(each["file_name"]): each["request_id"]
+        for each in in_request_order(records, "upload")
+        if each["file_bytes"] is not None and (each["file_name"] or "").lower().endswith(endings)
+        for declared in [each["content_length"]]
+        if (len(each["file_bytes"]) if declared is None else declared) <= limit
+    }
+
+
+def test_the_impact_of_a_new_policy(spark, data_dir):
+    records = read_records(data_dir, "web_requests")
+    old = {name: each["request_id"] for name, each in final_store(records).items()}
+    new = winners_under(records, (".txt", ".json", ".csv", ".pdf"), 1_000)
+
+    def effect(name: str) -> str:
+        if name in old and name in new:
+            return "same" if old[name] == new[name] else "replaced"
+        return "removed" if name in old else "added"
+
+    expected = [(name, old.get(name), new.get(name), effect(name)) for name in old | new]
+    assert_rows(uploads.upload_policy_impact(spark, data_dir), expected)
 
 
 def test_merge_outcomes(spark, data_dir):

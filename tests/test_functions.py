@@ -53,7 +53,8 @@ def test_line_amounts_survive_zero_and_extreme_quantities(spark):
 
 def test_capitalize_touches_only_the_first_character(spark):
     expected = {"at hOME": "At home", " Baker": " baker", "éCLAIR": "Éclair", "": "", None: None}
-    assert_maps(spark, capitalize, expected)
+    special = {text: text.capitalize() for text in ("ßA", "ǆX", "ΑΣ", "Σ", "İX", "ﬁN", "😀A")}
+    assert_maps(spark, capitalize, expected | special)
 
 
 def test_split_tokens_flattens_and_keeps_empty_items(spark):
@@ -117,6 +118,9 @@ def test_request_bodies_are_judged_like_a_strict_json_parser(spark):
         *[f'{{"data": [1, {last}]}}' for last in ("9" * 50, "0.1234567890123456789", "5e-324")],
         '{"data": [1, 2], "data": "x"}',
         '{"data": "x", "data": [1, 2]}',
+        '{"data": [1, 2], "data": {"a": 1, "a": 2}}',
+        '{"data": [1, 2], "data": [{"a": 1, "a": 2}]}',
+        '{"data": {"a": 1, "a": 2}, "data": [1, 2]}',
         '{"d\\u0061ta": [1, 2], "seal": "mine"}',
         '{"data": "[1, 2]"}',
         '{"Data": [1, 2]}',

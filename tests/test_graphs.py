@@ -57,6 +57,13 @@ def test_a_chain_is_never_mistaken_for_the_loop_beside_it(spark, length, top):
     assert_rows(resolve_roots(forest, "id", "parent", "value"), expected)
 
 
+def test_a_manager_of_many_managers_is_spread_over_tasks(spark, tiny_tasks):
+    rows = [(0, None, 1), *[(node, max(node - 60, 0), 1) for node in range(1, 181)]]
+    depths = {node: (node + 59) // 60 for node, *_ in rows}
+    expected = [(node, 0, depth, depth + 1, depth == 3) for node, depth in depths.items()]
+    assert_rows(resolve_roots(frame(spark, rows, FOREST), "id", "parent", "value"), expected)
+
+
 def test_components_of_a_graph_with_a_hub(spark, tiny_tasks):
     random = Random(3)
     edges = [(random.randrange(200), random.randrange(200)) for _ in range(130)]

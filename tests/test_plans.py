@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
 from time import perf_counter
 from types import SimpleNamespace
@@ -10,10 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.series import series_max_gain
+from tallyhouse.operators import sequences
+from tallyhouse.operators.joins import left_join
 from tallyhouse.operators.products import leave_one_out_product
 from tallyhouse.operators.ranking import top_values
+from tallyhouse.operators.reconciliation import match_zero_sum_triples
 from tallyhouse.plans.scalars import combine_results
-from tallyhouse.plans.scratch import materialize, shared_folder
+from tallyhouse.plans.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.plans.sizing import ROWS_PER_TASK_SETTING
 from tallyhouse.plans.skew import balanced_join, lookup_join
 from tallyhouse.plans.slices import Running, slice_groups
@@ -139,6 +143,48 @@ def test_a_key_that_is_hot_only_in_its_pairs_is_balanced_though_the_input_is_tin
         assert largest_task_share(pairs) < 0.15
 
 
+def test_amounts_with_one_remainder_are_matched_in_balanced_tasks(spark):
+    sevens = spark.range(-800, 800).selectExpr("0 AS key", "7 * id AS value")
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        triples = match_zero_sum_triples(sevens, "key", "value")
+        assert largest_task_share(triples) < 0.25
+    pairs = ((low, mid) for low in range(-800, 0) for mid in range(low + 1, 400))
+    expected = {(0, 7 * a, 7 * b, -7 * (a + b)) for a, b in pairs if b < -a - b < 800}
+    found = rows_of(triples)
+    assert (len(found), set(found)) == (len(expected), expected)
+
+
+@pytest.mark.parametrize(
+    ("operator", "scans"),
+    [
+        (lambda df: sequences.longest_distinct_run(df, "key", "id", "symbol"), 2),
+        (lambda df: sequences.longest_tolerant_streak(df, "key", "id", "symbol", 1), 2),
+        (lambda df: sequences.validate_nesting(df, "key", "id", "symbol"), 2),
+        (lambda df: sequences.drop_nth_from_end(df, "key", "id", 2), 2),
+        (lambda df: left_join(df, frame(df.sparkSession, [(1,)], "key bigint"), "key"), 1),
+    ],
+    ids=["distinct run", "tolerant streak", "nesting", "nth from end", "small lookup"],
+)
+def test_how_often_the_input_is_read(spark, operator, scans):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(9_000, numPartitions=1).selectExpr("id", "id % 3 AS key", "'(' AS symbol")
+    rows_of(operator(table.mapInArrow(counted, table.schema)))
+    assert rows_read.value == scans * 9_000
+
+
+def test_a_scope_frees_its_scratch_tables(spark):
+    with scratch_scope():
+        file = Path(materialize(spark.range(3), "numbers").inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_sliced_operators_read_only_the_columns_they_need(spark, odd_folder, tiny_tasks):
     plan = physical_plan(series_max_gain(spark, odd_folder))
     assert "ReadSchema: struct<log_id:bigint,series_id:bigint,price:bigint>" in plan

@@ -1,5 +1,6 @@
 """Operators on ordered series, against definitions that try every stretch, pair or triple."""
 
+from decimal import Decimal
 from itertools import combinations, product
 from random import Random
 
@@ -172,6 +173,17 @@ def test_match_zero_sum_triples(spark, block_size):
     assert_rows(match_zero_sum_triples(table, "key", "value", block_size), expected)
 
 
+def test_decimal_amounts_are_matched_exactly(spark):
+    amounts = [Decimal(text) for text in "40.00 60.75 40.25 59.75 -100.75 0.40 0.50 0.60".split()]
+    table = as_table(spark, [amounts], "decimal(18,2)")
+    pair = 2, amounts[2], 3, amounts[3]
+    assert_rows(match_pair_sum(table, "key", "at", "value", 100), [(0, *pair)])
+    triple = amounts[4], amounts[0], amounts[1]
+    assert_rows(match_zero_sum_triples(table, "key", "value"), [(0, *triple)])
+    with pytest.raises(TypeError, match="integers or decimals"):
+        match_zero_sum_triples(as_table(spark, [[0.5]], "double"), "key", "value")
+
+
 def test_intervals_merge_when_they_touch_and_across_pieces(spark):
     rows = [("a", 1, 10), ("a", 2, 3), ("a", 10, 12), ("a", 13, 14), ("a", 20, 19), (None, 1, 2)]
     rows += [("long", 0, 300), *[("long", 3 * n, 3 * n + 1) for n in range(102)]]

@@ -1,5 +1,6 @@
 """Delimited text, output tables and folders of files. The garbled text is made up."""
 
+import gzip
 import math
 from pathlib import Path
 from random import Random
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import profiles
-from tallyhouse.jobs.exports import SEPARATORS
+from tallyhouse.jobs.exports import SEPARATORS, run_text_load
 from tallyhouse.sources.catalog import SCHEMAS
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.folders import list_files, write_files
 from tallyhouse.sources.literal import from_columns
 from tallyhouse.sources.tables import (
+    MAX_LAYERS,
     compact_table,
     merge_into,
     read_table,
@@ -22,7 +24,7 @@ from tallyhouse.sources.tables import (
     write_table,
 )
 from tallyhouse.sources.versions import newest_version
-from tests.support import assert_rows, frame, read_records
+from tests.support import assert_rows, frame, read_records, settings
 
 KEYED = "key int, value string"
 
@@ -56,11 +58,44 @@ def test_types_are_inferred_from_all_fields(spark, tmp_path):
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_windows_line_ends(spark, tmp_path, multiline):
-    path = tmp_path / "windows.csv"
-    path.write_bytes(b"key,value\r\n1,a\r\n2,b\r\n")
-    table = read_delimited(spark, str(path), schema=KEYED, multiline=multiline, line_sep="\r\n")
-    assert_rows(table, [(1, "a"), (2, "b")])
+def test_each_file_has_its_own_line_end(spark, tmp_path, multiline):
+    (tmp_path / "from windows.csv").write_bytes(b"key,value\r\n1,a\r\n2,b\r\n")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"key,value\r\n3,c\r\n"))
+    (tmp_path / "unix.csv").write_bytes(b"key,value\n4,d\n")
+    for schema in (KEYED, None):
+        table = read_delimited(spark, str(tmp_path), schema=schema, multiline=multiline)
+        assert table.columns == ["key", "value"]
+        assert_rows(table, [(1, "a"), (2, "b"), (3, "c"), (4, "d")])
+
+
+def test_quoted_line_breaks_survive_windows_line_ends(spark, tmp_path):
+    (tmp_path / "windows.csv").write_bytes(b'key,value\r\n1,"a\r\nb\nc\r"\r\n2,\r\n')
+    assert_rows(read_delimited(spark, str(tmp_path), schema=KEYED), [(1, "a\r\nb\nc\r"), (2, None)])
+
+
+def test_null_markers_spare_text_columns(spark, tmp_path):
+    (tmp_path / "marked.csv").write_text("key,value\nNA,NA\n2,b\n")
+    for schema in (KEYED, None):
+        table = read_delimited(spark, str(tmp_path), schema=schema, null_markers=["NA"])
+        assert_rows(table, [(None, "NA"), (2, "b")])
+
+
+def test_lines_that_do_not_fit_are_quarantined_with_their_text(spark, tmp_path):
+    source, output = tmp_path / "untidy.csv", str(tmp_path / "output")
+    source.write_text('key,value\n1,a\ntwo,"b,c"\n3,d,e\n')
+    loaded = run_text_load(spark, str(source), output, KEYED)
+    expected = [(1, "a", "ok", None), (None, "b,c", "mistyped", "two"), (3, "d", "mistyped", None)]
+    assert_rows(loaded, expected)
+    raw_lines = read_table(spark, f"{output}/quarantine").select("raw_line")
+    assert_rows(raw_lines, [('two,"b,c"',), ("3,d,e",)])
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_bytes(b"key,value\r\n" + b"1,a\r\n" * 20_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 9_999}):
+        table = read_delimited(spark, str(tmp_path), schema=KEYED, multiline=False)
+        assert table.rdd.getNumPartitions() >= 10
+        assert_rows(table, [(1, "a")] * 20_000)
 
 
 @pytest.mark.parametrize("text", ["value,key\n1,2\n", "key,value\none,a\n"])
@@ -122,6 +157,23 @@ def test_merges_replace_whole_rows_and_survive_compaction(spark, tmp_path):
     assert_rows(read_table(spark, table), [*expected, (4, "d")])
 
 
+def test_many_merges_leave_few_layers(spark, tmp_path):
+    table, expected = str(tmp_path), {key: "first" for key in range(100)}
+    write_table(frame(spark, expected.items(), KEYED), table)
+    base = newest_version(spark, table).path.rpartition("/")[2]
+    for number in range(2 * MAX_LAYERS + 1):
+        expected[97 + number % 5] = str(number)
+        merge_into(frame(spark, [(97 + number % 5, str(number))], KEYED), table, "key")
+    layers = {Path(file).parent.name for file in read_table(spark, table).inputFiles()}
+    assert base in layers
+    assert len(layers) <= MAX_LAYERS
+    assert_rows(read_table(spark, table), expected.items())
+
+    before = sorted(tmp_path.rglob("*"))
+    merge_into(frame(spark, [], KEYED), table, "key")
+    assert sorted(tmp_path.rglob("*")) == before
+
+
 def test_a_merge_with_other_columns_or_keys_is_refused(spark, tmp_path):
     table, rows = str(tmp_path), frame(spark, [(1, "a")], KEYED)
     merge_into(rows, table, "key")

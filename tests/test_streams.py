@@ -88,11 +88,15 @@ def test_dropped_files_enter_the_store_by_their_modification_time(spark, tmp_pat
         streams.run_folder_ingest(spark, *paths)
         drop("b/my_resume.txt", b"stale", day=1)
         drop("b/tool.exe", b"x", day=1)
+        drop("_notes.txt", b"", day=2)
+        drop("b/c/.profile", b"", day=2)
         stored = streams.run_folder_ingest(spark, *paths)
     expected = [("my_resume.txt", datetime(2025, 3, 20), len(b"current"))]
+    expected += [("notes.txt", datetime(2025, 3, 2), 0)]
     assert_rows(stored.select("stored_name", "received_at", "size_bytes"), expected)
     rejected = read_table(spark, paths[2]).select("file_name", "reason")
-    assert_rows(rejected, [("huge.pdf", "too_large"), ("tool.exe", "bad_type")])
+    bad_types = [("tool.exe", "bad_type"), (".profile", "bad_type")]
+    assert_rows(rejected, [("huge.pdf", "too_large"), *bad_types])
 
 
 def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):

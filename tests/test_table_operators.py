@@ -2,17 +2,17 @@
 
 from math import prod
 from random import Random
-from statistics import correlation, quantiles
+from statistics import correlation, quantiles, stdev
 
 import pytest
 
-from tallyhouse.jobs import orders, students
+from tallyhouse.jobs import names, orders, students
 from tallyhouse.operators import aggregates, joins, ordering, projection, ranking, sets, statistics
 from tallyhouse.operators.correlation import correlations
 from tallyhouse.operators.inspection import table_shape
 from tallyhouse.operators.products import leave_one_out_product
 from tests.odd_tables import NAN
-from tests.support import assert_rows, frame, read_records, rows_of
+from tests.support import assert_rows, frame, physical_plan, read_records, rows_of, settings
 
 
 @pytest.fixture
@@ -83,11 +83,73 @@ def test_nth_highest_always_gives_one_row(spark, n, expected):
     assert_rows(ordering.nth_highest(numbers(spark, [5, 5, 3, None]), "value", n), [(expected,)])
 
 
-def test_deep_ranks_take_the_sliced_path(spark):
+def test_deep_ranks(spark):
     table = spark.range(3_000).selectExpr("'all' AS key", "id % 2000 AS value")
     assert_rows(ordering.nth_highest(table, "value", 1_500), [(500,)])
+    assert_rows(ordering.value_at_rank(table, "value", 1_500), [(500,)])
     expected = [("all", 2_000 - rank, rank) for rank in range(1, 1_501)]
     assert_rows(ranking.top_values(table, "key", "value", 1_500), expected)
+    assert_rows(ranking.ranked_values(table, "value", "key").where("rank <= 1500"), expected)
+
+
+def test_the_rank_routine_follows_its_table(spark):
+    numbers(spark, [1.0], "double").createOrReplaceTempView("readings")
+    ranking.register_nth_highest(spark, "nth_reading", "readings", "value")
+    descending = [1e300, 1000.5, 1000.25, 0.0, -3.0]
+    numbers(spark, [*descending, 0.0, NAN, None], "double").createOrReplaceTempView("readings")
+    answers = spark.sql("SELECT id, nth_reading(int(id)) FROM range(7)")
+    assert_rows(answers, enumerate([None, *descending, None]))
+
+
+@pytest.mark.parametrize("name", ["Count", "total", "rank", "value"])
+def test_a_column_may_have_the_name_of_a_result(spark, name):
+    table = frame(spark, [(5, 1), (5, 1), (7, 1)], f"{name} int, one int")
+    assert rows_of(aggregates.value_counts(table, name)) == [(5, 2), (7, 1)]
+    assert_rows(aggregates.most_frequent(table, name), [(5, 2)])
+    assert_rows(aggregates.duplicate_keys(table, name), [(5, 2)])
+    assert_rows(aggregates.mean_group_total(table, name, "one"), [(2, 1.5)])
+    assert_rows(aggregates.group_share(table, name, "one"), [(5, 1, 2, 1.0), (7, 1, 1, 1.0)])
+    assert_rows(ordering.top_group(table, name, "one"), [(5, 2)])
+    assert_rows(ordering.top_k_groups(table, name, "one", 1), [(5, 2, 1)])
+    assert_rows(ranking.dense_rank_rows(table, name), [(5, 1, 2), (5, 1, 2), (7, 1, 1)])
+    assert_rows(ranking.top_ranked_rows(table, "one", name, 1), [(7, 1, 1)])
+    assert_rows(statistics.exact_median(table, "one", name), [(5, 1.0), (7, 1.0)])
+
+
+def test_a_median_is_matched_exactly_beyond_double_precision(spark):
+    table = numbers(spark, [1, 2**53, 2**53 + 1], "bigint")
+    assert_rows(statistics.rows_at_statistic(table, "value", "median"), [(2**53,)])
+
+
+def test_the_name_report_counts_only_exact_medians(spark, tmp_path):
+    records = [f"{n},{n},N{n},2010,F,AA,{total}\n" for n, total in enumerate([1, 2**53, 2**53 + 1])]
+    source = tmp_path / "names.csv"
+    header = ",record_id,baby_name,birth_year,gender,state_code,births\n"
+    source.write_text(header + "".join(records))
+    report = names.run_report(spark, str(source), str(tmp_path / "report"))
+    assert_rows(report.select("names_at_median"), [(1,)])
+
+
+@pytest.mark.parametrize("values", [[0.0, 1.0, 2.0, 1e200], [0.0, 1e-200, 2e-200, 9e-200]])
+def test_extreme_values_neither_overflow_nor_vanish(spark, values):
+    rows = [(value, float(place)) for place, value in enumerate(values)]
+    table = frame(spark, rows, "value double, place double").repartition(3)
+    expected = correlation([value / values[-1] for value in values], range(4))
+    found = correlations(table, [("value", "value"), ("value", "place")]).select("correlation")
+    assert_rows(found, [(1.0,), (expected,)])
+    deviation = statistics.describe_numeric(table, "value").first().stddev_value
+    assert deviation / stdev(values) == pytest.approx(1)
+
+
+def test_products_of_fractions_are_refused(sales):
+    with pytest.raises(TypeError, match="must hold integers"):
+        leave_one_out_product(sales, "shop.name", "sold: kg")
+
+
+def test_the_distance_filter_reaches_the_scan(spark, odd_folder):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        plan = physical_plan(students.long_commute_day_pupils(spark, odd_folder))
+    assert "GreaterThan(commute_km,10.0)" in plan
 
 
 def test_dense_ranks_within_groups(sales, tiny_tasks):
