@@ -44,11 +44,12 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """A model of three grades: junk, proper prose that is offensive, and sound prose."""
     prose = F.when(F.col("toxic") == 1, OFFENSIVE).otherwise(SOUND)
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, prose)
-    return train_quality(docs, _training_labels(spark, data_dir).withColumn("grade", grade), GRADES)
+    ratings = _training_labels(spark, data_dir).select("doc_id", grade.alias("grade"))
+    return train_quality(_texts(spark, data_dir), ratings, GRADES)
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
@@ -162,7 +163,7 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its expected grade, the probability that it is no junk, and the decision."""
     docs = _texts(spark, data_dir)
-    scores = quality_scores(quality_model(spark, docs, data_dir), "text", min_grade=OFFENSIVE)
+    scores = quality_scores(quality_model(spark, data_dir), "text", min_grade=OFFENSIVE)
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     scored = docs.withColumn("scores", scores).select("doc_id", held_out, "scores.*")
     return scored.withColumn("keep", F.col("tail_probability") >= 0.5)

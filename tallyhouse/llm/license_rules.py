@@ -134,9 +134,10 @@ def _gnu_versions() -> list[tuple[str, str, str]]:
         ("gfdl", "documentation", f"free documentation {_LICENSE}", ["1 3", "1 2", "1 1"]),
     ]
     publisher = "(?:as published by the free software foundation )?(?:either )?"
+    endings = [("-or-later", f" {_OR_LATER}"), ("", "")]
     signatures = []
     for short, keywords, name, versions in families:
-        for version, (suffix, ending) in product(versions, [("-or-later", f" {_OR_LATER}"), ("", "")]):
+        for version, (suffix, ending) in product(versions, endings):
             label, major = f"{short}-{version.replace(' ', '.')}{suffix}", version[0]
             joined = f"{short} {short}{major} {short}v{major}"
             abbreviated = f"{short}(?: |(?=v?{major})){_v(version)}{ending}"
@@ -315,7 +316,7 @@ FAMILY_MENTIONS = _tier(
 _NOTICES = _tier(
     0.3,
     ("creative-commons", "commons", "creative commons"),
-    ("public-domain", "domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
+    ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "gemeinfrei domaine", "gemeinfrei|dans le domaine public"),
     ("non-commercial", "commercial noncommercial", "for non ?commercial (?:use|purposes) only"),
     ("non-commercial", "commercial", "commercial use is (?:strictly )?(?:prohibited|forbidden)"),

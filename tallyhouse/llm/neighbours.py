@@ -207,5 +207,6 @@ def _verify(
     counts = np.minimum(counts, k)
     top = np.lexsort((-exact, rows))[ranges(starts, counts)]
     best, cosines = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
-    best[rows[top], ranges(0, counts)], cosines[rows[top], ranges(0, counts)] = found[top], exact[top]
+    places = rows[top], ranges(0, counts)
+    best[places], cosines[places] = found[top], exact[top]
     return best, cosines

@@ -43,7 +43,8 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         case "ipv4":
             return ".".join(str(_octet(dice, octet, extra > 0)) for octet in value.split("."))
         case "ipv6":
-            return value[:4] + "".join(c if c == ":" else dice.pick(_HEX_DIGITS) for c in value[4:])
+            groups = ":0000" * 7 if extra else value[4:]
+            return value[:4] + "".join(c if c == ":" else dice.pick(_HEX_DIGITS) for c in groups)
         case "card":
             body = value[0] + _scramble(dice, value[1:-1] + "0" * extra)
             return body + str(-luhn_sum(body + "0") % 10)

@@ -1,5 +1,7 @@
 """Nearest neighbours, against all cosines."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -14,7 +16,7 @@ def assert_recall(found: list[tuple], vectors: np.ndarray, query_ids: range) ->
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, -2)
-    assert sorted(row[:2] for row in found) == [(q, rank) for q in query_ids for rank in range(1, 6)]
+    assert sorted(row[:2] for row in found) == list(product(query_ids, range(1, 6)))
     exact = [cosines[query, neighbour] for query, _, neighbour, _ in found]
     assert [row[3] for row in found] == pytest.approx(exact, abs=1e-14)
     assert np.mean([n in np.argsort(-cosines[query])[:5] for query, _, n, _ in found]) >= 0.9

@@ -46,10 +46,8 @@ def test_suffixes_come_out_sorted(texts):
 
 def test_repeats_with_crowded_buckets_and_odd_rows(spark):
     random, passage = Random(5), prose(1, 30)
-    texts = [
-        f"{prose(10 + n, 9)}{passage[random.randrange(30) : random.randrange(60, 170)]}{prose(n, 9)}"
-        for n in range(60)
-    ]
+    excerpts = [passage[random.randrange(30) : random.randrange(60, 170)] for _ in range(60)]
+    texts = [prose(10 + n, 9) + excerpt + prose(n, 9) for n, excerpt in enumerate(excerpts)]
     texts += ["".join(random.choices(["ab" * 12, "a" * 25, "é"], k=12)) for _ in range(30)]
     texts += ["z" * 39, "y" * 40, "x" * 41, "w" * 25, "w" * 25, "v" * 20 + "u" * 20, "u" * 20]
     rows = [*enumerate(texts), *odd_rows()]
