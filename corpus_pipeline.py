@@ -18,7 +18,7 @@ from tallyhouse.plans.scratch import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk than not; without labels, none."""
-    return keep_quality(docs, jobs.quality_model(spark, docs, sf_dir), min_grade=jobs.OFFENSIVE)
+    return keep_quality(docs, jobs.quality_model(spark, sf_dir), min_grade=jobs.OFFENSIVE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
