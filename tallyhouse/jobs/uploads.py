@@ -13,6 +13,7 @@ from tallyhouse.files.store import (
     describe_files,
     fetch_files,
     ingest_files,
+    latest_files,
 )
 from tallyhouse.files.validation import (
     ALLOWED_EXTENSIONS,
