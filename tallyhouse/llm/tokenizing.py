@@ -1,23 +1,29 @@
 """Encoding texts with a `tokenizers` file, remembering the ids of words seen before."""
 
-from itertools import batched
+import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import binary_array, flat_bytes, offsets_of
+from tallyhouse.llm.arrays import binary_array, flat_bytes
 
 # Larger chunks than usual, since each distinct word of a chunk is looked up only once.
-ENCODER_CHUNK_BYTES = 2 << 20
+ENCODER_CHUNK_BYTES = 4 << 20
 
 _MEMO_WORDS = 600_000
 _MEMO_WORD_BYTES = 48
-_WORDS_PER_CALL = 128
+# The letters of the Latin, Greek and Cyrillic alphabets.
+_LETTERS = [*filter(str.isalpha, map(chr, [*range(0x180), *range(0x386, 0x460)]))]
 _PUNCTUATION = ".,;:!?#$%&*"
-# A tokenizer is used word by word only if that gives the same ids for this text.
-_PROBE = "It's the end.\nOf  a line, in 2024!! (é) \n\nNew York: x\ty;\nof the 1st ## ü ?"
+# A shortcut is taken only if it gives the tokenizer's own ids for this text.
+_PROBE = (
+    "It's the end.\nOf  a line, in 2024!! (é) \n\nNew York: x\ty;\nof the 1st ## ü ? "
+    "JavaScript iPhone ÉTÉ Größe ΟΔΟΣ Москва"
+)
 
 _GRAPHIC, _LETTER, _BLANK, _MARK = 1, 2, 4, 8
 _KINDS = np.zeros(256, np.uint8)
@@ -41,43 +47,70 @@ class TextEncoder:
         self.end_id = end_id
         self.id_count = max(tokenizer.get_vocab_size(), end_id + 1)
         self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
-        self._by_word = _works_word_by_word(tokenizer)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, _PROBE])
+        expected = [*tokenizer.encode(probe, add_special_tokens=False).ids, end_id]
+        for by_word, spelling in [(True, _spelling(tokenizer)), (True, {}), (False, {})]:
+            self._by_word, self._spelling = by_word, spelling
+            if self._encode(pa.array([probe]), tokenizer, {})[0].tolist() == expected:
+                break
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts."""
+        return self._encode(texts, *self._shared.value)
+
+    def _encode(
+        self, texts: pa.Array, tokenizer: Tokenizer, memo: dict[bytes, bytes]
+    ) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary), pa.large_binary())
+        encoded = pa.array(self._look_up(words.dictionary, tokenizer, memo), pa.large_binary())
         id_bytes, word_offsets = flat_bytes(encoded.take(words.indices))
         ends = word_offsets[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
         ids = np.insert(id_bytes.view(self.id_type), ends[1:], self.end_id)
         return ids, ends + np.arange(len(ends))
 
-    def _look_up(self, distinct_words: pa.Array) -> list[bytes]:
-        tokenizer, memo = self._shared.value
+    def _look_up(
+        self, distinct_words: pa.Array, tokenizer: Tokenizer, memo: dict[bytes, bytes]
+    ) -> list[bytes]:
         words = distinct_words.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(memo.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(unknown, _WORDS_PER_CALL):
-            ids, offsets = _encode_words(tokenizer, [words[place].decode() for place in places])
-            packed, edges = ids.astype(self.id_type).tobytes(), offsets * self.id_type.itemsize
-            for place, start, end in zip(places, edges.tolist(), edges[1:].tolist(), strict=False):
-                encoded[place] = packed[start:end]
-                if len(words[place]) <= _MEMO_WORD_BYTES:
-                    memo[words[place]] = encoded[place]
+        places = [place for place, ids in enumerate(encoded) if ids is None]
+        unknown = [words[place] for place in places]
+        for place, word, ids in zip(places, unknown, self._ids(unknown, tokenizer), strict=True):
+            encoded[place] = array(self.id_type.char, ids).tobytes()
+            if len(word) <= _MEMO_WORD_BYTES:
+                memo[word] = encoded[place]
         # Frequent words tend to come first, so it is the latest that make room.
         if len(memo) > _MEMO_WORDS:
             while len(memo) > 0.75 * _MEMO_WORDS:
                 memo.popitem()
         return encoded
 
+    def _ids(self, words: list[bytes], tokenizer: Tokenizer) -> Iterator[list[int]]:
+        """Words of plain letters go straight to the model, at a third of the cost."""
+        letters = "".join(map(chr, self._spelling)).replace(" ", "")
+        plain, model = re.compile(f" ?[{letters}]+" if letters else ""), tokenizer.model
+        for word in map(bytes.decode, words):
+            if plain.fullmatch(word):
+                yield [token.id for token in model.tokenize(word.translate(self._spelling))]
+            else:
+                yield tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each letter, and a space before a word, have become when they reach the model."""
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-    return np.array(encoding.ids, np.int64), offsets_of(counts)
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        if not tokenizer.pre_tokenizer:
+            return [text]
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    letters = {ord(each): pieces[0] for each in _LETTERS if len(pieces := prepared(each)) == 1}
+    return {**letters, ord(" "): "".join(prepared(" a")).removesuffix("a")}
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -97,12 +130,3 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     inner |= is_letter[:-1] & ((kinds[1:] & _MARK) > 0)
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
-
-
-def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " ".join([_PROBE, *added, _PROBE])
-    data, offsets = flat_bytes(pa.array([probe]))
-    words = binary_array(data, _word_cuts(data, offsets)).cast(pa.string()).to_pylist()
-    whole = tokenizer.encode(probe, add_special_tokens=False).ids
-    return _encode_words(tokenizer, words)[0].tolist() == whole
