@@ -5,6 +5,7 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.cli import available_queries
 from tests.support import assert_matches_sql, physical_plan
@@ -24,10 +25,23 @@ def _queries_with_sql() -> list:
     return cases
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans behind all tables that get written, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
-def test_query_matches_sql(spark, data_dir, query, sql):
+def test_query_matches_sql(spark, data_dir, written_plans, query, sql):
     answer = query(spark, data_dir)
-    assert not UNSCALABLE_STEPS.findall(physical_plan(answer))
+    assert not UNSCALABLE_STEPS.findall("".join([*written_plans, physical_plan(answer)]))
     assert_matches_sql(answer, sql, data_dir)
 
 
