@@ -15,7 +15,7 @@ from tallyhouse.operators.sets import union_rows
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import counted_lookup, lookup_join
 
-_JUMPS_PER_PASS = 7
+_JUMPS_PER_PASS = 3
 
 # A path leads from `node` up to `top` over `depth` links, and its values add up to `total`.
 # `next` is the id that `top` names as its parent; it is null once `top` is known to be a root.

@@ -118,18 +118,17 @@ def _amount_blocks(rows: DataFrame, keys: list[str], block_size: int) -> DataFra
         .where(F.col("_size") > block_size)
         .select(*columns(keys), modulus.alias("_modulus"))
     )
-    classed = (
-        lookup_join(counts, materialize(moduli, "moduli"), keys, "left")
-        .fillna(1, "_modulus")
-        .withColumn("_remainder", F.pmod(amount, F.col("_modulus")))
-    )
-    alike = [*keys, "_modulus", "_remainder"]
+    classed = lookup_join(counts, materialize(moduli, "moduli"), keys, "left")
+    is_long, alike = F.col("_modulus").isNotNull(), [*keys, "_modulus", "_remainder"]
+    long = classed.where(is_long).withColumn("_remainder", F.pmod(amount, F.col("_modulus")))
+    one_block = {"_modulus": F.lit(1), "_remainder": F.lit(0), "_number": F.lit(0)}
 
     def amounts(condition: Column) -> Column:
         return F.collect_list(F.when(condition, amount))
 
     return (
-        with_row_index(classed, "_amount", alike, name="_number")
+        with_row_index(long, "_amount", alike, name="_number")
+        .unionByName(classed.where(~is_long).withColumns(one_block))
         .groupBy(*columns(alike), F.floor(F.col("_number") / block_size).alias("_block"))
         .agg(
             amounts(amount <= 0).alias("_lows"),

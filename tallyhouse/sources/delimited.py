@@ -15,9 +15,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from tallyhouse.columns import column, columns, value_of
+from tallyhouse.columns import column, value_of
 from tallyhouse.functions.values import map_values
 from tallyhouse.sources.storage import StoragePath
 
@@ -25,7 +25,6 @@ from tallyhouse.sources.storage import StoragePath
 ROWS_PER_FILE = 1_000_000
 
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _HEADER_BYTES = 64 * 1024
 _HEADERS_AT_ONCE = 16
 
@@ -64,7 +63,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
         **_QUOTING,
         lineSep="\n",
         emptyValue="",
-        **_VERBATIM,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
 
 
@@ -87,7 +87,10 @@ def read_delimited(
         types = infer_columns(unmarked).select("column_name", "data_type").take(len(text.columns))
         return text.select([_typed(name, kind, null_markers).alias(name) for name, kind in types])
     types = _declared_types(schema)
-    text = _read_declared(spark, path, sep, multiline, list(types), mode="FAILFAST")
+    if not null_markers:
+        parsed = _read_declared(spark, path, sep, multiline, types, "FAILFAST")
+        return parsed.drop("_malformed", "_file")
+    text = _read_declared(spark, path, sep, multiline, dict.fromkeys(types, "string"), "FAILFAST")
 
     def checked(name: str, kind: str) -> Column:
         bad = _bad_value(name, kind, null_markers)
@@ -112,9 +115,9 @@ def read_leniently(
     those with too few or too many fields, have their text in `raw_line`. Otherwise both are null.
     """
     types = _declared_types(schema)
-    text = _read_declared(spark, path, sep, multiline, list(types), mode="PERMISSIVE")
+    text = _read_declared(spark, path, sep, multiline, dict.fromkeys(types, "string"), "PERMISSIVE")
     bad_value = F.coalesce(*[_bad_value(*each, null_markers) for each in types.items()])
-    rejoined = F.to_csv(F.struct(columns(list(types))), {"sep": sep, **_QUOTING, **_VERBATIM})
+    rejoined = F.concat_ws(sep, *[_as_field(column(name), sep) for name in types])
     return text.select(
         *[_typed(name, kind, null_markers).alias(name) for name, kind in types.items()],
         bad_value.alias("bad_value"),
@@ -160,19 +163,22 @@ def _read(spark: SparkSession, path: str, **options: object) -> DataFrame:
 
 
 def _read_declared(
-    spark: SparkSession, path: str, sep: str, multiline: bool, names: list[str], mode: str
+    spark: SparkSession, path: str, sep: str, multiline: bool, types: dict[str, str], mode: str
 ) -> DataFrame:
-    headers = [*(_header(name, position) for position, name in enumerate(names)), "_malformed"]
+    fields = [
+        StructField(_header(name, position), DataType.fromDDL(kind))
+        for position, (name, kind) in enumerate({**types, "_malformed": "string"}.items())
+    ]
     return _read(
         spark,
         path,
-        schema=StructType([StructField(header, StringType()) for header in headers]),
+        schema=StructType(fields),
         sep=sep,
         multiLine=multiline,
         mode=mode,
         enforceSchema=False,
         columnNameOfCorruptRecord="_malformed",
-    ).toDF(*names, "_malformed", "_file")
+    ).toDF(*types, "_malformed", "_file")
 
 
 def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
@@ -193,7 +199,8 @@ def _declared_types(schema: StructType | str) -> dict[str, str]:
 
 
 def _unmarked(name: str, null_markers: Collection[str]) -> Column:
-    return F.when(~column(name).isin(list(null_markers)), column(name))
+    field = column(name)
+    return F.when(~field.isin(list(null_markers)), field) if null_markers else field
 
 
 def _typed(name: str, kind: str, null_markers: Collection[str]) -> Column:
@@ -204,6 +211,12 @@ def _bad_value(name: str, kind: str, null_markers: Collection[str]) -> Column:
     return F.when(_typed(name, kind, null_markers).isNull(), _unmarked(name, null_markers))
 
 
+def _as_field(text: Column, sep: str) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = text.contains(sep) | text.rlike('["\r\n]')
+    return F.coalesce(F.when(needs_quotes, quoted), text, F.lit(""))
+
+
 def _narrowest_type(field: Column) -> Column:
     kind = (
         F.when(field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull(), _IS_INTEGER)
