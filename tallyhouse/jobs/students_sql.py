@@ -1,5 +1,6 @@
 """The answers about students in DuckDB SQL."""
 
+# DuckDB has no title case, so this holds except for the few letters such as ß and final sigma.
 STUDENT_TABLE_CLEANUP = """
 SELECT seat_id, nullif(school, '') AS school, nullif(sex, '') AS sex,
        TRY_CAST(age::HUGEINT * 10 AS BIGINT) AS age, siblings::BIGINT * 10 AS siblings,

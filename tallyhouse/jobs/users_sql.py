@@ -50,6 +50,7 @@ WHERE NOT EXISTS (SELECT 1 FROM order_lines WHERE customer_id = user_id)
 
 USER_GENDER_RECODE = f"SELECT user_id, gender, {_IS_MALE} AS is_male FROM site_users"
 
+# DuckDB has no title case, so this holds except for the few letters such as ß and final sigma.
 USER_FUNCTION_APPLY = """
 SELECT user_id, upper(user_name[:1]) || lower(user_name[2:]) AS capitalized_name,
        coalesce(age > 17, false) AS is_adult

@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import left_join
 from tallyhouse.operators.products import leave_one_out_product
 from tallyhouse.operators.ranking import top_values
 from tallyhouse.operators.reconciliation import match_zero_sum_triples
+from tallyhouse.plans import skew
 from tallyhouse.plans.scalars import combine_results
 from tallyhouse.plans.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.plans.sizing import ROWS_PER_TASK_SETTING
@@ -136,6 +137,12 @@ def test_a_hot_key_is_joined_in_balanced_tasks(spark):
         assert largest_task_share(lookup_join(half_in_one_key(spark), lookup, "key")) < 0.15
 
 
+def test_any_number_of_keys_can_be_hot(spark):
+    rows = spark.range(24_000).selectExpr("id div 2 AS key")
+    with settings(spark, {ROWS_PER_TASK_SETTING: 1}):
+        assert skew._find_hot_keys([rows], ["key"]).table.count() == 12_000
+
+
 def test_a_key_that_is_hot_only_in_its_pairs_is_balanced_though_the_input_is_tiny(spark):
     with settings(spark, {ROWS_PER_TASK_SETTING: 2_000}):
         side = half_in_one_key(spark, count=600)
