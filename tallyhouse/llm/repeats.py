@@ -9,7 +9,8 @@ array of its own (see `segments` and `suffix_sorting`):
    corpus can't repeat, and most of the text goes no further.
 3. Identical segments enter their bucket once, with their number of copies.
 4. A bucket that is still crowded, as at the edge of a common passage, is divided by the place of
-   the anchor in the window and by the bytes that all such windows share.
+   the anchor in the window and by the bytes that all such windows share. Only its distinct
+   segments are divided. They hold their parts just as documents hold segments.
 """
 
 from collections import defaultdict
@@ -24,16 +25,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import column
 from tallyhouse.llm.arrays import offsets_of, owners, portions, ranges, record_lists, runs
-from tallyhouse.llm.frames import disclose, fingerprint
+from tallyhouse.llm.frames import disclose, fingerprint, map_texts
 from tallyhouse.llm.segments import (
     WORD_BYTES,
     anchor_places,
     cut_segments,
+    join_periodic,
     repeated_spans,
     unite_spans,
 )
 from tallyhouse.llm.texts import chunk_slices, chunks
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize, release
 from tallyhouse.plans.sizing import spread_work
 from tallyhouse.plans.skew import lookup_join
 
@@ -68,9 +70,14 @@ def remove_repeats(
     )
     texts = keyed.drop("row")
     anchored = texts.join(materialize(_shared_anchors(texts, min_bytes), "anchors"), "document")
-    segments = _in_small_buckets(_segments(anchored, min_bytes), min_bytes, bucket_segments)
-    spans = materialize(_segment_spans(segments, min_bytes), "spans")
-    repeats = materialize(_document_spans(segments, spans), "repeats")
+    levels, buckets = _small_buckets(_segments(anchored, min_bytes), min_bytes, bucket_segments)
+    spans = materialize(_segment_spans(buckets, min_bytes), "spans")
+    for parts in reversed(levels[1:]):
+        spans = spans.union(materialize(_holder_spans(parts, spans), "spans"))
+    united = F.arrow_udf(_unite, _SPANS)("spans")
+    repeats = _holder_spans(levels[0], spans).select("holder", united).toDF("document", "repeats")
+    repeats = materialize(repeats, "repeats")
+    release(*levels)
 
     found = F.coalesce("repeats", F.array())
     marked = keyed.join(repeats, "document", "left")
@@ -113,12 +120,11 @@ def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _segments(anchored: DataFrame, window: int) -> DataFrame:
-    """The distinct segments of each document's `anchors`, each with all its `starts` there."""
+    """The distinct segments of each document's `anchors`, with all `starts` in that `holder`."""
     schema = pa.schema(
         {
-            "document": pa.binary(),
+            "holder": pa.binary(),
             "bucket": pa.int64(),
-            "lead": pa.int32(),
             "segment": pa.binary(),
             "starts": pa.list_(pa.int32()),
         }
@@ -126,60 +132,80 @@ def _segments(anchored: DataFrame, window: int) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            cut = cut_segments(batch["text"], window)
+            cut = join_periodic(cut_segments(batch["text"], window), window)
             wanted = np.isin(cut.anchors, batch["anchors"].flatten().to_numpy())
             documents, texts = batch["document"].to_pylist(), batch["text"].to_pylist()
             starts = defaultdict(list)
-            for row, start, end, lead, anchor in map(np.ndarray.tolist, np.transpose(cut)[wanted]):
-                starts[documents[row], anchor, lead, texts[row][start:end]].append(start)
+            for row, start, end, _, anchor in np.transpose(cut)[wanted].tolist():
+                starts[documents[row], anchor, texts[row][start:end]].append(start)
             if starts:
-                yield pa.record_batch([*zip(*starts, strict=True), [*starts.values()]], schema=schema)
+                fields = [*zip(*starts, strict=True), list(starts.values())]
+                yield pa.record_batch(fields, schema=schema)
 
-    fields = "document binary, bucket bigint, lead int, segment binary, starts array<int>"
-    return anchored.mapInArrow(extract, fields)
+    fields = "holder binary, bucket bigint, segment binary, starts array<int>"
+    return anchored.mapInArrow(extract, fields).withColumn("holder_copies", F.lit(1))
 
 
-def _in_small_buckets(segments: DataFrame, window: int, bucket_segments: int) -> DataFrame:
-    """The same windows, in segments with a `digest` and in buckets of few distinct segments."""
+def _small_buckets(
+    segments: DataFrame, window: int, bucket_segments: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Who holds which `digest` at each level of division, and the buckets that are small enough.
 
-    def stored(rows: DataFrame) -> DataFrame:
-        return materialize(rows.withColumn("digest", F.unhex(F.md5("segment"))), "segments")
+    Only a segment that is still `whole` can hold its anchor twice, and so repeat itself.
+    """
+    levels, settled = [], []
+
+    def descend(held: DataFrame) -> DataFrame:
+        levels.append(materialize(held.withColumn("digest", F.unhex(F.md5("segment"))), "segments"))
+        return levels[-1]
+
+    def distinct(held: DataFrame) -> DataFrame:
+        copies = F.sum(F.size("starts") * F.col("holder_copies")).alias("copies")
+        counted = held.groupBy("bucket", "digest", "segment").agg(copies)
+        return counted.withColumn("whole", F.lit(len(levels) == 1))
 
-    segments, settled = stored(segments), []
+    segments = descend(segments)
     # Once every place of the anchor has buckets of its own, a bucket is one single window.
     for places_together in (ceil(sqrt(anchor_places(window))), 1):
         sizes = segments.groupBy("bucket").agg(F.count_distinct("digest").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > bucket_segments), "crowded")
-        if crowded.isEmpty():
+        if crowded.count() == 0:
             break
-        settled.append(segments.join(crowded, "bucket", "left_anti"))
-        in_crowds = segments.join(crowded, "bucket", "left_semi")
-        segments = stored(_divide(in_crowds, window, places_together))
-    return reduce(DataFrame.unionByName, settled, segments)
+        settled.append(distinct(segments.join(crowded, "bucket", "left_anti")))
+        in_crowds = distinct(segments.join(crowded, "bucket", "left_semi"))
+        segments = descend(_divide(spread_work(in_crowds, "digest"), window, places_together))
+    return levels, reduce(DataFrame.union, settled, distinct(segments))
 
 
 def _divide(segments: DataFrame, window: int, places_together: int) -> DataFrame:
     """Cut segments by the place of the anchor in their windows, and give the parts new buckets."""
-    lead, nearest = F.col("lead"), F.col("nearest")
-    last_lead = lead - (F.length("segment") - window)
+
+    def with_one_anchor(joined: pa.Array) -> pa.Array:
+        rows, starts, ends, leads, _ = np.array(cut_segments(joined, window)).astype(np.int32)
+        return record_lists(rows, len(joined), first=starts, last=ends - window, at=starts + leads)
+
+    pieces = map_texts("segment", with_one_anchor, "array<struct<first: int, last: int, at: int>>")
+    # The windows of a part have the anchor from `nearest` to `farthest` bytes after their start.
+    at, nearest = F.col("at"), F.col("nearest")
     farthest = F.least(nearest + places_together, F.lit(anchor_places(window))) - 1
-    part_lead = F.least(lead, farthest)
-    skipped = lead - part_lead
-    length = part_lead - F.greatest(last_lead, nearest) + window
-    in_every_window = F.substring("segment", lead - nearest + 1, window - (farthest - nearest))
-    parts = F.sequence(last_lead - last_lead % places_together, lead, F.lit(places_together))
-    divided = segments.withColumn("nearest", F.explode(parts)).select(
-        "document",
-        F.xxhash64("bucket", nearest, in_every_window),
-        part_lead,
-        F.substring("segment", skipped + 1, length),
-        F.transform("starts", lambda start: start + skipped),
+    first, last = F.greatest("first", at - farthest), F.least("last", at - nearest)
+    in_every_window = F.substring("segment", at - nearest + 1, window - (farthest - nearest))
+    lowest, highest = at - F.col("last"), at - F.col("first")
+    parts = F.sequence(lowest - lowest % places_together, highest, F.lit(places_together))
+    return (
+        segments.select("*", F.inline(pieces))
+        .withColumn("nearest", F.explode(parts))
+        .select(
+            F.col("digest").alias("holder"),
+            F.col("copies").alias("holder_copies"),
+            F.xxhash64("bucket", nearest, in_every_window).alias("bucket"),
+            F.substring("segment", first + 1, last - first + window).alias("segment"),
+            F.array(first).alias("starts"),
+        )
     )
-    # Named only now, since inside the lambda a new `lead` would hide the old one.
-    return divided.toDF("document", "bucket", "lead", "segment", "starts")
 
 
-def _segment_spans(segments: DataFrame, window: int) -> DataFrame:
+def _segment_spans(distinct: DataFrame, window: int) -> DataFrame:
     """The repeated `spans` within each distinct segment that has any."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,31 +218,22 @@ def _segment_spans(segments: DataFrame, window: int) -> DataFrame:
                 spans = record_lists(rows, len(texts), start=starts, end=ends)
                 yield pa.record_batch({"digest": digests, "spans": spans}).take(np.unique(rows))
 
-    distinct = segments.groupBy("bucket", "digest", "segment").agg(
-        F.sum(F.size("starts")).alias("copies")
-    )
     buckets = (
         spread_work(distinct, "bucket")
         .groupBy("bucket")
         .agg(
             F.collect_list(F.struct("digest", "segment", "copies")).alias("members"),
             F.sum(F.length("segment")).alias("bytes"),
-            F.sum("copies").alias("copies"),
+            ((F.sum("copies") > 1) | F.bool_or("whole")).alias("can_repeat"),
         )
     )
     # Buckets that are sorted in lockstep take as long as the largest, so like goes with like.
-    by_size = buckets.where(F.col("copies") > 1).sortWithinPartitions("bytes")
+    by_size = buckets.where("can_repeat").sortWithinPartitions("bytes")
     return by_size.mapInArrow(search, f"digest binary, spans {_SPANS}")
 
 
-def _document_spans(segments: DataFrame, spans: DataFrame) -> DataFrame:
-    """The maximal `repeats` of each document that has any."""
-
-    @F.arrow_udf(_SPANS)
-    def unite(lists: pa.Array) -> pa.Array:
-        starts, ends = (values.to_numpy() for values in lists.flatten().flatten())
-        rows, starts, ends = unite_spans(owners(lists.value_lengths().to_numpy()), starts, ends)
-        return record_lists(rows, len(lists), start=starts, end=ends)
+def _holder_spans(held: DataFrame, spans: DataFrame) -> DataFrame:
+    """The spans of all segments of each `holder`, as `spans` in that holder; they may overlap."""
 
     def moved_to(origin: Column) -> Column:
         return F.transform(
@@ -224,10 +241,15 @@ def _document_spans(segments: DataFrame, spans: DataFrame) -> DataFrame:
             lambda span: F.struct(*[(origin + span[at]).alias(at) for at in ("start", "end")]),
         )
 
-    located = lookup_join(segments.select("document", "digest", "starts"), spans, "digest")
-    in_document = F.flatten(F.transform("starts", moved_to))
-    gathered = located.groupBy("document").agg(F.collect_set(in_document).alias("spans"))
-    return gathered.select("document", unite(F.flatten("spans")).alias("repeats"))
+    located = lookup_join(held.select("holder", "digest", "starts"), spans, "digest")
+    in_holder = F.flatten(F.transform("starts", moved_to))
+    return located.groupBy("holder").agg(F.flatten(F.collect_set(in_holder)).alias("spans"))
+
+
+def _unite(lists: pa.Array) -> pa.Array:
+    starts, ends = (values.to_numpy() for values in lists.flatten().flatten())
+    rows, starts, ends = unite_spans(owners(lists.value_lengths().to_numpy()), starts, ends)
+    return record_lists(rows, len(lists), start=starts, end=ends)
 
 
 def _between(text: Column, spans: Column) -> Column:

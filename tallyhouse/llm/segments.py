@@ -61,6 +61,20 @@ def cut_segments(texts: pa.Array, window: int) -> Segments:
     return Segments(rows, starts - origins, ends - origins, at - starts, anchors.view(np.int64))
 
 
+def join_periodic(cut: Segments, window: int) -> Segments:
+    """Join neighbouring segments whose anchors are equal, up to about twice the usual length.
+
+    Where a text repeats a short pattern, there would otherwise be one segment per repetition.
+    """
+    firsts, counts = runs(cut.anchors)
+    is_first = np.zeros(len(cut.rows) + 1, bool)
+    is_first[firsts] = is_first[-1] = True
+    is_first[runs(cut.rows)[0]] = True
+    is_first[runs((cut.starts - cut.starts[firsts].repeat(counts)) // window)[0]] = True
+    joined = Segments(*(values[is_first[:-1]] for values in cut))
+    return joined._replace(ends=cut.ends[is_first[1:]])
+
+
 def repeated_spans(
     segments: pa.Array, copies: np.ndarray, bucket_offsets: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
