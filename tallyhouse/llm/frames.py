@@ -3,12 +3,15 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import ColumnOrName, column
 from tallyhouse.llm.texts import CHUNK_BYTES, chunk_slices
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3_500_000
+
 
 def whole_text(text: ColumnOrName) -> Column:
     """A text that tasks can rely on: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -46,7 +49,14 @@ def map_texts(
     result_type: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
-    """One value per text, computed by `kernel` from chunks of bounded size without nulls."""
+    """One value per text, computed by `kernel` from chunks of bounded size without nulls.
+
+    Spark's default batches hold tens of megabytes of text, several times over and outside the
+    heap. Unless the session has chosen a batch size, it gets a smaller one.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
