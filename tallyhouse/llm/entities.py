@@ -40,9 +40,23 @@ _PHONE_DIGITS = 10
 _GIVEN = "|".join(name.capitalize() for names in GIVEN_NAMES.values() for name in names)
 _TITLE = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|Mme|Madame|Monsieur|Sra?|Señora?)\.?"
 _SURNAME = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+_INTRODUCTION = r"(?:[Mm]y name is|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo)"
+_PARTICLE = r"(?:v[ao]n(?: de[nr])?|de(?: la)?|del)"
 _SECRET_NAME = r"(?i:pass(?:wor)?d|passwort|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 _KEY_PREFIX = r"(?:A[KS]IA|gh[pousr]_|github_pat_|xox[abps]-|[sr]k_(?:live|test)_|sk-|AIza)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_BASE64 = "[A-Za-z0-9+/=]"
+
+# Words for a street in English, German, French and Spanish. They stay in an address's surrogate.
+_ENGLISH_STREET = "(?:Street|Avenue|Road|Lane|Drive|Boulevard)"
+_GERMAN_STREET = "(?:straße|strasse|gasse|allee)"
+_FRENCH_STREET = "(?:rue|avenue|boulevard)(?: de la| des?| du)?"
+_SPANISH_STREET = "(?:Calle|Avenida|Plaza)(?: de la| del?)?"
+STREET_WORD = (
+    rf"(?:\b(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET})|{_GERMAN_STREET})\b"
+)
+_STREET_NAME = rf"{_SURNAME}(?: {_SURNAME}){{0,2}}"
+_HOUSE_NUMBER = r"(?<!\w|[0-9][.,-])[1-9][0-9]{0,4}[A-Za-z]?(?!\w|[.-][0-9])"
 
 
 class Mention(NamedTuple):
@@ -78,6 +92,10 @@ def _symbols(written: str) -> str:
     return "".join(filter(str.isalnum, written))
 
 
+def _has_symbols(written: str) -> bool:
+    return any(map(str.isalnum, written))
+
+
 def _is_ipv6(written: str) -> bool:
     try:
         return ipaddress.IPv6Address(written) >= ipaddress.IPv6Address("2000::")
@@ -87,6 +105,16 @@ def _is_ipv6(written: str) -> bool:
 
 # In order of priority, where two of them match the same characters.
 _DETECTORS = (
+    _Detector(
+        "secret",
+        "PRIVATE KEY-----",
+        regex.compile(
+            rf"PRIVATE KEY-----\s+\K{_BASE64}{{16,}}(?:\s+{_BASE64}{{16,}})*"
+            rf"(?:\s+{_BASE64}+(?=\s*-----END))?"
+        ),
+        _has_symbols,
+    ),
+    _Detector("secret", "@", regex.compile(r"://[^\s/:@]{0,64}:\K[^\s/@]+(?=@)"), _has_symbols),
     _Detector(
         "email", "@", regex.compile(r"(?<![\w%+-])\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,}")
     ),
@@ -100,8 +128,10 @@ _DETECTORS = (
             rf"""{_SECRET_NAME}["']? ?(?:=|:(?= ?(?:["']|\S{{0,64}}[0-9]))) ?["']?"""
             r"""\K[^\s"',;&]{5,}[\w=]"""
         ),
-        lambda written: bool(_symbols(written)),
+        _has_symbols,
     ),
+    _Detector("secret", "eyJ", regex.compile(r"(?<![\w-])eyJ\K[\w-]{8,}(?:\.[\w-]{8,}){2}")),
+    _Detector("secret", "Bearer ", regex.compile(r"\bBearer \K(?=\S*[0-9])[\w.~+/-]{15,}\w")),
     _Detector(
         "iban",
         "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
@@ -145,13 +175,25 @@ _DETECTORS = (
             r")\b"
         ),
     ),
+    _Detector(
+        "address",
+        f" {_ENGLISH_STREET}|{_GERMAN_STREET} [0-9]|[0-9],? {_FRENCH_STREET} |{_SPANISH_STREET} ",
+        regex.compile(
+            rf"{_HOUSE_NUMBER} {_STREET_NAME} {_ENGLISH_STREET}\b"
+            rf"|\b\p{{Lu}}\p{{Ll}}{{2,30}}{_GERMAN_STREET} {_HOUSE_NUMBER}"
+            rf"|{_HOUSE_NUMBER}(?<=[0-9]),? {_FRENCH_STREET} {_STREET_NAME}\b"
+            rf"|\b{_SPANISH_STREET} {_STREET_NAME},? {_HOUSE_NUMBER}"
+        ),
+    ),
 )
 
-_NAME_GATE = rf"(?:{_GIVEN}|{_TITLE}) \p{{Lu}}"
+_NAME_GATE = rf"(?:{_GIVEN}|{_TITLE}|{_INTRODUCTION}) (?:{_PARTICLE} )?\p{{Lu}}"
+# A title, an introduction or a known given name announces the further parts of a name.
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?:{_TITLE} ){{0,3}}(?:(?P<given>{_GIVEN}) ){{1,3}}(?:\p{{Lu}}\. )?"
-    rf"|(?:{_TITLE} ){{1,3}})(?P<surname>{_SURNAME})\b"
+    rf"\b(?:(?:{_TITLE}|{_INTRODUCTION}|(?P<part>{_GIVEN})) ){{1,6}}"
+    rf"(?:(?:\p{{Lu}}\. )?(?:{_PARTICLE} )?(?!{_TITLE} )(?P<part>{_SURNAME})\b ?){{1,3}}"
 )
+_KNOWN_GIVEN = frozenset(name for names in GIVEN_NAMES.values() for name in names)
 _CAPITALISED = regex.compile(rf"\b(?:{_SURNAME}|\p{{Lu}}{{2,30}})\b")
 
 
@@ -184,15 +226,18 @@ def _canonical(kind: str, written: str) -> str:
         return _symbols(written).lstrip("0")[-_PHONE_DIGITS:]
     if kind in ("card", "iban", "ssn"):
         return _symbols(written)
-    return written if kind == "secret" else written.lower()
+    return written if kind in ("secret", "address") else written.lower()
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """The parts of full names, and the same words wherever else the text has them."""
+    """The parts of full names, and the same words wherever else the text has them.
+
+    A given name that is not among the known ones counts as a surname.
+    """
     kinds = {}
     for match in _FULL_NAME.finditer(text):
-        kinds.setdefault(match["surname"].lower(), "surname")
-        kinds.update((given.lower(), "given_name") for given in match.captures("given"))
+        for part in map(str.lower, match.captures("part")):
+            kinds[part] = "given_name" if part in _KNOWN_GIVEN else "surname"
     for match in _CAPITALISED.finditer(text):
         word = match[0].lower()
         if kind := kinds.get(word):

@@ -40,9 +40,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Every row, with surrogates in its text; the same `key` and corpus give the same ones.
 
-    It covers e-mail and IP addresses, telephone, card, bank account and social security numbers,
-    credentials, and names that follow a title or a known given name. `spans_col` names a column
-    to add, or replace, with the `start`, `end` and `kind` of what was replaced in the original.
+    It covers e-mail, IP and street addresses, telephone, card, bank account and social security
+    numbers, credentials, and names that follow a title, an introduction or a known given name.
+    `spans_col` names a column to add, or replace, with the `start`, `end` and `kind` of what was
+    replaced in the original.
     If the table has a column named `length_col`, it gets the new length of each changed text.
 
     A text without entities stays as it is, null and empty ones too. Repeated rows stay repeated,

@@ -2,11 +2,12 @@
 
 import hashlib
 import hmac
+import re
 import unicodedata
 from collections.abc import Sequence
 from string import digits
 
-from tallyhouse.llm.entities import GIVEN_NAMES, iban_remainder, luhn_sum
+from tallyhouse.llm.entities import GIVEN_NAMES, STREET_WORD, iban_remainder, luhn_sum
 
 # After this many collisions a format counts as crowded, and the stand-in grows by a character.
 ATTEMPTS_PER_LENGTH = 6
@@ -53,6 +54,11 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
             return f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + account):02}{account}"
         case "phone" | "ssn":
             return dice.pick("2345678") + _scramble(dice, value[1:] + "0" * extra)
+        case "address":
+            parts = re.split(f"({STREET_WORD})", value)
+            parts[::2] = [_scramble(dice, part) for part in parts[::2]]
+            leading_digits = dice.pick(digits[1:]) + _scramble(dice, "0" * extra)
+            return re.sub("[0-9]", leading_digits, "".join(parts), count=1)
         case "secret" if set(value) <= set(_HEX_DIGITS) and not value.isdigit():
             return "".join(dice.pick(_HEX_DIGITS) for _ in range(len(value) + extra))
         case _:
