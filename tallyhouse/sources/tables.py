@@ -9,11 +9,13 @@ Each version records the table's schema, its merge keys and its layers.
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.columns import Names, as_list, columns
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.sizing import fits_broadcast
 from tallyhouse.sources.storage import StoragePath
 from tallyhouse.sources.versions import Version, draft_folder, newest_version, publish_folder
 
@@ -122,21 +124,22 @@ def _layers(version: Version) -> list[str]:
 
 
 def _read_version(spark: SparkSession, version: Version, lowest_layer: int = 0) -> DataFrame:
+    """The layers' rows, less those whose key comes again in a higher one.
+
+    Nothing is shuffled as long as the keys above the lowest layer are few enough to broadcast.
+    """
     full, *merged = _layers(version)[lowest_layer:]
     reader = spark.read.schema(_schema(version))
     if not merged:
         return reader.parquet(full)
 
-    keys, changes = columns(version.properties["keys"]), reader.parquet(*merged)
-    changed_keys = changes.select(F.struct(*keys).alias("_changed"))
-    if len(merged) > 1:
-        # Version folders sort in commit order, and each holds a key at most once.
-        latest_first = Window.partitionBy(*keys).orderBy(F.desc("_file"))
-        changes = (
-            changes.withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_age", F.row_number().over(latest_first))
-            .where(F.col("_age") == 1)
-            .drop("_file", "_age")
-        )
-    is_changed = F.struct(*keys) == F.col("_changed")
-    return reader.parquet(full).join(changed_keys, is_changed, "left_anti").union(changes)
+    key = F.struct(*columns(version.properties["keys"]))
+    # The names of version folders sort in commit order, and each holds a key at most once.
+    layer = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    changed = reader.parquet(*merged).select(key.alias("_changed"), layer.alias("_changed_in"))
+    if not fits_broadcast(changed):
+        # Spark estimates the keys' size from that of whole rows. Once written, they have their own.
+        changed = materialize(changed, "changed-keys")
+    is_replaced = (key == F.col("_changed")) & (F.col("_layer") < F.col("_changed_in"))
+    rows = reader.parquet(full, *merged).withColumn("_layer", layer)
+    return rows.join(changed, is_replaced, "left_anti").drop("_layer")

@@ -21,7 +21,7 @@ from tests.definitions import (
     rejections,
     upload_status,
 )
-from tests.support import assert_rows, physical_plan, frame, read_records
+from tests.support import assert_rows, frame, physical_plan, read_records
 
 
 def download_reply(request: dict, store: dict) -> tuple:

@@ -24,7 +24,7 @@ from tallyhouse.sources.tables import (
     write_table,
 )
 from tallyhouse.sources.versions import newest_version
-from tests.support import assert_rows, frame, read_records, settings
+from tests.support import assert_rows, frame, physical_plan, read_records, settings
 
 KEYED = "key int, value string"
 
@@ -174,6 +174,19 @@ def test_many_merges_leave_few_layers(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "20k"])
+def test_reading_merged_layers_shuffles_no_values(spark, tmp_path, broadcast_limit):
+    table, random, expected = str(tmp_path), Random(1), {}
+    for first in range(3):
+        batch = {key: random.randbytes(50_000).hex() for key in range(first, first + 3)}
+        merge_into(frame(spark, batch.items(), KEYED), table, "key")
+        expected |= batch
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        stored = read_table(spark, table)
+        assert "Exchange hashpartitioning" not in physical_plan(stored)
+        assert_rows(stored, expected.items())
+
+
 def test_a_merge_with_other_columns_or_keys_is_refused(spark, tmp_path):
     table, rows = str(tmp_path), frame(spark, [(1, "a")], KEYED)
     merge_into(rows, table, "key")
