@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhouse.columns import Names, as_list, column, columns, drop_missing, require_exact
-from tallyhouse.operators.ranking import with_row_index
 from tallyhouse.operators.sets import dedup_keep_first
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.sizing import spread_work
-from tallyhouse.plans.skew import balanced_join, lookup_join
 from tallyhouse.plans.slices import Running, slice_groups
 
 # The meeting of three blocks is dealt out in shares of this many lowest amounts.
 _LOWS_PER_SHARE = 64
+_ROLES = ("low", "mid", "high")
 
 
 def match_pair_sum(
@@ -62,8 +61,8 @@ def match_zero_sum_triples(
     """Per series, every distinct `low <= mid <= high` that three entries give with a sum of 0.
 
     The result can be quadratic in a series' distinct amounts, so a long series is divided: its
-    amounts go into blocks by their remainder. The remainders of `low` and `high` fix that of
-    `mid`, so only matching blocks meet, and those meetings are spread over all tasks. Candidates
+    sorted amounts go into numbered blocks. Three blocks meet only if their ranges can add up to 0,
+    which of n blocks leaves at most 3n² meetings, and those are spread over all tasks. Candidates
     are tested inside the blocks' arrays, and only real triples become rows.
 
     Decimals are matched in units of their last digit, of which they may have at most 18.
@@ -77,60 +76,40 @@ def match_zero_sum_triples(
         *columns(keys), (column(value) * 10**scale).cast("bigint").alias("_amount")
     )
     blocks = materialize(_amount_blocks(amounts, keys, block_size), "amount-blocks")
-    modulus = F.col("_modulus")
-
-    def role(name: str, *others: str) -> DataFrame:
-        place = F.col("_remainder").alias(f"_of_{name}"), F.col("_block").alias(f"_{name}_block")
-        filled = blocks.where((modulus > 1) & (F.size(f"_{name}s") > 0))
-        return filled.select(*columns(keys), "_modulus", *place, f"_{name}s", *others)
-
     share_starts = F.sequence(F.lit(1), F.size("_lows"), F.lit(_LOWS_PER_SHARE))
-    pairs = balanced_join(
-        spread_work(role("low"), [*keys, "_of_low", "_low_block"]).withColumn(
-            "_of_high", F.explode(F.sequence(F.lit(0), modulus - 1))
-        ),
-        role("high"),
-        [*keys, "_modulus", "_of_high"],
-    ).withColumn("_of_mid", F.pmod(-F.col("_of_low") - F.col("_of_high"), modulus))
-    long_series = (
-        balanced_join(pairs, role("mid", "_twice", "_thrice"), [*keys, "_modulus", "_of_mid"])
+    is_divided = F.col("_last_block") > 0
+    meetings = (
+        _block_meetings(blocks.where(is_divided), keys)
         .withColumn("_share", F.explode(share_starts))
         .withColumn("_lows", F.slice("_lows", F.col("_share"), _LOWS_PER_SHARE))
+        .unionByName(blocks.where(~is_divided), allowMissingColumns=True)
     )
-    meetings = long_series.unionByName(blocks.where(modulus == 1), allowMissingColumns=True)
-    meeting = [*keys, "_of_low", "_of_high", "_low_block", "_mid_block", "_high_block", "_share"]
+    meeting = [*keys, "_low_block", "_mid_block", "_high_block", "_share"]
     unit = F.lit(Decimal(1).scaleb(-scale) if scale else 1)
-    found = [(F.col(f"_{n}") * unit).cast(amount_type).alias(n) for n in ("low", "mid", "high")]
+    found = [(F.col(f"_{n}") * unit).cast(amount_type).alias(n) for n in _ROLES]
     return _triples_in(spread_work(meetings, meeting)).select(*columns(keys), *found)
 
 
 def _amount_blocks(rows: DataFrame, keys: list[str], block_size: int) -> DataFrame:
-    """Each series' distinct amounts in arrays of at most `block_size` with equal remainders."""
+    """Each series' distinct amounts in ascending blocks of `block_size`, each with its `_range`."""
     amount = F.col("_amount")
     counts = rows.groupBy(*columns(keys), amount).agg(F.count("*").alias("_count"))
-    counts = materialize(counts, "amount-counts")
-    # A modulus with no factor 2, 3 or 5 also spreads amounts that come in tens or dozens.
-    needed = F.col("_size") / block_size
-    modulus = F.when(needed <= 7, 7).otherwise(F.ceil(needed / 30) * 30 + 1)
-    moduli = (
-        counts.groupBy(*columns(keys))
-        .agg(F.count("*").alias("_size"))
-        .where(F.col("_size") > block_size)
-        .select(*columns(keys), modulus.alias("_modulus"))
+    numbered = slice_groups(materialize(counts, "amount-counts"), keys, "_amount").running(
+        _number=Running.count("before"), _size=Running.count("whole")
     )
-    classed = lookup_join(counts, materialize(moduli, "moduli"), keys, "left")
-    is_long, alike = F.col("_modulus").isNotNull(), [*keys, "_modulus", "_remainder"]
-    long = classed.where(is_long).withColumn("_remainder", F.pmod(amount, F.col("_modulus")))
-    one_block = {"_modulus": F.lit(1), "_remainder": F.lit(0), "_number": F.lit(0)}
+    block = F.floor(F.col("_number") / block_size).alias("_block")
+    last_block = F.floor((F.col("_size") - 1) / block_size).alias("_last_block")
+    # As decimals, the ends of three ranges add up without overflow.
+    least, greatest = (end(amount).cast("decimal(19,0)") for end in (F.min, F.max))
 
     def amounts(condition: Column) -> Column:
         return F.collect_list(F.when(condition, amount))
 
     return (
-        with_row_index(long, "_amount", alike, name="_number")
-        .unionByName(classed.where(~is_long).withColumns(one_block))
-        .groupBy(*columns(alike), F.floor(F.col("_number") / block_size).alias("_block"))
+        numbered.result()
+        .groupBy(*columns(keys), block, last_block)
         .agg(
+            F.struct(least.alias("least"), greatest.alias("greatest")).alias("_range"),
             amounts(amount <= 0).alias("_lows"),
             F.collect_list(amount).alias("_mids"),
             amounts(amount >= 0).alias("_highs"),
@@ -140,6 +119,37 @@ def _amount_blocks(rows: DataFrame, keys: list[str], block_size: int) -> DataFra
     )
 
 
+def _block_meetings(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """The arrays of every three blocks of a series that may hold a triple.
+
+    Blocks are matched by their ranges alone, and only the matches get their arrays. Every join is
+    by block number, so a long series is no hot key.
+    """
+
+    def role(name: str, *wanted: str) -> DataFrame:
+        named = blocks.where(F.size(f"_{name}s") > 0).withColumnsRenamed(
+            {"_block": f"_{name}_block", "_range": f"_{name}_range"}
+        )
+        return named.select(*columns(keys), f"_{name}_block", *wanted)
+
+    def total(end: str) -> Column:
+        return sum(F.col(f"_{name}_range")[end] for name in _ROLES)
+
+    pairs = (
+        role("low", "_low_range", "_last_block")
+        .withColumn("_high_block", F.explode(F.sequence("_low_block", "_last_block")))
+        .join(role("high", "_high_range"), [*keys, "_high_block"])
+    )
+    return (
+        spread_work(pairs, [*keys, "_low_block", "_high_block"])
+        .withColumn("_mid_block", F.explode(F.sequence("_low_block", "_high_block")))
+        .join(role("mid", "_mid_range", "_mids", "_twice", "_thrice"), [*keys, "_mid_block"])
+        .where((total("least") <= 0) & (total("greatest") >= 0))
+        .join(role("low", "_lows"), [*keys, "_low_block"])
+        .join(role("high", "_highs"), [*keys, "_high_block"])
+    )
+
+
 def _triples_in(meetings: DataFrame) -> DataFrame:
     """The triples drawn from each row's arrays. As low <= 0 <= high, their sum cannot overflow."""
     low = F.col("_low")

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.operators import sequences
+from tallyhouse.operators import reconciliation, sequences
 from tallyhouse.operators.intervals import merge_intervals
 from tallyhouse.operators.reconciliation import match_pair_sum, match_zero_sum_triples
 from tallyhouse.plans.scratch import materialize
@@ -173,6 +173,20 @@ def test_match_zero_sum_triples(spark, block_size):
     assert_rows(match_zero_sum_triples(table, "key", "value", block_size), expected)
 
 
+def test_blocks_meet_only_where_their_ranges_can_offset(spark, monkeypatch):
+    searched, search = [], reconciliation._triples_in
+
+    def counting(meetings):
+        searched.append(meetings.count())
+        return search(meetings)
+
+    monkeypatch.setattr(reconciliation, "_triples_in", counting)
+    amounts = [-(2**63), *[31 * n for n in range(-28, 29)], 2**63 - 31, 2**63 - 1]
+    triples = match_zero_sum_triples(as_table(spark, [amounts], "bigint"), "key", "value", 2)
+    assert_rows(triples, [(0, *each) for each in combinations(amounts, 3) if sum(each) == 0])
+    assert searched[0] < (len(amounts) // 2) ** 2
+
+
 def test_decimal_amounts_are_matched_exactly(spark):
     amounts = [Decimal(text) for text in "40.00 60.75 40.25 59.75 -100.75 0.40 0.50 0.60".split()]
     table = as_table(spark, [amounts], "decimal(18,2)")
