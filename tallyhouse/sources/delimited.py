@@ -183,7 +183,7 @@ def _read_declared(
 
 def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
     def line_end(file: str) -> str:
-        header = StoragePath(spark, file).read_start(_HEADER_BYTES).partition(b"\n")[0]
+        header = StoragePath(spark, file).read_first_line(_HEADER_BYTES)
         return "\r\n" if header.endswith(b"\r") else "\n"
 
     files, groups = sorted(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)

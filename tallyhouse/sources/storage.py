@@ -8,6 +8,9 @@ from typing import Self
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Bytes cross from the JVM slowly, and most lines end within this many.
+_LINE_STEP = 512
+
 
 class StoragePath:
     """A location resolved with the session's own Hadoop configuration and credentials."""
@@ -67,13 +70,18 @@ class StoragePath:
         finally:
             stream.close()
 
-    def read_start(self, size: int) -> bytes:
-        """The first bytes of a file, unpacked if its name says that it is compressed."""
+    def read_first_line(self, max_bytes: int) -> bytes:
+        """A file's bytes before its first LF, unpacked if its name says that it is compressed."""
         codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
         codec, stream = codecs.getCodec(self._path), self._fs.open(self._path)
         try:
             stream = codec.createInputStream(stream) if codec else stream
-            return bytes(stream.readNBytes(size))
+            start = b""
+            while b"\n" not in start and (
+                more := stream.readNBytes(min(_LINE_STEP, max_bytes - len(start)))
+            ):
+                start += more
+            return start.partition(b"\n")[0]
         finally:
             stream.close()
 

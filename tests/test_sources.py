@@ -73,6 +73,14 @@ def test_quoted_line_breaks_survive_windows_line_ends(spark, tmp_path):
     assert_rows(read_delimited(spark, str(tmp_path), schema=KEYED), [(1, "a\r\nb\nc\r"), (2, None)])
 
 
+def test_the_line_end_of_a_long_header_is_found(spark, tmp_path):
+    name = "v" * 3_000
+    (tmp_path / "wide.csv").write_bytes(f"key,{name}\r\n1,a\r\n".encode())
+    table = read_delimited(spark, str(tmp_path))
+    assert table.columns == ["key", name]
+    assert_rows(table, [(1, "a")])
+
+
 def test_null_markers_spare_text_columns(spark, tmp_path):
     (tmp_path / "marked.csv").write_text("key,value\nNA,NA\n2,b\n")
     for schema in (KEYED, None):
