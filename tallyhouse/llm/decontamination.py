@@ -1,7 +1,7 @@
 """Finding the documents that quote a benchmark, word for word or with small edits.
 
-Benchmark items are cut into overlapping passages, so that part of an item is found as well as
-the whole. The passages are searched in blocks of bounded size; see `qgrams` for how. The corpus
+A passage may start at any character of an item, so that part of an item is found as well as the
+whole. The items are searched in blocks of bounded size; see `qgrams` for how. The corpus
 is scanned once per block, and is not shuffled at all if one block holds the benchmark.
 """
 
@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import column
-from tallyhouse.llm.arrays import record_lists, runs
+from tallyhouse.llm.arrays import record_lists
 from tallyhouse.llm.frames import disclose, enclose, fingerprint, map_texts, whole_text
-from tallyhouse.llm.qgrams import PassageIndex
+from tallyhouse.llm.qgrams import PassageIndex, merge_overlaps
 from tallyhouse.llm.texts import chunks, fold
 from tallyhouse.plans.scratch import materialize
 
 _LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
+_STARTS_PER_SECTION = 2_000
 
 
 class LeakPolicy(NamedTuple):
@@ -31,6 +32,7 @@ class LeakPolicy(NamedTuple):
     A document leaks if it holds a passage of `passage_chars` characters of an item, or all of a
     shorter item, with at most `edit_rate` edits per character. Items under `min_chars` are too
     short to prove anything and are not searched. `q` is the size of the filter's q-grams.
+    One block of the search holds about as much text as `passages_per_block` passages end to end.
     """
 
     passage_chars: int = 100
@@ -72,12 +74,13 @@ def drop_contaminated(
 def _with_leaks(enclosed: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
     if not 2 <= policy.q <= policy.min_chars <= policy.passage_chars:
         raise ValueError("the policy needs 2 <= q <= min_chars <= passage_chars")
-    passages = materialize(_passages(benchmark, policy), "passages")
-    block_count = max(1, ceil(passages.count() / policy.passages_per_block))
-    block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(block_count))
+    sections = materialize(_sections(benchmark, policy), "sections")
+    filled = sections.agg(F.sum(F.ceil(F.length("section") / policy.passage_chars))).first()[0]
+    block_count = ceil((filled or 1) / policy.passages_per_block)
+    block = F.pmod(F.xxhash64("item_id", "section"), F.lit(block_count))
 
     def search(number: int) -> DataFrame:
-        in_block = passages.where(block == number).toArrow()
+        in_block = sections.where(block == number).toArrow()
         return enclosed.withColumn("leaks", _leaks(in_block, policy))
 
     marked = search(0)
@@ -93,40 +96,44 @@ def _with_leaks(enclosed: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -
     return marked.select("*", key).join(more, "key", "left").withColumn("leaks", together)
 
 
-def _passages(benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
-    """The distinct folded passages of each item; neighbours overlap by half."""
-    size = policy.passage_chars
+def _sections(benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
+    """The distinct folded items, long ones in sections so that no item can overfill a block.
+
+    Neighbours overlap by one character less than a passage, so every passage lies whole in one.
+    """
+    overlap = policy.passage_chars - 1
+    size = _STARTS_PER_SECTION + overlap
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            folded, rows, passages = fold(batch["text"]), [], []
+            folded, rows, sections = fold(batch["text"]), [], []
             for row, chars in enumerate(np.split(folded.chars, folded.offsets[1:-1])):
                 item = chars[1:-1].tobytes().decode("utf-32-le")
                 if len(item) >= policy.min_chars:
-                    last = max(0, len(item) - size)
-                    starts = [*range(0, last, size // 2), last]
+                    starts = range(0, max(1, len(item) - overlap), _STARTS_PER_SECTION)
                     rows += [row] * len(starts)
-                    passages += [item[start : start + size] for start in starts]
+                    sections += [item[start : start + size] for start in starts]
             item_ids = batch["item_id"].take(pa.array(rows, pa.int64()))
-            yield pa.record_batch({"item_id": item_ids, "passage": pa.array(passages, pa.string())})
+            yield pa.record_batch({"item_id": item_ids, "section": pa.array(sections, pa.string())})
 
     items = benchmark.select(column("item_id").cast("long"), whole_text("text").alias("text"))
-    return items.mapInArrow(cut, "item_id bigint, passage string").distinct()
+    return items.mapInArrow(cut, "item_id bigint, section string").distinct()
 
 
 def _leaks(block: pa.Table, policy: LeakPolicy) -> Column:
-    """The leaks of the column `text` among one block of passages."""
+    """The leaks of the column `text` among one block of sections."""
     if block.num_rows == 0:
         return F.array().cast(_LEAKS)
-    block = block.sort_by([("item_id", "ascending"), ("passage", "ascending")])
-    index = PassageIndex(block["passage"].combine_chunks(), policy.edit_rate, policy.q)
+    block = block.sort_by([("item_id", "ascending"), ("section", "ascending")])
+    sections = block["section"].combine_chunks()
+    index = PassageIndex(sections, policy.edit_rate, policy.q, policy.passage_chars)
     items = block["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
 
     def find(texts: pa.Array) -> pa.Array:
         folded = fold(texts)
         matches = index.search(folded)
         matches[:, 1] = items.indices.to_numpy()[matches[:, 1]]
-        rows, item_numbers, starts, ends, edits = _merge_overlaps(matches)
+        rows, item_numbers, starts, ends, edits = merge_overlaps(matches).T
         first, last = folded.origins(rows, np.stack([starts, ends - 1]))
         item_ids = items.dictionary.take(item_numbers)
         return record_lists(
@@ -134,15 +141,3 @@ def _leaks(block: pa.Table, policy: LeakPolicy) -> Column:
         )
 
     return map_texts("text", find, _LEAKS)
-
-
-def _merge_overlaps(matches: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Unite the rows of `(text, item, start, end, edits)` that overlap within a text and item."""
-    rows, items, starts, ends, edits = matches[np.lexsort(matches.T[::-1])].T
-    group_starts, group_sizes = runs(rows << 32 | items)
-    lift = group_starts.repeat(group_sizes) << 32
-    is_first = np.ones(len(rows), bool)
-    is_first[1:] = (lift + starts)[1:] > np.maximum.accumulate(lift + ends)[:-1]
-    firsts = np.flatnonzero(is_first)
-    merged = np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)
-    return rows[firsts], items[firsts], starts[firsts], *merged

@@ -4,6 +4,9 @@ The q-gram lemma: a passage of n characters that matches with at most k edits sh
 n + 1 - (k + 1) * q of its q-grams with the match, and they lie on k + 1 neighbouring diagonals.
 Diagonal bands overlap by k, so one band holds them all and the filter loses no match
 (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All e-Matches", 2006).
+
+An item's q-grams are indexed once. In each band, a window of one passage slides over every offset
+of the item, and the passage at each offset where it holds enough hits is aligned.
 """
 
 from collections.abc import Iterator
@@ -11,13 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import portions, ranges
+from tallyhouse.llm.arrays import offsets_of, portions, ranges, runs
 from tallyhouse.llm.texts import Folded, code_points, gram_hashes
 
-# The number of diagonals from the start of one band to the start of the next.
+# The least number of diagonals from the start of one band to the start of the next.
 _BAND_STEP = 16
 _HITS_AT_ONCE = 500_000
 _BANDS_AT_ONCE = 4_096
+_CHARS_AT_ONCE = 20
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
 
 
@@ -26,51 +30,110 @@ def edit_budgets(lengths: np.ndarray, edit_rate: float, q: int) -> np.ndarray:
     return np.minimum((lengths * edit_rate + 1e-9).astype(np.int64), lengths // q - 1)
 
 
+def merge_overlaps(matches: np.ndarray) -> np.ndarray:
+    """Unite the rows of `(text, item, start, end, edits)` that overlap within a text and item."""
+    rows, items, starts, ends, edits = matches[np.lexsort(matches.T[::-1])].T
+    group_starts, group_sizes = runs(rows << 32 | items)
+    lift = group_starts.repeat(group_sizes) << 32
+    is_first = np.ones(len(rows), bool)
+    is_first[1:] = (lift + starts)[1:] > np.maximum.accumulate(lift + ends)[:-1]
+    firsts = np.flatnonzero(is_first)
+    merged = np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)
+    return np.column_stack([rows[firsts], items[firsts], starts[firsts], *merged])
+
+
 class PassageIndex:
-    """The q-grams of a bounded block of folded passages, each of at least `q` characters."""
+    """The q-grams of a bounded block of folded items, each of at least `q` characters.
 
-    def __init__(self, passages: pa.Array, edit_rate: float, q: int) -> None:
+    Any `passage_chars` consecutive characters of an item are a passage. A shorter item, or any
+    item if no size is given, is one passage.
+    """
+
+    def __init__(
+        self, items: pa.Array, edit_rate: float, q: int, passage_chars: int | None = None
+    ) -> None:
         self.q = q
-        self.chars, self.offsets = code_points(passages)
-        self.lengths = np.diff(self.offsets)
+        self.chars, self.offsets = code_points(items)
+        item_lengths = np.diff(self.offsets)
+        self.longest_item = int(item_lengths.max())
+        self.lengths = np.minimum(item_lengths, passage_chars or self.longest_item)
         self.budgets = edit_budgets(self.lengths, edit_rate, q)
         self.needed_hits = self.lengths + 1 - (self.budgets + 1) * q
-        self.reach = int(self.lengths.max() + self.budgets.max()) + 2 * _BAND_STEP
+        self.step = max(_BAND_STEP, int(self.budgets.max()))
+        self.width = self.step + int(self.budgets.max())
+        self.reach = int(self.lengths.max()) + self.width
 
-        places = ranges(self.offsets[:-1], self.lengths - q + 1)
+        places = ranges(self.offsets[:-1], item_lengths - q + 1)
         entries = gram_hashes(self.chars, q)[places].astype(np.uint64) << 32
         entries |= places.view(np.uint64)
         entries.sort()
         self.grams, self.places = (entries >> 32).astype(np.uint32), entries.astype(np.uint32)
-        # Most q-grams of a text are in no passage; a sparse table says so without a search.
+        # Most q-grams of a text are in no item; a sparse table says so without a search.
         self.shift = 32 - min(len(places).bit_length() + 4, 26)
         self.maybe_present = np.zeros(1 << (32 - self.shift), bool)
         self.maybe_present[self.grams >> self.shift] = True
 
     def search(self, texts: Folded) -> np.ndarray:
-        """The best match of each band: rows of `(text, passage, start, end, edits)`."""
+        """The stretches that passages match: rows of `(text, item, start, end, fewest edits)`.
+
+        Stretches may still overlap; `merge_overlaps` unites them.
+        """
         matches = [np.empty((0, 5), np.int64)]
-        for bands in self._dense_bands(texts):
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                matches.append(self._align(texts, *bands[first : first + _BANDS_AT_ONCE].T))
+        for candidates, counts in self._candidates(texts):
+            for part in portions(counts, _BANDS_AT_ONCE):
+                rows, items, places, lowest = candidates[part].repeat(counts[part], axis=0).T
+                slid = ranges(0, counts[part])
+                aligned = self._align(texts, rows, items, places + slid, lowest + slid)
+                matches.append(merge_overlaps(aligned))
         return np.concatenate(matches)
 
-    def _dense_bands(self, texts: Folded) -> Iterator[np.ndarray]:
-        """Rows of `(text, passage, first diagonal)` for the bands with enough shared q-grams."""
-        # Texts are moved apart, so that no band touches two of them and no diagonal is negative.
-        gaps = (2 * np.arange(len(texts.offsets)) + 1) * self.reach
-        for positions, passages, within in self._hits(texts):
-            diagonals = positions - within + gaps[texts.rows_at(positions)]
-            keys = passages << 40 | diagonals // _BAND_STEP
-            in_overlap = diagonals % _BAND_STEP < self.budgets[passages]
-            keys, counts = np.unique(np.append(keys, keys[in_overlap] - 1), return_counts=True)
-            keys = keys[counts >= self.needed_hits[keys >> 40]]
-            lowest = (keys & ((1 << 40) - 1)) * _BAND_STEP
-            rows = np.searchsorted(texts.offsets + gaps - self.reach, lowest, "right") - 1
-            yield np.column_stack([rows, keys >> 40, lowest - gaps[rows]])
-
-    def _hits(self, texts: Folded) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Shared q-grams as `(position, passage, place in it)`, in portions that overlap."""
+    def _candidates(self, texts: Folded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Runs of consecutive passages with enough hits in one band, and the runs' lengths.
+
+        A run is a row of `(text, item, place of its first passage, lowest start in the text)`.
+        """
+        # Each text has its own bands, laid from its start so that its neighbours don't matter.
+        lead = self.longest_item // self.step + 2
+        first_bands = offsets_of(lead + np.diff(texts.offsets) // self.step + 1)
+        gaps = (first_bands + lead) * self.step - texts.offsets
+        for positions, places in self._hits(texts):
+            items = self._items_at(places)
+            diagonals = positions - (places - self.offsets[items]) + gaps[texts.rows_at(positions)]
+            hits = diagonals // self.step << 32 | places
+            in_overlap = diagonals % self.step < self.budgets[items]
+            hits = np.sort(np.append(hits, hits[in_overlap] - (1 << 32)))
+            # A match uses each q-gram of its passage once, however often the band holds it.
+            firsts, counts = self._dense_windows(hits[runs(hits)[0]])
+            bands, places = np.divmod(firsts, 1 << 32)
+            rows, items = np.searchsorted(first_bands, bands, "right") - 1, self._items_at(places)
+            lowest = bands * self.step - gaps[rows] + places - self.offsets[items]
+            yield np.column_stack([rows, items, places, lowest]), counts
+
+    def _dense_windows(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of the passages that hold enough hits, as disjoint runs `(first, count)`.
+
+        The sorted hits and the starts are both given as `band << 32 | place`.
+        """
+        padded = np.append(hits, np.full(self.needed_hits.max(), np.iinfo(np.int64).max))
+        # Most hits are too lonely for any item, which shows without looking their item up.
+        ahead = padded[self.needed_hits.min() - 1 :][: len(hits)]
+        close = np.flatnonzero(ahead - hits < self.reach)
+        hits, places = hits[close], hits[close] % (1 << 32)
+        items = self._items_at(places)
+        # A passage lies inside its item, and spans a hit and as many next ones as it needs.
+        last_needed, lengths = padded[close + self.needed_hits[items] - 1], self.lengths[items]
+        firsts = np.maximum(last_needed - lengths + self.q, hits - places + self.offsets[items])
+        lasts = np.minimum(hits, hits - places + self.offsets[items + 1] - lengths)
+        firsts, lasts = firsts[firsts <= lasts], lasts[firsts <= lasts]
+        firsts[1:] = np.maximum(firsts[1:], lasts[:-1] + 1)
+        counts = lasts - firsts + 1
+        return firsts[counts > 0], counts[counts > 0]
+
+    def _items_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, places, "right") - 1
+
+    def _hits(self, texts: Folded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Shared q-grams as `(position, place among the items)`, in portions that overlap."""
         grams = gram_hashes(texts.chars, self.q)
         positions = np.flatnonzero(self.maybe_present.take(grams >> self.shift))
         firsts = np.searchsorted(self.grams, grams[positions])
@@ -81,31 +144,57 @@ class PassageIndex:
             stop = np.searchsorted(positions, positions[part.stop - 1] + self.reach)
             wide = slice(part.start, stop)
             places = self.places[ranges(firsts[wide], counts[wide])]
-            passages = np.searchsorted(self.offsets, places, "right") - 1
-            yield positions[wide].repeat(counts[wide]), passages, places - self.offsets[passages]
+            yield positions[wide].repeat(counts[wide]), places
 
     def _align(
-        self, texts: Folded, rows: np.ndarray, passages: np.ndarray, lowest: np.ndarray
+        self,
+        texts: Folded,
+        rows: np.ndarray,
+        items: np.ndarray,
+        places: np.ndarray,
+        lowest: np.ndarray,
     ) -> np.ndarray:
-        """Align each whole passage with any stretch of its text, inside its band."""
-        lengths, width = self.lengths[passages], _BAND_STEP + self.budgets[passages].max()
-        spots = lowest + np.arange(lengths.max() + width)[:, None]
-        in_text = (spots >= texts.offsets[rows]) & (spots < texts.offsets[rows + 1])
-        text = np.where(in_text, texts.chars.take(spots, mode="clip"), _NO_CHARACTER)
-        passage = self.chars.take(self.offsets[passages] + spots - lowest, mode="clip")
-
-        # A cell holds edits * width + the diagonal on which its alignment began.
-        diagonals = np.arange(width, dtype=np.int32)[:, None]
-        edit = np.int32(width)
-        cells, insertions = diagonals.repeat(len(rows), axis=1), diagonals * edit
-        for done in range(lengths.max()):
-            following = cells + (text[done : done + width] != passage[done]) * edit
-            np.minimum(following[:-1], cells[1:] + edit, out=following[:-1])
-            following = np.minimum.accumulate(following - insertions) + insertions
-            np.copyto(cells, following, where=done < lengths)
-
-        edits, began = np.divmod(cells.min(axis=0), edit)
-        starts = np.maximum(lowest + began, texts.offsets[rows] + 1)
+        """Align the passage at each place with any stretch of its text, inside its band."""
+        lengths, budgets, width = self.lengths[items], self.budgets[items], self.width
+        # A cell holds edits * width + the diagonal on which its alignment began, counted from the
+        # last, so that the shortest of equally close stretches wins.
+        diagonals = np.arange(width, dtype=np.min_scalar_type(-self.reach * width))[:, None]
+        cells, live = diagonals[::-1].repeat(len(rows), axis=1), np.arange(len(rows))
+        for done in range(0, lengths.max(), _CHARS_AT_ONCE):
+            steps = done + np.arange(_CHARS_AT_ONCE + width)[:, None]
+            spots = lowest[live] + steps
+            in_text = (spots >= texts.offsets[rows[live]]) & (spots < texts.offsets[rows[live] + 1])
+            text = np.where(in_text, texts.chars.take(spots, mode="clip"), _NO_CHARACTER)
+            passage = self.chars.take(places[live] + steps[:-width], mode="clip")
+            advanced = _advance(cells.take(live, axis=1), text, passage, lengths[live] - done)
+            cells[:, live] = advanced
+            # Edits only add up, so a band that is over its budget can't match any more.
+            live = live[advanced.min(axis=0) // width <= budgets[live]]
+            if len(live) == 0:
+                break
+
+        edits, began = np.divmod(cells.min(axis=0), width)
+        starts = np.maximum(lowest + width - 1 - began, texts.offsets[rows] + 1)
         ends = np.minimum(lowest + cells.argmin(axis=0) + lengths, texts.offsets[rows + 1] - 1)
-        matches = np.column_stack([rows, passages, starts, ends, edits])
-        return matches[edits <= self.budgets[passages]]
+        return np.column_stack([rows, items, starts, ends, edits])[edits <= budgets]
+
+
+def _advance(
+    cells: np.ndarray, text: np.ndarray, passage: np.ndarray, remaining: np.ndarray
+) -> np.ndarray:
+    """The cells of each band (a column) after the characters of `passage` that remain for it."""
+    width = len(cells)
+    edit = cells.dtype.type(width)
+    insertions = np.arange(width, dtype=cells.dtype)[:, None] * edit
+    for done, wanted in enumerate(passage):
+        following = cells + (text[done : done + width] != wanted) * edit
+        np.minimum(following[:-1], cells[1:] + edit, out=following[:-1])
+        following -= insertions
+        # A running minimum by doubling, which is much faster than `np.minimum.accumulate`.
+        for shift in (1 << power for power in range((width - 1).bit_length())):
+            following[shift:] = np.minimum(following[shift:], following[:-shift])
+        following += insertions
+        finished = np.flatnonzero(remaining <= done)
+        following[:, finished] = cells[:, finished]
+        cells = following
+    return cells

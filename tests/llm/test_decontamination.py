@@ -61,7 +61,53 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, hits_at_once):
     assert np.all(index.needed_hits > 0)
 
 
-@pytest.mark.parametrize("policy", [LeakPolicy(), LeakPolicy(passages_per_block=5)])
+@pytest.mark.parametrize("hits_at_once", [40, 500_000])
+def test_the_closest_passage_at_any_offset_is_found(monkeypatch, hits_at_once):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
+    random, size = Random(3), 20
+    # Made-up items, and pieces of them with made-up typos.
+    items = ["".join(random.choices("abcdé", k=length)) for length in (12, 21, 45)] + ["abc" * 12]
+    texts = [
+        with_typos(item[start : start + size], typos, random)
+        for item in items
+        for start in range(0, len(item) - 10, 2)
+        for typos in range(6)
+    ]
+    index = qgrams.PassageIndex(pa.array(items), edit_rate=0.15, q=4, passage_chars=size)
+    found, expected = {}, {}
+    for row, number, _, _, edits in index.search(fold(pa.array(texts))).tolist():
+        found[row, number] = min(edits, found.get((row, number), edits))
+    for number, item in enumerate(items):
+        passages = {item[start : start + size] for start in range(max(1, len(item) - size + 1))}
+        for row, text in enumerate(texts):
+            edits = min(edits_to_occur(passage, text) for passage in passages)
+            if edits <= index.budgets[number]:
+                expected[row, number] = edits
+    assert found == expected
+    assert 0 < len(expected) < len(texts)
+
+
+@pytest.mark.parametrize(("put", "taken"), [("0", 1), ("0", 0), ("", 1)])
+def test_a_quotation_is_found_at_every_offset_of_a_long_item(spark, put, taken):
+    # A made-up item, quoted with evenly spread made-up typos.
+    item = "".join(Random(4).choices([chr(code) for code in range(0x4E00, 0x9000)], k=2_300))
+
+    def quote(start: int, edits: int) -> str:
+        text = item[start : start + 100]
+        for place in range(8 * edits, 0, -8):
+            text = text[:place] + put + text[place + taken :]
+        return f"before {text} after"
+
+    cases = [(start, edits) for start in range(len(item) - 99) for edits in (0, 10, 11)]
+    docs = documents(spark, [(number, quote(*case)) for number, case in enumerate(cases)])
+    marked = mark_leaks(docs, frame(spark, [(1, item)], BENCHMARK))
+    expected = [(number, [edits] * (edits <= 10)) for number, (_, edits) in enumerate(cases)]
+    assert_rows(marked.select("doc_id", "leaks.edits"), expected)
+
+
+@pytest.mark.parametrize(
+    "policy", [LeakPolicy(), LeakPolicy(passages_per_block=5), LeakPolicy(passages_per_block=1)]
+)
 def test_quotations_go_and_all_else_stays(spark, policy):
     long_item, short_item = prose(1, 60), prose(2, 8)
     items = [(1, long_item), (2, short_item), (2, short_item), (3, None), (4, "one"), (None, "")]
