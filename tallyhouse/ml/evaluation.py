@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import column
 from tallyhouse.functions.values import is_finite
+from tallyhouse.plans.sizing import spread_work
 
 
 def accuracy(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
@@ -21,7 +22,10 @@ def confusion_counts(
     """The `sample_count` in `scored` of each ordered pair of the classes in `labelled`."""
     classes = labelled.agg(F.collect_set(column(label).cast("bigint")).alias("_classes"))
     each_class = F.explode("_classes")
-    cells = classes.withColumn(label, each_class).select(label, each_class.alias(prediction))
+    labels = spread_work(classes.select(each_class.alias(label)), label)
+    # The list is added after the shuffle, or one task would write a copy of it for each label.
+    rows = labels.withColumn("_classes", classes.scalar())
+    cells = rows.select(label, each_class.alias(prediction))
     counts = scored.groupBy(column(label), column(prediction)).agg(
         F.count("*").alias("sample_count")
     )

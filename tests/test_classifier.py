@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import predictions, streams, wine
 from tallyhouse.jobs.wine import FEATURES
 from tallyhouse.ml import forest
-from tallyhouse.ml.evaluation import accuracy
+from tallyhouse.ml.evaluation import accuracy, confusion_counts
 from tallyhouse.ml.samples import is_held_out, train_test_split
 from tallyhouse.sources.catalog import load_input, table_path
 from tallyhouse.sources.tables import read_table
 from tests.definitions import in_request_order, request_features
-from tests.support import assert_rows, data_folder, read_records, rows_of
+from tests.support import assert_rows, data_folder, frame, read_records, rows_of
 
 
 def is_finite(value) -> bool:
@@ -129,6 +129,16 @@ def test_training_on_selected_features(spark, data_dir):
     assert sum(row[2] for row in rows if row[0] == row[1]) >= 0.8 * held_out
 
 
+def test_the_cells_of_many_classes_are_made_by_many_tasks(spark):
+    classes, hits = range(120), {(1, 1): 2, (1, 7): 1}
+    labelled = frame(spark, [(label,) for label in [*classes, 1, None]], "target bigint")
+    scored = frame(spark, [(1, 1), (1, 1), (1, 7)], "target bigint, prediction bigint")
+    cells = confusion_counts(scored, labelled, "target")
+    assert_rows(cells, [(a, b, hits.get((a, b), 0)) for a in classes for b in classes])
+    tasks = [row[-1] for row in rows_of(cells.withColumn("task", F.spark_partition_id()))]
+    assert np.bincount(tasks).max() < len(tasks) / 3
+
+
 def test_nothing_is_trained_if_no_feature_is_selected(spark, empty_folder):
     assert_rows(wine.wine_selected_feature_training(spark, empty_folder), [])
 
