@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.ml.evaluation import accuracy, confusion_counts
 from tallyhouse.ml.forest import (
     MAX_DEPTH,
+    MAX_TRAINING_ROWS,
     persist_model,
     predict_batch,
     save_model,
@@ -27,7 +28,7 @@ from tallyhouse.operators.correlation import correlation_matrix
 from tallyhouse.operators.sets import union_rows
 from tallyhouse.operators.statistics import describe_numeric
 from tallyhouse.plans.scalars import combine_results
-from tallyhouse.plans.scratch import materialize, scratch_path
+from tallyhouse.plans.scratch import scratch_path, scratch_scope
 from tallyhouse.plans.sizing import use_all_cores
 from tallyhouse.sources.catalog import load_input, read_input, table_path
 from tallyhouse.sources.tables import write_split, write_table
@@ -61,10 +62,20 @@ def fit_wine_model(
     seed: int = DEFAULT_SEED,
     features: Sequence[str] = FEATURES,
     max_depth: int = MAX_DEPTH,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
+    as_table: bool = False,
 ) -> PipelineModel:
     """Fit the classifier to the four fifths of the usable samples that are not held out."""
     training, _ = train_test_split(samples, SAMPLE_ID, seed)
-    return train_classifier(training, features, LABEL, seed, max_depth=max_depth)
+    return train_classifier(
+        training,
+        features,
+        LABEL,
+        seed,
+        max_depth=max_depth,
+        max_training_rows=max_training_rows,
+        as_table=as_table,
+    )
 
 
 def run_split(
@@ -133,8 +144,12 @@ def run_depth_selection(
         return spark.createDataFrame([], _DEPTH_TRIAL_SCHEMA)
     models, trials, accuracies = {}, [], {}
     for depth in sorted(set(depths)):
-        models[depth] = fit_wine_model(samples, seed, max_depth=depth)
-        scored = materialize(_predictions(models[depth], samples, seed), "predictions")
+        models[depth] = fit_wine_model(
+            samples, seed, max_depth=depth, max_training_rows=None, as_table=True
+        )
+        with scratch_scope():
+            predicted = _predictions(models[depth], samples, seed)
+            scored = write_table(predicted, scratch_path(spark, "predictions"))
         accuracies[depth] = accuracy(scored.where("held_out"), LABEL).first()[0]
         measured = F.lit(accuracies[depth]).cast("double").alias("accuracy")
         trials.append(scored.select(F.lit(depth).alias("max_depth"), "*", measured))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.columns import column, columns
 from tallyhouse.ml.samples import has_features, is_usable
+from tallyhouse.ml.table_forest import ROWS_PER_BLOCK, fit_table_forest
 from tallyhouse.sources.versions import commit_version, newest_version
 
 TREE_COUNT = 100
@@ -31,47 +32,58 @@ def train_classifier(
     seed: int,
     tree_count: int = TREE_COUNT,
     max_depth: int = MAX_DEPTH,
-    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
+    as_table: bool = False,
 ) -> PipelineModel:
     """Fit a random forest to the usable rows; each distinct integer label is a class.
 
     Trees are grown on bootstrap samples with the Gini criterion, trying the square root of the
     number of features at each split. From a larger table about `max_training_rows` are drawn by
-    a hash of the row. The same rows and seed give the same model, however they are stored.
+    a hash of the row; None takes them all. The same rows and seed give the same model, however
+    they are stored.
+
+    Spark's own forest is one object, built in one process, which suits shallow trees only. With
+    `as_table` the trees are grown and kept across the cluster, and may be of any size.
     """
     used = [*features, label]
     usable = df.where(is_usable(features, label))
     row_count = usable.count()
     if row_count == 0:
         raise ValueError("there is no row with a label and finite features to train on")
-    drawn_count = min(row_count, max_training_rows)
+    drawn_count = row_count if max_training_rows is None else min(row_count, max_training_rows)
+    partition_count = ceil(drawn_count / (ROWS_PER_BLOCK if as_table else _ROWS_PER_PARTITION))
     draw = F.pmod(F.xxhash64(F.lit(seed), *columns(df.columns)), F.lit(row_count))
     # Bootstrap weights follow partitions and row order, so both depend on the rows alone.
     samples = (
         usable.where(draw < drawn_count)
         .select(*columns(used))
-        .repartition(ceil(drawn_count / _ROWS_PER_PARTITION), *columns(used))
+        .repartition(partition_count, *columns(used))
         .sortWithinPartitions(*columns(used))
     )
     indexer = StringIndexer(inputCol=label, outputCol="_class", stringOrderType="alphabetAsc")
     classes = indexer.fit(usable)
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    forest = RandomForestClassifier(
-        featuresCol="_features",
-        labelCol="_class",
-        predictionCol="_predicted_class",
-        probabilityCol="",
-        rawPredictionCol="",
-        numTrees=tree_count,
-        maxDepth=max_depth,
-        impurity="gini",
-        bootstrap=True,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        seed=seed,
-    ).fit(assembler.transform(classes.transform(samples)))
-    _drop_training_summary(df.sparkSession, forest)
+    prepared = assembler.transform(classes.transform(samples))
+    if as_table:
+        names, class_count = ("_features", "_class", "_predicted_class"), len(classes.labels)
+        forest = fit_table_forest(prepared, *names, class_count, tree_count, max_depth, seed)
+    else:
+        forest = RandomForestClassifier(
+            featuresCol="_features",
+            labelCol="_class",
+            predictionCol="_predicted_class",
+            probabilityCol="",
+            rawPredictionCol="",
+            numTrees=tree_count,
+            maxDepth=max_depth,
+            impurity="gini",
+            bootstrap=True,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=seed,
+        ).fit(prepared)
+        _drop_training_summary(df.sparkSession, forest)
     decoder = IndexToString(inputCol="_predicted_class", outputCol="_label", labels=classes.labels)
     return PipelineModel([assembler, forest, decoder])
 
@@ -82,7 +94,10 @@ def model_features(model: PipelineModel) -> list[str]:
 
 
 def predict_batch(model: PipelineModel, df: DataFrame, output: str = "prediction") -> DataFrame:
-    """Add each row's predicted label; null where a feature isn't finite. Works on streams too."""
+    """Add each row's predicted label; null where a feature isn't finite.
+
+    Works on streams too; with a forest that is kept as a table, on each batch of a stream.
+    """
     features = model_features(model)
     scorable = has_features(features)
     # Unscorable rows pass through the model as zeros, which spares a second scan for them.
