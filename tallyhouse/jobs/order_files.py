@@ -13,6 +13,7 @@ from tallyhouse.operators.aggregates import (
     distinct_count,
     group_sum_all,
     mean_group_total,
+    subtotals,
     sum_product,
     token_counts,
 )
@@ -70,29 +71,33 @@ def run_overview_report(
     needed = ["order_id", "quantity", "item_name", "choice_description", "price"]
     lines = _read_priced(spark, input_path, multiline, null_markers)
     lines = materialize(lines.select(needed), "order-lines")
-    totals = column_totals(lines, "quantity")
-    products = lines.groupBy("item_name", "choice_description").agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("quantity")
+    items, choices, prices = subtotals(
+        lines,
+        ["item_name", "choice_description", "price"],
+        line_count=F.count("*"),
+        quantity=F.sum("quantity"),
+        max_order_id=F.max("order_id"),
     )
-    products = materialize(products, "products")
-    ingredients = token_counts(products, "choice_description", weight="line_count")
+    # Every line counts towards one price, or the null one, so all grand totals share that scan.
+    totals = column_totals(prices, "quantity")
+    ingredients = token_counts(choices, "choice_description", weight="line_count")
     top_ingredient = argmax_row(ingredients, "count", "token")
     report = combine_results(
-        table_shape(lines).select("row_count").toDF("line_count"),
+        table_shape(prices, weight="line_count").select("row_count").toDF("line_count"),
         totals.select("quantity_sum").toDF("total_quantity"),
-        sum_product(lines, "price", "quantity").select(
+        sum_product(prices, "price", "quantity").select(
             F.col("total").cast(TOTAL_TYPE).alias("revenue")
         ),
-        top_group(products, "item_name", "quantity").toDF("top_item", "top_item_quantity"),
-        top_group(products, "choice_description", "quantity").drop("total").toDF("top_choice"),
+        top_group(items, "item_name", "quantity").toDF("top_item", "top_item_quantity"),
+        top_group(choices, "choice_description", "quantity").drop("total").toDF("top_choice"),
         top_ingredient.select("token").toDF("top_ingredient"),
-        lines.agg(F.max("order_id").alias("max_order_id")),
+        prices.agg(F.max("max_order_id").alias("max_order_id")),
         mean_group_total(
             lines.withColumn("revenue", line_amounts("price", "quantity")["revenue"]),
             "order_id",
             "revenue",
         ).toDF("order_count", "mean_order_revenue"),
-        distinct_count(products, "item_name", include_null=True).toDF("distinct_items"),
+        distinct_count(items, "item_name", include_null=True).toDF("distinct_items"),
     )
     return write_table(report, output_path)
 

@@ -96,6 +96,19 @@ def group_sum_all(df: DataFrame, keys: Names, dropna: bool = True) -> DataFrame:
     )
 
 
+def subtotals(df: DataFrame, keys: Names, **aggregates: Column) -> list[DataFrame]:
+    """For each key on its own, a table of the aggregates per value; null is a value too.
+
+    One scan computes them all. They are stored, so using them doesn't read the input again.
+    """
+    keys = as_list(keys)
+    named = [value.alias(name) for name, value in aggregates.items()]
+    grouped_by = F.coalesce(*[F.when(F.grouping(column(key)) == 0, key) for key in keys])
+    groups = df.groupingSets([columns(key) for key in keys], *columns(keys))
+    stored = materialize(groups.agg(grouped_by.alias("_key"), *named), "subtotals")
+    return [stored.where(F.col("_key") == key).select(columns([key, *aggregates])) for key in keys]
+
+
 def mean_group_total(df: DataFrame, keys: Names, value: str) -> DataFrame:
     """One row: the `group_count` and the `mean_total` of the groups' sums."""
     group_count, total = F.count("*"), column(free_name("total", keys))
@@ -121,11 +134,14 @@ def token_counts(
 ) -> DataFrame:
     """The `count` of each `token` in a column of bracketed lists, optionally per group.
 
-    Equal lists are counted first, so each distinct list is split only once. `weight` names a
-    column of how often a row counts.
+    Equal lists are counted first, so each distinct list is split only once. For lists that are
+    counted already, `weight` names the column of how often each counts.
     """
-    occurrences = F.sum(column(weight)) if weight else F.count("*")
-    lists = group_rows(df, [*as_list(keys), name]).agg(occurrences.alias("_count"))
+    grouping = [*as_list(keys), name]
+    if weight:
+        lists = drop_missing(df, grouping).withColumn("_count", column(weight))
+    else:
+        lists = group_rows(df, grouping).agg(F.count("*").alias("_count"))
     token, count = free_name("token", keys), F.sum("_count").alias(free_name("count", keys))
     tokens = lists.select(*columns(keys), F.explode(split_tokens(name)).alias(token), "_count")
     return tokens.groupBy(*columns(keys), token).agg(count)

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.columns import value_of
+from tallyhouse.functions.values import sum_or_zero
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row: `row_count` and `column_count`."""
-    return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
+def table_shape(df: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row: `row_count` and `column_count`.
+
+    `weight` names a column of how often a row counts.
+    """
+    row_count = sum_or_zero(weight) if weight else F.count("*")
+    return df.agg(row_count.alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
 
 
 def schema_profile(df: DataFrame) -> DataFrame:

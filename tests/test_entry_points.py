@@ -11,7 +11,7 @@ from tallyhouse.jobs.exports import export_input
 from tallyhouse.sources.catalog import load_input, table_path
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.versions import newest_version
-from tests.support import assert_rows, read_records, rows_of
+from tests.support import assert_rows, read_records, rows_of, write_rows
 
 ORDER_FILE = (
     "line_no\torder_id\tcustomer_id\tquantity\titem_name\tchoice_description\titem_price\n"
@@ -34,6 +34,32 @@ def test_loading_twice_quarantines_bad_prices_and_doubles_nothing(spark, tmp_pat
     assert "bad_price" in capsys.readouterr().out
 
 
+# Made-up lines: a repeat, a return, a garbled price, and nulls or empty text in every column.
+UNTIDY_LINES = [
+    (1, 1, None, 2, "Soup", "[Leek, Rye]", "$8.50"),
+    (1, 1, None, 2, "Soup", "[Leek, Rye]", "$8.50"),
+    (2, 2, None, -1, "Tea", "[Rye]", "8.5"),
+    (3, 9, None, 5, "Tea", "[Mint]", "comped"),
+    (4, None, None, 7, None, None, "$1"),
+    (5, 3, None, None, "", "", "$2"),
+    (6, None, None, None, None, None, None),
+]
+
+
+@pytest.mark.parametrize(
+    ("lines", "report"),
+    [
+        (UNTIDY_LINES, (7, 15, 32.5, "Soup", 4, "[Mint]", "Rye", 9, 4, 6.375, 3)),
+        (UNTIDY_LINES[:1], (1, 2, 17, "Soup", 2, "[Leek, Rye]", "Leek", 1, 1, 17.0, 1)),
+        (UNTIDY_LINES[-1:], (1, 0, 0, None, None, None, None, None, 0, None, 1)),
+        ([], (0, 0, 0, None, None, None, None, None, 0, None, 0)),
+    ],
+)
+def test_the_overview_counts_every_line_once(spark, tmp_path, lines, report):
+    write_rows(tmp_path / "order_lines.parquet", "order_lines", lines)
+    assert_rows(order_files.order_overview_report(spark, str(tmp_path)), [report])
+
+
 def test_a_query_can_be_run_into_a_table(spark, odd_folder, tmp_path):
     arguments = ["--name", "duplicate_emails", "--data-dir", odd_folder]
     cli.main(["query", *arguments, "--output-path", str(tmp_path)])

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.cli import available_queries
-from tests.support import assert_matches_sql, physical_plan
+from tallyhouse.jobs.order_files import order_overview_report
+from tests.support import assert_matches_sql, physical_plan, settings
 
 # Cross joins, row-at-a-time Python, and a sort of everything in one task.
 UNSCALABLE_STEPS = re.compile(
@@ -48,3 +49,16 @@ def test_query_matches_sql(spark, data_dir, written_plans, query, sql):
 @pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
 def test_query_matches_sql_on_empty_tables(spark, empty_folder, query, sql):
     assert_matches_sql(query(spark, empty_folder), sql, empty_folder)
+
+
+def test_the_overview_scans_its_lines_only_for_subtotals_and_orders(
+    spark, odd_folder, written_plans
+):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        order_overview_report(spark, odd_folder)
+    plans = "".join(written_plans)
+    # A subquery that several columns share is printed for each of them.
+    scans = set(re.findall(r"FileScan .*", plans))
+    assert sum(scan.startswith("FileScan csv") for scan in scans) == 1
+    assert sum("/order-lines-" in scan for scan in scans) == 2
+    assert plans.count("Exchange hashpartitioning(choice_description") == 1

@@ -5,6 +5,7 @@ from random import Random
 from statistics import correlation, quantiles, stdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import names, orders, students
 from tallyhouse.operators import aggregates, joins, ordering, projection, ranking, sets, statistics
@@ -59,6 +60,20 @@ def test_null_is_a_distinct_value_only_on_request(sales):
     assert_rows(aggregates.distinct_count(sales, "sold: kg", include_null=True), [(4,)])
 
 
+def test_subtotals_keep_the_null_group_of_each_key_apart(sales):
+    shops, ids = aggregates.subtotals(sales, ["shop.name", "id"], rows=F.count("*"))
+    assert shops.columns == ["shop.name", "rows"]
+    assert_rows(shops, [("a", 2), ("b", 2), ("c", 1), (None, 1)])
+    assert_rows(ids, [(number, 1) for number in range(1, 7)])
+    assert_rows(table_shape(shops, weight="rows"), [(6, 2)])
+
+
+def test_weighted_lists_may_repeat_or_be_missing(spark):
+    rows = [(1, "[a, b]", 2), (1, "[a, b]", 3), (1, "[a, a]", 1), (1, None, 7), (None, "[a]", 9)]
+    lists = frame(spark, rows, "key int, list string, times int")
+    assert_rows(aggregates.token_counts(lists, "list", "key", "times"), [(1, "a", 7), (1, "b", 5)])
+
+
 def test_ties_go_to_the_smallest_key(sales):
     assert rows_of(aggregates.value_counts(sales, "shop.name")) == [("a", 2), ("b", 2), ("c", 1)]
     assert_rows(aggregates.most_frequent(sales, "shop.name"), [("a", 2)])
