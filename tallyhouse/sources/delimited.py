delimited_schema_inference: skip needless type tests

Symptom: Each text file is scanned once, but judging its fields cost more than parsing them: plain text went through three patterns, and every integer through a pattern and a cast.
Evidence: For 4.9 million rows the query took 47.0 CPU s, 21 of them in the scan of the order lines, whose export took 6.
Fix: A field whose first character cannot begin a number or a boolean is text at once, and only integers long enough to overflow are cast; every field is still judged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 639 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2891 -> 2155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.66 -> 29.66 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 695 -> 557 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.84 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -31,6 +31,10 @@ _HEADERS_AT_ONCE = 16
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"(?i)\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)(e[+-]?[0-9]+)?|inf|infinity)\z"
 _BOOLEAN = r"(?i)\A(true|false)\z"
+# The first letters of the words that those patterns accept.
+_INITIALS = list("iItTfF")
+# Any integer of up to this many characters fits 64 bits.
+_SAFE_INTEGER_LENGTH = 18
 
 # Each field sets one bit; a column's type follows from the bits of all its fields.
 _IS_INTEGER, _IS_NUMBER, _IS_BOOLEAN, _IS_TEXT = 1, 2, 4, 8
@@ -218,8 +222,13 @@ def _as_field(text: Column, sep: str) -> Column:
 
 
 def _narrowest_type(field: Column) -> Column:
+    # Patterns cost more than reading the file, and most text is told by its first character.
+    # Whatever begins with a sign, a point or a digit sorts between "+" and ":".
+    may_match = field.between("+", ":") | field.substr(1, 1).isin(_INITIALS)
+    fits = (F.octet_length(field) <= _SAFE_INTEGER_LENGTH) | field.try_cast("bigint").isNotNull()
     kind = (
-        F.when(field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull(), _IS_INTEGER)
+        F.when(~may_match, _IS_TEXT)
+        .when(field.rlike(_INTEGER) & fits, _IS_INTEGER)
         .when(field.rlike(_NUMBER), _IS_NUMBER)
         .when(field.rlike(_BOOLEAN), _IS_BOOLEAN)
         .when(field.isNotNull(), _IS_TEXT)

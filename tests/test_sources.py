@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import profiles
 from tallyhouse.jobs.exports import SEPARATORS, run_text_load
 from tallyhouse.sources.catalog import SCHEMAS
-from tallyhouse.sources.delimited import read_delimited, write_delimited
+from tallyhouse.sources.delimited import (
+    infer_columns,
+    read_as_text,
+    read_delimited,
+    write_delimited,
+)
 from tallyhouse.sources.folders import list_files, write_files
 from tallyhouse.sources.literal import from_columns
 from tallyhouse.sources.tables import (
@@ -57,6 +62,27 @@ def test_types_are_inferred_from_all_fields(spark, tmp_path):
     assert_rows(table.select("mixed", "flag", "na"), [(1.0, True, "NA"), (25.0, False, "3")])
 
 
+def test_fields_at_the_edges_of_each_type(spark):
+    fields = {
+        "bigint": ["0", "+7", "9" * 18, "0" * 30, str(2**63 - 1), str(-(2**63))],
+        "double": [".5", "9.", "1E3", "inf", "Infinity", "-INF", str(2**63), str(-(2**63) - 1)],
+        "boolean": ["true", "True", "false", "FALSE"],
+        "string": ["", "+", ":", ",5", " 1", "1\n", "٣", "İnf", "NaN", "$1", "tea", "9:30", None],
+    }
+    values, kinds = zip(*[(value, kind) for kind in fields for value in fields[kind]], strict=True)
+    schema = ", ".join(f"c{number} string" for number in range(len(values)))
+    text = frame(spark, [values, values, [None] * len(values)], schema)
+    expected = [(n, kind, 0 if values[n] is None else 2, 3) for n, kind in enumerate(kinds)]
+    assert_rows(infer_columns(text).drop("column_name"), expected)
+
+
+def test_inference_scans_once_and_tells_plain_text_before_any_pattern(spark, tmp_path):
+    (tmp_path / "words.csv").write_text("word\nsoup\n")
+    plan = physical_plan(infer_columns(read_as_text(spark, str(tmp_path))))
+    assert plan.count("FileScan") == 1
+    assert " THEN " in plan.partition("RLIKE")[0]
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_each_file_has_its_own_line_end(spark, tmp_path, multiline):
     (tmp_path / "from windows.csv").write_bytes(b"key,value\r\n1,a\r\n2,b\r\n")
