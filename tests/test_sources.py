@@ -7,6 +7,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import profiles
@@ -32,6 +33,7 @@ from tallyhouse.sources.versions import newest_version
 from tests.support import assert_rows, frame, physical_plan, read_records, settings
 
 KEYED = "key int, value string"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.mark.parametrize("sep", ["\t", "|", ","])
@@ -244,6 +246,42 @@ def test_a_split_write_never_drops_rows_without_a_table(spark, tmp_path):
         write_split(rows, str(tmp_path), F.col("value"), {"known": "key"})
 
 
+def test_a_split_write_deals_out_repeats_and_nulls_without_sorting(spark, tmp_path, monkeypatch):
+    planned, write = [], DataFrameWriter.parquet
+
+    def explaining(writer: DataFrameWriter, *arguments, **options) -> None:
+        # A writer can't explain itself, but an insert into a table of the same layout can.
+        spark.sql(
+            f"CREATE TABLE twin ({writer._df.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({options['partitionBy']}) LOCATION '{tmp_path}/twin'"
+        )
+        insert = spark.sql("EXPLAIN INSERT INTO twin SELECT * FROM {rows}", rows=writer._df)
+        planned.append((insert.first().plan, int(spark.conf.get(OPEN_FILES))))
+        spark.sql("DROP TABLE twin")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    rows = frame(spark, [(1, "a"), (None, None), (1, "a"), (None, "")], KEYED).coalesce(1)
+    destination = F.when(F.col("key").isNull(), "keyless").otherwise("keyed")
+    tables = {"keyed": ["key", "value"], "keyless": "value"}
+    keyed, keyless = write_split(rows, str(tmp_path), destination, tables)
+    assert_rows(keyed, [(1, "a"), (1, "a")])
+    assert_rows(keyless, [(None,), ("",)])
+    [(plan, open_files)] = planned
+    assert "WriteFiles" in plan
+    assert "Sort [" not in plan
+    assert open_files > len(tables)
+
+
+@pytest.mark.parametrize("own", [{}, {OPEN_FILES: "0"}])
+def test_a_failed_split_write_leaves_the_session_as_it_was(spark, tmp_path, own):
+    rows, failing = frame(spark, [(1, "a")], KEYED), F.raise_error("disk on fire").cast("string")
+    with settings(spark, own):
+        with pytest.raises(Exception, match="disk on fire"):
+            write_split(rows, str(tmp_path), failing, {"some": "key"})
+        assert spark.conf.get(OPEN_FILES, None) == own.get(OPEN_FILES)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
